@@ -22,6 +22,7 @@ from slotsync.plans import feed as fd
 from slotsync.plans import history as hi
 from slotsync.plans import quality as qu
 from slotsync.plans import refresh as rf
+from slotsync.plans import workbooks as wb
 from slotsync.plans import workload as wl
 from slotsync.rules import DEFAULT_RULES, Rules
 from slotsync.session import job_dir
@@ -293,4 +294,34 @@ def snapshot_completeness(spark: SparkSession, folder: str) -> DataFrame:
     return hi.snapshot_completeness(_t(spark, folder, "plan_snapshots"))
 
 
+
+
+# --- workbook files ------------------------------------------------------------
+
+def _files(spark: SparkSession, folder: str) -> DataFrame:
+    return _t(spark, folder, "export_workbooks")
+
+
+def ingest_export_workbooks(spark: SparkSession, folder: str) -> DataFrame:
+    return wb.ingest_export_workbooks(_files(spark, folder))
+
+
+def ingest_plan_sheet(spark: SparkSession, folder: str) -> DataFrame:
+    return wb.ingest_plan_sheet(_files(spark, folder))
+
+
+def ingest_shortcuts_sheet(spark: SparkSession, folder: str) -> DataFrame:
+    return wb.ingest_shortcuts_sheet(_files(spark, folder))
+
+
+def ingest_workdays_sheet(spark: SparkSession, folder: str) -> DataFrame:
+    return wb.ingest_workdays_sheet(_files(spark, folder))
+
+
+def refresh_plan_from_workbooks(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF, root: str | None = None,
+                                rules: Rules = DEFAULT_RULES) -> DataFrame:
+    root = root or job_dir(spark, "refresh_plan_from_workbooks", "snapshots")
+    return wb.refresh_plan_from_workbooks(_files(spark, folder), as_of, root, rules)
+
+
 __all__ = [n for n in dir() if not n.startswith("_") and n not in ("annotations", "dt", "F", "Sequence")]
