@@ -25,6 +25,7 @@ from slotsync.plans import refresh as rf
 from slotsync.plans import workbooks as wb
 from slotsync.plans import workload as wl
 from slotsync.rules import DEFAULT_RULES, Rules
+from slotsync.streaming import feed_stream as fs
 from slotsync.session import job_dir
 from slotsync.sources.tables import read_table
 
@@ -324,4 +325,38 @@ def refresh_plan_from_workbooks(spark: SparkSession, folder: str, as_of=DEFAULT_
     return wb.refresh_plan_from_workbooks(_files(spark, folder), as_of, root, rules)
 
 
+
+
+# --- streaming -------------------------------------------------------------------
+
+# The feed's file name in a table folder; the streaming jobs watch the folder for it.
+FEED_FILE = "slot_feed.parquet"
+
+
+def _stream_state(spark: SparkSession, name: str, source: str, *params: object) -> str:
+    return job_dir(spark, name, fs.run_key(source, *params))
+
+
+def stream_label_check(spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    source = folder.rstrip("/")
+    state = _stream_state(spark, "stream_label_check", source, rules)
+    return fs.stream_label_check(spark, source, f"{state}/quarantine", f"{state}/checkpoint", rules,
+                                 file_glob=FEED_FILE)
+
+
+def stream_revenue_slot_counts(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF,
+                               rules: Rules = DEFAULT_RULES) -> DataFrame:
+    source = folder.rstrip("/")
+    state = _stream_state(spark, "stream_revenue_slot_counts", source, as_of, rules)
+    return fs.stream_revenue_slot_counts(spark, source, as_of, state, rules, file_glob=FEED_FILE)
+
+
+def stream_feed_into_plan(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    source = folder.rstrip("/")
+    state = _stream_state(spark, "stream_feed_into_plan", source, as_of, rules)
+    return fs.stream_feed_into_plan(
+        spark, source, _t(spark, folder, "product_shortcuts"), _t(spark, folder, "stage_workdays"),
+        _t(spark, folder, "prev_plan"), as_of, state, f"{state}/snapshots", rules, file_glob=FEED_FILE)
+
+
 __all__ = [n for n in dir() if not n.startswith("_") and n not in ("annotations", "dt", "F", "Sequence")]
