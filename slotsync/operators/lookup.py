@@ -1,8 +1,12 @@
 """Left lookups against small dimension tables.
 
-A lookup is broadcast only after its row count is checked against a bound;
-beyond the bound the join is left to the planner, which shuffles both sides
-on the key (and AQE may still pick a broadcast from runtime sizes).
+No broadcast is forced: Spark broadcasts the lookup when its size estimate
+(from the files it reads) is under ``spark.sql.autoBroadcastJoinThreshold``,
+and adaptive execution re-checks the real size at run time. A lookup beyond
+the threshold is joined by shuffling both sides on the key instead, so an
+unexpectedly large lookup never has to fit in executor memory.
+``bounded_broadcast`` forces a broadcast after counting rows, for lookups
+whose size estimate is unknown (for example Python-built tables).
 """
 
 from __future__ import annotations
@@ -25,7 +29,7 @@ def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> Dat
 
 
 def lookup(df: DataFrame, dim: DataFrame, on: str, columns: Sequence[str],
-           pos_name: str | None = None, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+           pos_name: str | None = None) -> DataFrame:
     """Left join ``dim`` on ``on`` with null matching null; every matching dim row
     fans out a row. Adds ``columns`` and, if ``pos_name`` is given, the dim row's
     ``_pos`` under that name. A miss gives nulls."""
@@ -33,6 +37,5 @@ def lookup(df: DataFrame, dim: DataFrame, on: str, columns: Sequence[str],
     if pos_name:
         picked.append(F.col("_pos").alias(pos_name))
     right = dim.select(F.col(on).alias("__dim_key"), *picked)
-    right = bounded_broadcast(right, max_rows)
     joined = df.join(right, df[on].eqNullSafe(right["__dim_key"]), "left").drop("__dim_key")
     return joined.withColumnsRenamed({f"__dim_{c}": c for c in columns})

@@ -26,7 +26,7 @@ from slotsync.functions import (
 from slotsync.functions.periods import horizon_predicate
 from slotsync.operators.clean import blank_key, fill_blanks, recode, scoped
 from slotsync.operators.dedup import keep_last
-from slotsync.operators.lookup import bounded_broadcast, lookup
+from slotsync.operators.lookup import lookup
 from slotsync.operators.periods import add_revenue_flag, decode_build_quarter, filter_horizon
 from slotsync.rules import DEFAULT_RULES, Rules
 from slotsync.schema import FEED_COLUMNS, PREPARED_COLUMNS, RAW_DURATION_COLUMNS, WORKDAY_COLUMNS
@@ -150,7 +150,7 @@ def _lookup_fanout(shortcuts: DataFrame, workdays: DataFrame) -> tuple[DataFrame
     whose null product meets the null-product workday rows."""
     w = workdays.select(F.col("product").alias("w_product"))
     per_shortcut = (shortcuts.select("_pos", "build_product", "product")
-                    .join(F.broadcast(w), F.col("product").eqNullSafe(F.col("w_product")), "left")
+                    .join(w, F.col("product").eqNullSafe(F.col("w_product")), "left")
                     .groupBy("_pos", "build_product").agg(F.count("w_product").alias("n"))
                     .select("build_product", F.greatest(F.col("n"), F.lit(1)).alias("n")))
     listed = per_shortcut.groupBy("build_product").agg(F.sum("n").alias("fanout"))
@@ -177,7 +177,7 @@ def feed_stage_counts(feed: DataFrame, shortcuts: DataFrame, workdays: DataFrame
     flagged = renamed.select(
         blank_key("slot_id").alias("slot_id"), "build_product", in_scope.alias("s1"),
         (in_scope & allowed).alias("s2"), (in_scope & allowed & in_horizon).alias("s3"))
-    fan = bounded_broadcast(listed.withColumnRenamed("build_product", "fan_key"))
+    fan = listed.withColumnRenamed("build_product", "fan_key")
     joined = flagged.join(fan, F.col("build_product").eqNullSafe(F.col("fan_key")), "left")
     miss_fanout = miss.scalar()
     totals = joined.agg(
