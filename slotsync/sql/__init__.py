@@ -3,7 +3,8 @@
 Each ``<job>.sql`` file is a final query over the tables (registered as views
 under their own names) that may use the common table expressions of
 ``refresh_chain.sql``. ``reference_sql`` joins the two and fills in the
-parameters. The text is written for DuckDB.
+parameters. A file whose first line is ``-- schedule: <query>`` runs the chain
+on that query's rows instead of ``prev_plan``. The text is written for DuckDB.
 """
 
 from __future__ import annotations
@@ -15,6 +16,8 @@ from string import Template
 from slotsync.functions.periods import as_date, horizon_end, period_of
 
 CHAIN = "refresh_chain"
+# A first line "-- schedule: <query>" makes the chain read its schedule from that query.
+SCHEDULE_DIRECTIVE = "-- schedule:"
 
 
 def available() -> list[str]:
@@ -37,7 +40,11 @@ def reference_sql(name: str, as_of: dt.date | str = "2025-05-15", ahead: int = 8
     values = {"as_of": as_date(as_of).isoformat(), "cy": cur.year, "cq": cur.quarter, "ey": end.year,
               "eq": end.quarter, **{k: (v.isoformat() if isinstance(v, dt.date) else v) for k, v in params.items()}}
     chain = _strip_comments(_text(CHAIN))
-    body = _strip_comments(_text(name))
+    raw = _text(name)
+    first = raw.splitlines()[0] if raw else ""
+    if first.startswith(SCHEDULE_DIRECTIVE):
+        chain = chain.replace("FROM prev_plan", f"FROM ({first[len(SCHEDULE_DIRECTIVE):].strip()}) prev_plan")
+    body = _strip_comments(raw)
     if body[:4].upper() == "WITH":
         sql = f"WITH {chain},\n{body[4:].lstrip()}"
     else:
