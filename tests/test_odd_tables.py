@@ -17,7 +17,7 @@ GATED = {
     "keyless_feed_rows", "position_time_conflicts", "build_queue_order", "status_by_quarter",
     "completion_by_quarter", "build_load_by_quarter", "ship_build_gap", "commit_before_build",
     "cycle_days_by_product", "machine_assignment_gaps", "room_quarter_load", "resource_stage_load",
-    "fab_quarter_rollup", "family_quarter_pivot",
+    "fab_quarter_rollup", "family_quarter_pivot", "refresh_plan", "resume_from_last_snapshot",
 }
 PARAMS = {"snapshot_diff": {"d_old": "2025-04-01", "d_new": "2025-05-01"}}
 
