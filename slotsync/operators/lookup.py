@@ -4,10 +4,7 @@ No broadcast is forced: Spark broadcasts the lookup when its size estimate
 (from the files it reads) is under ``spark.sql.autoBroadcastJoinThreshold``,
 and adaptive execution re-checks the real size at run time. A lookup beyond
 the threshold is joined by shuffling both sides on the key instead, so an
-unexpectedly large lookup never has to fit in executor memory.
-``bounded_broadcast`` forces a broadcast after counting rows, for lookups
-whose size estimate is unknown (for example Python-built tables).
-"""
+unexpectedly large lookup never has to fit in executor memory."""
 
 from __future__ import annotations
 
@@ -16,18 +13,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest lookup, in rows, that is broadcast without asking the planner.
-BROADCAST_ROW_LIMIT = 1_000_000
-
-
-def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """``broadcast(df)`` when ``df`` has at most ``max_rows`` rows, else ``df`` unchanged.
-
-    The count reads at most ``max_rows + 1`` rows of the (small) side."""
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
-
-
 def lookup(df: DataFrame, dim: DataFrame, on: str, columns: Sequence[str],
            pos_name: str | None = None) -> DataFrame:
     """Left join ``dim`` on ``on`` with null matching null; every matching dim row
