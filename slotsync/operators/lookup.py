@@ -13,6 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+
 def lookup(df: DataFrame, dim: DataFrame, on: str, columns: Sequence[str],
            pos_name: str | None = None) -> DataFrame:
     """Left join ``dim`` on ``on`` with null matching null; every matching dim row

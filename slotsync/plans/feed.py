@@ -20,7 +20,6 @@ from slotsync.functions import (
     label_year,
     period_of,
     quarter_index,
-    to_number,
     whole_days,
 )
 from slotsync.functions.periods import horizon_predicate
@@ -29,7 +28,7 @@ from slotsync.operators.dedup import keep_last
 from slotsync.operators.lookup import lookup
 from slotsync.operators.periods import add_revenue_flag, decode_build_quarter, filter_horizon
 from slotsync.rules import DEFAULT_RULES, Rules
-from slotsync.schema import FEED_COLUMNS, PREPARED_COLUMNS, RAW_DURATION_COLUMNS, WORKDAY_COLUMNS
+from slotsync.schema import PREPARED_COLUMNS, RAW_DURATION_COLUMNS, WORKDAY_COLUMNS
 
 
 class UnreadableLabelError(ValueError):
@@ -260,9 +259,9 @@ def approx_top_fabs(feed: DataFrame, k: int = 20) -> DataFrame:
 
 
 __all__ = [
-    "FEED_COLUMNS", "UnreadableLabelError", "approx_commit_lag_quantiles", "approx_distinct_slots_by_quarter",
+    "UnreadableLabelError", "approx_commit_lag_quantiles", "approx_distinct_slots_by_quarter",
     "approx_top_fabs", "assert_labels_readable", "check_quarter_labels", "enrich", "excluded_row_counts",
     "family_quarter_pivot", "family_revenue_counts", "feed_stage_counts", "horizon_rows", "horizon_slots",
     "prepare_feed", "quarter_label_decode", "resolved_stage_workdays", "revenue_slots_by_family",
-    "scoped_feed_rows", "to_number",
+    "scoped_feed_rows",
 ]

@@ -13,7 +13,6 @@ from slotsync.operators.reconcile import CANDIDATE_ORDER
 from slotsync.operators.sequence import pos_bucket
 from slotsync.plans.feed import horizon_rows
 from slotsync.rules import DEFAULT_RULES, Rules
-from slotsync.schema import FEED_COLUMNS
 
 
 def feed_duplicate_slots(candidates: DataFrame) -> DataFrame:
@@ -152,5 +151,5 @@ def slot_revision_history(feed: DataFrame) -> DataFrame:
                       .otherwise(changed).alias("changed_fields"))
 
 
-__all__ = ["FEED_COLUMNS", "feed_duplicate_slots", "feed_profile", "keyless_feed_rows", "late_feed_rows",
+__all__ = ["feed_duplicate_slots", "feed_profile", "keyless_feed_rows", "late_feed_rows",
            "lookup_conflicts", "position_time_conflicts", "slot_revision_history"]

@@ -2,7 +2,7 @@
 
 Each ``<job>.sql`` file is a final query over the tables (registered as views
 under their own names) that may use the common table expressions of
-``refresh_chain.sql``. ``reference_sql`` joins the two and fills in the
+``refresh_chain.sql``. ``sql_for`` joins the two and fills in the
 parameters. A file whose first line is ``-- schedule: <query>`` runs the chain
 on that query's rows instead of ``prev_plan``. The text is written for DuckDB.
 """
@@ -33,7 +33,7 @@ def _strip_comments(sql: str) -> str:
     return "\n".join(line for line in sql.splitlines() if not line.lstrip().startswith("--")).strip()
 
 
-def reference_sql(name: str, as_of: dt.date | str = "2025-05-15", ahead: int = 8, **params: object) -> str:
+def sql_for(name: str, as_of: dt.date | str = "2025-05-15", ahead: int = 8, **params: object) -> str:
     """The SQL text of job ``name`` with the run date's periods filled in."""
     cur = period_of(as_of)
     end = horizon_end(cur, ahead)

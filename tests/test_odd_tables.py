@@ -6,7 +6,7 @@ import pytest
 
 from slotsync import jobs
 from slotsync.plans.feed import UnreadableLabelError
-from slotsync.sql import available, reference_sql
+from slotsync.sql import available, sql_for
 from tests.helpers import data_dir, diff, duck, duck_rows, spark_rows
 
 # Jobs that work from the horizon, which unreadable in-scope labels abort.
@@ -27,7 +27,7 @@ def test_ungated_job_matches_sql(spark, name):
     folder = data_dir("odd")
     df = getattr(jobs, name)(spark, folder)
     got = spark_rows(df)
-    want = duck_rows(duck(folder), reference_sql(name, **PARAMS.get(name, {})), df.columns)
+    want = duck_rows(duck(folder), sql_for(name, **PARAMS.get(name, {})), df.columns)
     assert got == want, diff(got, want)
 
 
