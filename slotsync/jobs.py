@@ -334,7 +334,12 @@ FEED_FILE = "slot_feed.parquet"
 
 
 def _stream_state(spark: SparkSession, name: str, source: str, *params: object) -> str:
-    return job_dir(spark, name, fs.run_key(source, *params))
+    """Progress folder of one run over ``source``: named after the feed files'
+    paths, sizes and change times, so rewritten files start a fresh stream
+    while an unchanged folder resumes where it stopped."""
+    listing = (spark.read.format("binaryFile").option("pathGlobFilter", FEED_FILE).load(source)
+               .select("path", "modificationTime", "length").orderBy("path").collect())
+    return job_dir(spark, name, fs.run_key(source, [tuple(r) for r in listing], *params))
 
 
 def stream_label_check(spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
