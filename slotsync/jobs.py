@@ -364,4 +364,6 @@ def stream_feed_into_plan(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF,
         _t(spark, folder, "prev_plan"), as_of, state, f"{state}/snapshots", rules, file_glob=FEED_FILE)
 
 
-__all__ = [n for n in dir() if not n.startswith("_") and n not in ("annotations", "dt", "F", "Sequence")]
+__all__ = ["DEFAULT_AS_OF", "DEFAULT_DIFF_DATES", "FEED_FILE"] + sorted(
+    n for n, f in list(globals().items())
+    if callable(f) and getattr(f, "__module__", None) == __name__ and not n.startswith("_"))
