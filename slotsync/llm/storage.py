@@ -1,0 +1,18 @@
+"""Results that are computed once and survive the loss of any executor."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+from slotsync.session import shared_dir
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """``df`` computed once and kept in the cluster's shared checkpoint folder.
+
+    Later reads see the same rows, which matters where a plan uses row numbers or feeds
+    several branches, and the plan that made them is cut off."""
+    context = df.sparkSession.sparkContext
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(shared_dir(df.sparkSession))
+    return df.checkpoint()
