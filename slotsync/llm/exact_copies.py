@@ -20,10 +20,11 @@ def _named(parts: DataFrame, content: list[str]) -> DataFrame:
     """Gives equal contents at the same place one number; parts whose content is unique go.
 
     Counting combines map-side, so a content that a third of all rows share is no hot spot,
-    and only repeated contents are sorted, numbered and joined back."""
+    and only repeated contents are sorted, numbered and joined back. Each task sorts the contents that
+    grouping gave it: a sort over all tasks would first send sampled contents to the driver."""
     keys = ["__blocks", "__at", *content]
     repeated = parts.groupBy(*keys).agg(F.count(F.lit(1)).alias("__n")).filter("__n > 1").drop("__n")
-    names = materialize(repeated.orderBy(*keys).withColumn("__name", F.monotonically_increasing_id()))
+    names = materialize(repeated.sortWithinPartitions(*keys).withColumn("__name", F.monotonically_increasing_id()))
     return parts.join(names, keys).drop(*content)
 
 
