@@ -13,8 +13,9 @@ from slotsync.llm.gated_model import RARE, START, WORDS, GatedModel
 from slotsync.llm.storage import materialize
 from slotsync.llm.words import slices, word_hashes
 
-# Counts of this many most frequent words go to every task; the others are joined.
-FREQUENT = 65_536
+# Counts of words that make up at least one in FREQUENT tokens go to every task; the others are joined.
+# There can't be more than FREQUENT such words.
+FREQUENT = 1_000_000
 # The recurrent weights are fitted on this many training texts at most, in pieces of SAMPLE_CHARS characters.
 SAMPLE_TEXTS = 4_000
 SAMPLE_CHARS = 1_500
@@ -47,7 +48,7 @@ def text_likelihoods(df: DataFrame, key: str, text: str, training: Column) -> Da
     ends = known.count()
     found = counts.agg(F.count("n"), F.coalesce(F.sum("n"), F.lit(0))).first()
     distinct, total = found[0] + (ends > 0), found[1] + ends
-    top = counts.orderBy(F.desc("n"), "word").limit(FREQUENT).collect()
+    top = sorted(counts.filter(F.col("n") * FREQUENT >= total).collect(), key=lambda r: (-r["n"], r["word"]))
     words = np.array([r["word"] for r in top], dtype=np.int64).view(np.uint64)
     often = np.array([r["n"] for r in top], dtype=np.float64)
     order = np.argsort(words)
@@ -66,8 +67,10 @@ def text_likelihoods(df: DataFrame, key: str, text: str, training: Column) -> Da
 
     start = F.greatest(F.floor((F.length("text") - SAMPLE_CHARS) * F.pmod(F.xxhash64("text", F.lit(1)), F.lit(1000)) / 1000),
                        F.lit(0)).cast("int") + 1
-    sample = (known.select(F.xxhash64("text").alias("at"), F.substring("text", start, F.lit(SAMPLE_CHARS)).alias("text"))
-              .orderBy("at").limit(SAMPLE_TEXTS).collect())
+    # Only about twice as many distinct pieces as needed are sorted.
+    share = F.pmod(F.xxhash64("text"), F.lit(1 << 30)) / (1 << 30)
+    sample = (known.select(share.alias("at"), F.substring("text", start, F.lit(SAMPLE_CHARS)).alias("text"))
+              .filter(F.col("at") * ends <= 2 * SAMPLE_TEXTS).distinct().orderBy("at", "text").limit(SAMPLE_TEXTS).collect())
     _, _, inputs, before = tokens(pa.array([r["text"] for r in sample], pa.string()))
     model = GatedModel.start(often[:WORDS], ends, found[1] - frequent)
     model.train(np.insert(inputs, before[:-1], START))
