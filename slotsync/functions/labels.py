@@ -18,7 +18,7 @@ def _year_text(label: Column) -> Column:
 
 def label_readable(label: Column) -> Column:
     """True when the label has a year made only of ASCII digits; false for null."""
-    return F.coalesce(_year_text(label).rlike("^[0-9]+$"), F.lit(False))
+    return F.coalesce(_year_text(label).rlike(r"^[0-9]+\z"), F.lit(False))
 
 
 def label_year(label: Column) -> Column:

@@ -34,17 +34,6 @@ def period_of(as_of: dt.date | str) -> Period:
     return Period(d.year, (d.month - 1) // 3 + 1)
 
 
-def horizon_end(current: Period, ahead: int) -> Period:
-    """End of the horizon: ``ahead`` quarters after the current one, counted the
-    planners' way (year carried from ``quarter + ahead``), so 8 ahead lands on the
-    same quarter two years later and the horizon holds nine quarters."""
-    year = current.year + (current.quarter + ahead) // 4
-    quarter = (current.quarter + ahead) % 4
-    if quarter == 0:
-        return Period(year - 1, 4)
-    return Period(year, quarter)
-
-
 def horizon_predicate(year: Column, quarter: Column, as_of: dt.date | str, ahead: int = 8) -> Column:
     """True when (year, quarter) lies in the horizon of ``as_of``.
 
@@ -53,7 +42,7 @@ def horizon_predicate(year: Column, quarter: Column, as_of: dt.date | str, ahead
     following years up to the end year.
     """
     cur = period_of(as_of)
-    end = horizon_end(cur, ahead)
+    end = cur.plus(ahead)
     if end.year == cur.year:
         return (year == cur.year) & quarter.between(cur.quarter, end.quarter)
     return (

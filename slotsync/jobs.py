@@ -25,11 +25,13 @@ from slotsync.plans import refresh as rf
 from slotsync.plans import workbooks as wb
 from slotsync.plans import workload as wl
 from slotsync.rules import DEFAULT_RULES, Rules
+from slotsync.schema import WORKDAY_COLUMNS
 from slotsync.streaming import feed_stream as fs
 from slotsync.session import job_dir
 from slotsync.sources.tables import read_table
 
 DEFAULT_AS_OF = dt.date(2025, 5, 15)
+REPLAY_DATES = (dt.date(2025, 3, 3), dt.date(2025, 4, 1), dt.date(2025, 5, 1), dt.date(2025, 5, 15))
 DEFAULT_DIFF_DATES = (dt.date(2025, 4, 1), dt.date(2025, 5, 1))
 
 
@@ -47,9 +49,10 @@ def _changes(spark, folder, as_of, rules) -> DataFrame:
     return rf.refresh_changes(feed, sc, wd, _t(spark, folder, "prev_plan"), as_of, rules)
 
 
-def _schedule(spark, folder, as_of, rules) -> DataFrame:
+def _schedule(spark, folder, as_of, rules, *columns: str) -> DataFrame:
+    """The refreshed schedule with the columns that a report uses."""
     feed, sc, wd = _inputs(spark, folder)
-    return rf.refresh(feed, sc, wd, _t(spark, folder, "prev_plan"), as_of, rules)
+    return rf.refresh(feed, sc, wd, _t(spark, folder, "prev_plan"), as_of, rules, columns)
 
 
 def _candidates(spark, folder, as_of, rules) -> DataFrame:
@@ -145,14 +148,10 @@ def resume_from_last_snapshot(spark: SparkSession, folder: str, as_of=DEFAULT_AS
     return rf.resume_from_last_snapshot(feed, sc, wd, _t(spark, folder, "plan_snapshots"), as_of, root, rules)
 
 
-def replay_refresh_dates(spark: SparkSession, folder: str, dates: Sequence[dt.date] | None = None,
+def replay_refresh_dates(spark: SparkSession, folder: str, dates: Sequence[dt.date] = REPLAY_DATES,
                          root: str | None = None, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Replays the given dates, by default every publication date found in
-    ``plan_snapshots`` (a handful of dates, read to the driver)."""
+    """Replays the given run dates, each on the schedule that the one before published."""
     feed, sc, wd = _inputs(spark, folder)
-    if dates is None:
-        snaps = _t(spark, folder, "plan_snapshots")
-        dates = [r[0] for r in snaps.select("snapshot_date").distinct().orderBy("snapshot_date").collect()]
     root = root or job_dir(spark, "replay_refresh_dates", "snapshots")
     return rf.replay_refresh_dates(feed, sc, wd, _t(spark, folder, "prev_plan"), dates, root, rules)
 
@@ -187,6 +186,10 @@ def commit_date_moves(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF, rul
     return ch.commit_date_moves(_changes(spark, folder, as_of, rules))
 
 
+def slot_key_variants(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    return ch.slot_key_variants(_changes(spark, folder, as_of, rules))
+
+
 def plan_key_problems(spark: SparkSession, folder: str) -> DataFrame:
     return ch.plan_key_problems(_t(spark, folder, "prev_plan"))
 
@@ -225,48 +228,55 @@ def slot_revision_history(spark: SparkSession, folder: str) -> DataFrame:
 # --- workload over the refreshed schedule -------------------------------------
 
 def build_queue_order(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    return wl.build_queue_order(_schedule(spark, folder, as_of, rules))
+    return wl.build_queue_order(_schedule(spark, folder, as_of, rules, "build_qtr", "mfg_commit_date"))
+
+
+def room_capacity_overload(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    schedule = _schedule(spark, folder, as_of, rules, "room", "build_qtr", *WORKDAY_COLUMNS)
+    return wl.room_capacity_overload(schedule, _t(spark, folder, "room_capacity"))
 
 
 def ship_build_gap(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    return wl.ship_build_gap(_schedule(spark, folder, as_of, rules))
+    return wl.ship_build_gap(_schedule(spark, folder, as_of, rules, "product", "build_qtr", "ship_qtr"))
 
 
 def commit_before_build(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    return wl.commit_before_build(_schedule(spark, folder, as_of, rules))
+    return wl.commit_before_build(_schedule(spark, folder, as_of, rules, "build_qtr", "mfg_commit_date"))
 
 
 def completion_by_quarter(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    return wl.completion_by_quarter(_schedule(spark, folder, as_of, rules))
+    return wl.completion_by_quarter(_schedule(spark, folder, as_of, rules, "build_qtr", "build_complete"))
 
 
 def cycle_days_by_product(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    return wl.cycle_days_by_product(_schedule(spark, folder, as_of, rules))
+    return wl.cycle_days_by_product(_schedule(spark, folder, as_of, rules, "product", *WORKDAY_COLUMNS))
 
 
 def machine_assignment_gaps(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF,
                             rules: Rules = DEFAULT_RULES) -> DataFrame:
-    return wl.machine_assignment_gaps(_schedule(spark, folder, as_of, rules), as_of, rules.quarters_ahead)
+    return wl.machine_assignment_gaps(_schedule(spark, folder, as_of, rules, "build_qtr", "machine_name", "opt_resource", "assy_resource",
+                                                "int_resource", "room"), as_of, rules.quarters_ahead)
 
 
 def room_quarter_load(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    return wl.room_quarter_load(_schedule(spark, folder, as_of, rules))
+    return wl.room_quarter_load(_schedule(spark, folder, as_of, rules, "room", "build_qtr", *WORKDAY_COLUMNS))
 
 
 def status_by_quarter(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    return wl.status_by_quarter(_schedule(spark, folder, as_of, rules))
+    return wl.status_by_quarter(_schedule(spark, folder, as_of, rules, "build_qtr", "status"))
 
 
 def build_load_by_quarter(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    return wl.build_load_by_quarter(_schedule(spark, folder, as_of, rules))
+    return wl.build_load_by_quarter(_schedule(spark, folder, as_of, rules, "build_qtr", "product", *WORKDAY_COLUMNS))
 
 
 def resource_stage_load(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    return wl.resource_stage_load(_schedule(spark, folder, as_of, rules))
+    return wl.resource_stage_load(_schedule(spark, folder, as_of, rules, "build_qtr", "opt_resource", "assy_resource", "int_resource",
+                                            *WORKDAY_COLUMNS))
 
 
 def fab_quarter_rollup(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    return wl.fab_quarter_rollup(_schedule(spark, folder, as_of, rules))
+    return wl.fab_quarter_rollup(_schedule(spark, folder, as_of, rules, "fab_name", "build_qtr", "revenue"))
 
 
 # --- published history -----------------------------------------------------------
@@ -283,6 +293,10 @@ def slot_quarter_history(spark: SparkSession, folder: str) -> DataFrame:
     return hi.slot_quarter_history(_t(spark, folder, "plan_snapshots"))
 
 
+def horizon_outlook_by_snapshot(spark: SparkSession, folder: str) -> DataFrame:
+    return hi.horizon_outlook_by_snapshot(_t(spark, folder, "plan_snapshots"))
+
+
 def quarter_slip_by_product(spark: SparkSession, folder: str) -> DataFrame:
     return hi.quarter_slip_by_product(_t(spark, folder, "plan_snapshots"))
 
@@ -329,39 +343,39 @@ def refresh_plan_from_workbooks(spark: SparkSession, folder: str, as_of=DEFAULT_
 
 # --- streaming -------------------------------------------------------------------
 
-# The feed's file name in a table folder; the streaming jobs watch the folder for it.
+# The feed's name in a table folder: one file, or a folder of part files.
 FEED_FILE = "slot_feed.parquet"
 
 
-def _stream_state(spark: SparkSession, name: str, source: str, *params: object) -> str:
-    """Progress folder of one run over ``source``: named after the feed files'
-    paths, sizes and change times, so rewritten files start a fresh stream
-    while an unchanged folder resumes where it stopped."""
-    listing = (spark.read.format("binaryFile").option("pathGlobFilter", FEED_FILE).load(source)
-               .select("path", "modificationTime", "length").orderBy("path").collect())
-    return job_dir(spark, name, fs.run_key(source, [tuple(r) for r in listing], *params))
+def _feed_source(spark: SparkSession, folder: str, name: str, *params: object) -> tuple[str, str | None, str]:
+    """Where to stream the feed from: a folder, the file name to watch for (null: all), and the progress folder.
+
+    A feed stored as a folder is streamed from there, and its progress is named after the folder, so part
+    files that arrive later are added to what was read. Spark can't stream a single file, so its parent is
+    watched, and progress is named after the file's size and change time: a rewritten file starts anew."""
+    feed = f"{folder.rstrip('/')}/{FEED_FILE}"
+    found = spark.read.format("binaryFile").load(feed).select("path", "modificationTime", "length").take(1)
+    if found and found[0]["path"].rstrip("/").endswith(f"/{FEED_FILE}"):
+        return folder.rstrip("/"), FEED_FILE, job_dir(spark, name, fs.run_key(feed, tuple(found[0]), *params))
+    return feed, None, job_dir(spark, name, fs.run_key(feed, *params))
 
 
 def stream_label_check(spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    source = folder.rstrip("/")
-    state = _stream_state(spark, "stream_label_check", source, rules)
-    return fs.stream_label_check(spark, source, f"{state}/quarantine", f"{state}/checkpoint", rules,
-                                 file_glob=FEED_FILE)
+    source, glob, state = _feed_source(spark, folder, "stream_label_check", rules)
+    return fs.stream_label_check(spark, source, f"{state}/quarantine", f"{state}/checkpoint", rules, file_glob=glob)
 
 
 def stream_revenue_slot_counts(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF,
                                rules: Rules = DEFAULT_RULES) -> DataFrame:
-    source = folder.rstrip("/")
-    state = _stream_state(spark, "stream_revenue_slot_counts", source, as_of, rules)
-    return fs.stream_revenue_slot_counts(spark, source, as_of, state, rules, file_glob=FEED_FILE)
+    source, glob, state = _feed_source(spark, folder, "stream_revenue_slot_counts", as_of, rules)
+    return fs.stream_revenue_slot_counts(spark, source, as_of, state, rules, file_glob=glob)
 
 
 def stream_feed_into_plan(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    source = folder.rstrip("/")
-    state = _stream_state(spark, "stream_feed_into_plan", source, as_of, rules)
+    source, glob, state = _feed_source(spark, folder, "stream_feed_into_plan", as_of, rules)
     return fs.stream_feed_into_plan(
         spark, source, _t(spark, folder, "product_shortcuts"), _t(spark, folder, "stage_workdays"),
-        _t(spark, folder, "prev_plan"), as_of, state, f"{state}/snapshots", rules, file_glob=FEED_FILE)
+        _t(spark, folder, "prev_plan"), as_of, state, f"{state}/snapshots", rules, file_glob=glob)
 
 
 __all__ = ["DEFAULT_AS_OF", "DEFAULT_DIFF_DATES", "FEED_FILE"] + sorted(

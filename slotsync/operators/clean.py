@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -26,11 +26,14 @@ def filter_scope(df: DataFrame, rules: Rules) -> DataFrame:
 
 def recode(df: DataFrame, col: str, mapping: Mapping[str, str]) -> DataFrame:
     """Replace whole values of ``col``; other values, null included, pass through."""
+    return df.withColumn(col, recoded(F.col(col), mapping)) if mapping else df
+
+
+def recoded(value: Column, mapping: Mapping[str, str]) -> Column:
     if not mapping:
-        return df
+        return value
     lookup = F.create_map(*[F.lit(x) for kv in mapping.items() for x in kv])
-    c = F.col(col)
-    return df.withColumn(col, F.coalesce(F.try_element_at(lookup, c), c))
+    return F.coalesce(F.try_element_at(lookup, value), value)
 
 
 def exclude_values(df: DataFrame, col: str, values: Iterable[str]) -> DataFrame:

@@ -19,7 +19,7 @@ from slotsync.schema import FEED_OWNED, WORKDAY_COLUMNS
 
 def _as_text(col: str, c):
     if col == "mfg_commit_date":
-        return F.date_format(c, "yyyy-MM-dd HH:mm:ss")
+        return F.substring(c.cast("string"), 1, 19)
     return c.cast("string")
 
 
@@ -94,3 +94,14 @@ def plan_key_problems(plan: DataFrame) -> DataFrame:
         F.when(F.col("slot_id").isNull(), F.lit("null_key")).otherwise(F.lit("blank_key")).alias("reason"),
         F.lit(None).cast("long").alias("first_pos"))
     return missing.unionByName(dups)
+
+
+def slot_key_variants(changes: DataFrame) -> DataFrame:
+    """Slots of the refreshed schedule whose keys differ only in case or in blanks at either end.
+
+    The refresh keeps such slots apart; ``action`` shows whether this one added the variant."""
+    bare = F.regexp_replace("slot_id", r"^[ \t\r\n]+|[ \t\r\n]+\z", "")
+    keyed = changes.select("slot_id", F.translate(bare, "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ").alias("match_key"),
+                           "_pos", "action").filter("match_key <> ''")
+    variants = keyed.groupBy("match_key").agg(F.count(F.lit(1)).alias("variants")).filter("variants > 1")
+    return keyed.join(variants, "match_key").select("slot_id", "match_key", "variants", "_pos", "action")

@@ -23,7 +23,7 @@ from slotsync.functions import (
     whole_days,
 )
 from slotsync.functions.periods import horizon_predicate
-from slotsync.operators.clean import blank_key, fill_blanks, recode, scoped
+from slotsync.operators.clean import blank_key, fill_blanks, recode, recoded, scoped
 from slotsync.operators.dedup import keep_last
 from slotsync.operators.lookup import lookup
 from slotsync.operators.periods import add_revenue_flag, decode_build_quarter, filter_horizon
@@ -83,6 +83,19 @@ def assert_labels_readable(feed: DataFrame, rules: Rules = DEFAULT_RULES) -> Non
             f"{r['label']!r}; list them all with check_quarter_labels")
 
 
+def fail_on_unreadable_labels(feed: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """The feed itself, but whoever reads an in-scope row with an unreadable label fails.
+
+    For streams, whose rows can only be checked as they arrive."""
+    if rules.on_bad_label == "coerce":
+        return feed
+    kept = ~F.coalesce(recoded(F.col("build_product"), rules.aliases).isin(list(rules.denylist)), F.lit(False))
+    in_scope = (F.col("division") == rules.division) & (F.col("plan_product_type") == rules.product_type) & kept
+    bad = in_scope & ~(label_readable(F.col("build_qtr")) & label_readable(F.col("ship_qtr")))
+    where = F.concat(F.lit("unreadable quarter label in feed row _pos="), F.col("_pos").cast("string"))
+    return feed.filter(F.when(bad, F.raise_error(where).cast("boolean")).otherwise(F.lit(True)))
+
+
 def horizon_rows(feed: DataFrame, as_of: dt.date | str, rules: Rules = DEFAULT_RULES,
                  check: bool = True) -> DataFrame:
     """In-scope rows whose build quarter lies in the horizon of ``as_of``, with
@@ -147,10 +160,10 @@ def _lookup_fanout(shortcuts: DataFrame, workdays: DataFrame) -> tuple[DataFrame
     Returns a table ``(build_product, fanout)`` for build products listed in the
     shortcuts (null included), and a one-row table with the fan-out of a miss,
     whose null product meets the null-product workday rows."""
-    w = workdays.select(F.col("product").alias("w_product"))
+    w = workdays.select(F.col("product").alias("w_product"), F.lit(1).alias("w_row"))
     per_shortcut = (shortcuts.select("_pos", "build_product", "product")
                     .join(w, F.col("product").eqNullSafe(F.col("w_product")), "left")
-                    .groupBy("_pos", "build_product").agg(F.count("w_product").alias("n"))
+                    .groupBy("_pos", "build_product").agg(F.count("w_row").alias("n"))
                     .select("build_product", F.greatest(F.col("n"), F.lit(1)).alias("n")))
     listed = per_shortcut.groupBy("build_product").agg(F.sum("n").alias("fanout"))
     miss = workdays.agg(F.greatest(F.count_if(F.col("product").isNull()), F.lit(1)).alias("miss_fanout"))

@@ -7,6 +7,7 @@ columns and the ``as_of`` stamp, as written by the snapshot store.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -16,7 +17,7 @@ from slotsync.functions import label_quarter, label_year, quarter_index
 from slotsync.functions.periods import as_date
 from slotsync.operators.clean import drop_missing_keys
 from slotsync.operators.dedup import keep_first
-from slotsync.schema import PLAN_COLUMNS
+from slotsync.schema import PLAN_COLUMNS, WORKDAY_COLUMNS
 from slotsync.sources.snapshots import latest_date
 
 
@@ -27,9 +28,9 @@ def plan_as_of_date(snapshots: DataFrame, day: dt.date | str) -> DataFrame:
     return rows.select("snapshot_date", "_pos", *PLAN_COLUMNS)
 
 
-def first_row_per_slot(snapshots: DataFrame) -> DataFrame:
-    """Per snapshot date, the first row of each non-blank slot by ``_pos``."""
-    keyed = drop_missing_keys(snapshots.select("snapshot_date", "_pos", *PLAN_COLUMNS))
+def first_row_per_slot(snapshots: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Per snapshot date, the given columns of the first row of each non-blank slot by ``_pos``."""
+    keyed = drop_missing_keys(snapshots.select("snapshot_date", "_pos", "slot_id", *columns))
     key = F.struct("snapshot_date", "slot_id")
     return keep_first(keyed.withColumn("__key", key), "__key", ["_pos"]).drop("__key")
 
@@ -56,7 +57,7 @@ def slot_quarter_history(snapshots: DataFrame) -> DataFrame:
     """Each slot's build quarter per snapshot and its shift from the slot's
     previous appearance. A slot has one row per date, so the window per slot
     holds at most as many rows as there are snapshot dates."""
-    first = first_row_per_slot(snapshots)
+    first = first_row_per_slot(snapshots, ["build_qtr", "product"])
     b = F.col("build_qtr")
     rows = first.select("snapshot_date", "slot_id", "build_qtr", label_year(b).alias("build_year"),
                         label_quarter(b).alias("build_quarter"), "product")
@@ -65,6 +66,31 @@ def slot_quarter_history(snapshots: DataFrame) -> DataFrame:
     return rows.withColumn("shift", (idx - F.lag(idx).over(w)).cast("int"))
 
 
+def horizon_outlook_by_snapshot(snapshots: DataFrame, quarters: int = 9) -> DataFrame:
+    """Slots and workdays that each published schedule planned for its own and the next quarters, and
+    how both changed against the schedule published before it.
+
+    Every date has one row per quarter, planned or not. The window runs over publication dates only."""
+    b = F.col("build_qtr")
+    place = lambda year, quarter: year * 4 + quarter - 1
+    first = first_row_per_slot(snapshots, ["build_qtr", *WORKDAY_COLUMNS])
+    planned = (first.select("snapshot_date", F.when(label_quarter(b).between(1, 4), place(label_year(b), label_quarter(b))).alias("at"),
+                            sum(F.coalesce(F.col(c), F.lit(0)) for c in WORKDAY_COLUMNS).alias("wd")).dropna(subset=["at"])
+               .groupBy("snapshot_date", "at").agg(F.count(F.lit(1)).alias("slots"), F.sum("wd").cast("long").alias("workdays")))
+    dates = snapshots.select("snapshot_date").distinct().withColumn("before", F.lag("snapshot_date").over(Window.orderBy("snapshot_date")))
+    d = F.col("snapshot_date")
+    grid = (dates.withColumn("quarters_ahead", F.explode(F.sequence(F.lit(0), F.lit(quarters - 1))))
+            .withColumn("at", place(F.year(d), F.quarter(d)) + F.col("quarters_ahead")))
+    earlier = planned.select(F.col("snapshot_date").alias("before"), "at", F.col("slots").alias("s"), F.col("workdays").alias("w"))
+    both = grid.join(planned, ["snapshot_date", "at"], "left").join(earlier, ["before", "at"], "left")
+    count = lambda c: F.coalesce(F.col(c), F.lit(0)).cast("long")
+    change = lambda now, was: F.when(F.col("before").isNotNull(), count(now) - count(was))
+    return both.select("snapshot_date", "quarters_ahead", F.floor(F.col("at") / 4).cast("int").alias("build_year"),
+                       (F.col("at") % 4 + 1).cast("int").alias("build_quarter"), count("slots").alias("slots"),
+                       count("workdays").alias("workdays"), change("slots", "s").alias("slots_change"),
+                       change("workdays", "w").alias("workdays_change"))
+
+
 def quarter_slip_by_product(snapshots: DataFrame) -> DataFrame:
     moved = slot_quarter_history(snapshots).filter(F.col("shift").isNotNull())
     s = F.col("shift")

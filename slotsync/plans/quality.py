@@ -109,10 +109,10 @@ def feed_profile(feed: DataFrame) -> DataFrame:
         F.sum(F.when(blank, F.col("n")).otherwise(0)).alias("blanks"),
         F.count(v).alias("distinct_values"), F.max(F.char_length(v)).alias("__len"))
     names = F.create_map(*[x for i, f in enumerate(fields) for x in (F.lit(i + 1), F.lit(f.name))])
-    return prof.select(
-        names[F.col("col_no")].alias("column_name"), F.col("col_no").cast("int").alias("col_no"),
-        F.col("rows").cast("long").alias("rows"), F.col("nulls").cast("long").alias("nulls"),
-        F.col("blanks").cast("long").alias("blanks"), F.col("distinct_values").cast("long").alias("distinct_values"),
+    listed = feed.sparkSession.range(1, len(fields) + 1).select(F.col("id").cast("int").alias("col_no"))
+    count = lambda c: F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c)
+    return listed.join(prof, "col_no", "left").select(
+        names[F.col("col_no")].alias("column_name"), "col_no", *map(count, ("rows", "nulls", "blanks", "distinct_values")),
         F.when(F.col("is_text"), F.col("__len")).cast("int").alias("max_length"))
 
 

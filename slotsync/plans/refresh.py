@@ -20,23 +20,24 @@ from slotsync.operators.reconcile import reconcile, upsert
 from slotsync.plans.feed import assert_labels_readable, prepare_feed
 from slotsync.rules import DEFAULT_RULES, Rules
 from slotsync.schema import PLAN_COLUMNS
-from slotsync.sources.snapshots import latest_date, read_snapshot, read_store, store_schema, write_snapshot
+from slotsync.sources.snapshots import latest_date, read_store, store_schema, write_snapshot
 
 OUTPUT_COLUMNS = ("_pos", *PLAN_COLUMNS)
 
 
 def refresh_changes(feed: DataFrame, shortcuts: DataFrame, workdays: DataFrame, plan: DataFrame,
-                    as_of: dt.date | str, rules: Rules = DEFAULT_RULES) -> DataFrame:
+                    as_of: dt.date | str, rules: Rules = DEFAULT_RULES, columns: Sequence[str] = PLAN_COLUMNS) -> DataFrame:
     """The merged schedule with ``action`` and the previous feed-owned values."""
     assert_labels_readable(feed, rules)
     candidates = prepare_feed(feed, shortcuts, workdays, as_of, rules, check=False)
-    return reconcile(plan, candidates)
+    return reconcile(plan, candidates, columns)
 
 
 def refresh(feed: DataFrame, shortcuts: DataFrame, workdays: DataFrame, plan: DataFrame,
-            as_of: dt.date | str, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """The refreshed schedule: ``_pos`` and the 37 schedule columns, one row per slot."""
-    return refresh_changes(feed, shortcuts, workdays, plan, as_of, rules).select(*OUTPUT_COLUMNS)
+            as_of: dt.date | str, rules: Rules = DEFAULT_RULES, columns: Sequence[str] = PLAN_COLUMNS) -> DataFrame:
+    """The refreshed schedule: ``_pos``, slot_id and the given schedule columns, one row per slot."""
+    names = dict.fromkeys(["_pos", "slot_id", *columns])
+    return refresh_changes(feed, shortcuts, workdays, plan, as_of, rules, columns).select(*names)
 
 
 def upsert_plan(plan: DataFrame, candidates: DataFrame) -> DataFrame:
@@ -47,9 +48,9 @@ def upsert_plan(plan: DataFrame, candidates: DataFrame) -> DataFrame:
 def publish_plan_snapshot(schedule: DataFrame, root: str, as_of: dt.date | str) -> DataFrame:
     """Write ``schedule`` as the snapshot of ``as_of`` and return it as read back,
     with the ``as_of`` stamp."""
-    write_snapshot(schedule, root, as_of)
+    path = write_snapshot(schedule, root, as_of)
     fields = list(schedule.schema.fields) + [store_schema()["as_of"]]
-    return read_snapshot(schedule.sparkSession, root, as_of, T.StructType(fields))
+    return schedule.sparkSession.read.schema(T.StructType(fields)).parquet(path)
 
 
 def refresh_plan(feed: DataFrame, shortcuts: DataFrame, workdays: DataFrame, plan: DataFrame,

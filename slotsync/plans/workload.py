@@ -47,6 +47,23 @@ def build_queue_order(schedule: DataFrame) -> DataFrame:
     return ranked.select("slot_id", "build_qtr", "mfg_commit_date", "queue_rank")
 
 
+def room_capacity_overload(schedule: DataFrame, capacities: DataFrame) -> DataFrame:
+    """Quarters in which the workdays booked on a room exceed its capacity.
+
+    Labels that mean one quarter count together. Rows without a room, or without a quarter 1-4,
+    book nothing. A room listed twice has the capacity of its last row; one without a capacity is
+    never overloaded."""
+    b = F.col("build_qtr")
+    booked = (schedule.filter(~_blank("room")).select("room", label_year(b).alias("build_year"),
+                                                      label_quarter(b).alias("build_quarter"), _total_wd().alias("wd"))
+              .filter(F.col("build_year").isNotNull() & F.col("build_quarter").between(1, 4))
+              .groupBy("room", "build_year", "build_quarter")
+              .agg(F.count(F.lit(1)).alias("slots"), F.sum("wd").cast("long").alias("workdays")))
+    last = capacities.groupBy("room").agg(F.max_by("workdays_per_quarter", "_pos").cast("long").alias("capacity"))
+    return (booked.join(last, "room").filter("workdays > capacity")
+            .withColumn("excess", F.col("workdays") - F.col("capacity")))
+
+
 def ship_build_gap(schedule: DataFrame) -> DataFrame:
     """Quarters from build to shipment per product; null when either label is
     unreadable or has no quarter 1-4."""
@@ -125,8 +142,11 @@ def fab_quarter_rollup(schedule: DataFrame) -> DataFrame:
 
     ``rollup`` computes the three levels in a single pass; ``grouping_id``
     tells a subtotal's null apart from a real null site or quarter."""
-    agg = schedule.rollup("fab_name", "build_qtr").agg(
-        F.count(F.lit(1)).alias("slots"), F.count_if(F.col("revenue") == "Y").alias("revenue_slots"),
-        F.grouping_id().alias("__g"))
+    rows = schedule.select("fab_name", "build_qtr", F.col("revenue").eqNullSafe("Y").cast("long").alias("r"), F.lit(1).alias("n"))
+    # A row that counts nothing, so that an empty schedule has a total too.
+    rows = rows.union(schedule.sparkSession.range(1).select(F.lit(None), F.lit(None), F.lit(0), F.lit(0)))
+    agg = rows.rollup("fab_name", "build_qtr").agg(
+        F.sum("n").alias("slots"), F.sum("r").alias("revenue_slots"), F.grouping_id().alias("__g"))
+    agg = agg.filter((F.col("slots") > 0) | (F.col("__g") == 3))
     level = F.when(F.col("__g") == 0, "fab_quarter").when(F.col("__g") == 1, "fab").otherwise("total")
     return agg.select(level.alias("level"), "fab_name", "build_qtr", "slots", "revenue_slots")

@@ -1,14 +1,15 @@
-"""The snapshot store: one folder per publication date, ``snapshot_date=YYYY-MM-DD``.
+"""The snapshot store: schedules by publication date, each replaced whole.
 
-A snapshot is written straight into its dated folder with ``overwrite``, so a
-rerun replaces that date whole (a smaller or empty result leaves no stale
-rows) and other dates are never touched. Reading back what was written cuts
-the lineage of the job that produced it.
+Every run writes to a folder of its own, ``runs/snapshot_date=<date>/run=<id>``, and is then entered in the
+list ``published``; the last entry of a date counts. A run that fails is never entered, so the earlier
+snapshot of its date stays. Folders of replaced runs stay too, for whoever is still reading them. Reading back
+what was written cuts the lineage of the job that produced it.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,8 +21,7 @@ from slotsync.schema import PLAN_COLUMNS, PLAN_TYPES
 STAMP_COLUMN = "as_of"
 
 
-def snapshot_path(root: str, day: dt.date | str) -> str:
-    return f"{root.rstrip('/')}/snapshot_date={as_date(day).isoformat()}"
+PUBLISHED = "snapshot_date date, run string, published_at timestamp"
 
 
 def stamp(df: DataFrame, as_of: dt.date | str) -> DataFrame:
@@ -30,15 +30,25 @@ def stamp(df: DataFrame, as_of: dt.date | str) -> DataFrame:
 
 
 def write_snapshot(df: DataFrame, root: str, as_of: dt.date | str) -> str:
-    """Write ``df`` stamped with ``as_of`` as that date's snapshot; returns its path."""
-    path = snapshot_path(root, as_of)
-    stamp(df, as_of).write.mode("overwrite").parquet(path)
+    """Publish ``df``, stamped with ``as_of``, as that date's snapshot; returns the folder with its rows."""
+    day, run = as_date(as_of), uuid.uuid4().hex
+    path = f"{root.rstrip('/')}/runs/snapshot_date={day.isoformat()}/run={run}"
+    stamp(df, as_of).write.parquet(path)
+    entry = df.sparkSession.createDataFrame([(day, run, dt.datetime.now(dt.timezone.utc))], PUBLISHED)
+    entry.coalesce(1).write.mode("append").parquet(f"{root.rstrip('/')}/published")
     return path
 
 
+def _current(spark: SparkSession, root: str) -> dict[dt.date, str]:
+    """The folder that counts for each publication date."""
+    entries = spark.read.schema(PUBLISHED).parquet(f"{root.rstrip('/')}/published")
+    last = entries.groupBy("snapshot_date").agg(F.max_by("run", F.struct("published_at", "run")).alias("run")).collect()
+    return {r["snapshot_date"]: f"{root.rstrip('/')}/runs/snapshot_date={r['snapshot_date']}/run={r['run']}" for r in last}
+
+
 def read_snapshot(spark: SparkSession, root: str, day: dt.date | str, schema: T.StructType) -> DataFrame:
     """One dated snapshot as written (``schema`` lists its columns, stamp included)."""
-    return spark.read.schema(schema).parquet(snapshot_path(root, day))
+    return spark.read.schema(schema).parquet(_current(spark, root)[as_date(day)])
 
 
 def store_schema(extra: T.StructType | None = None) -> T.StructType:
@@ -48,9 +58,11 @@ def store_schema(extra: T.StructType | None = None) -> T.StructType:
 
 
 def read_store(spark: SparkSession, root: str) -> DataFrame:
-    """Every snapshot in the store with its ``snapshot_date``; filters on the date
+    """Every current snapshot in the store with its ``snapshot_date``; filters on the date
     prune folders before any file is opened."""
-    return spark.read.schema(store_schema()).option("basePath", root).parquet(root)
+    schema = store_schema()
+    reader = spark.read.schema(schema).option("basePath", f"{root.rstrip('/')}/runs")
+    return reader.parquet(*_current(spark, root).values()).select(*schema.fieldNames())
 
 
 def latest_date(snapshots: DataFrame, before: dt.date | str, inclusive: bool) -> dt.date | None:

@@ -25,6 +25,7 @@ import sys
 import zipfile
 from collections.abc import Iterator
 from dataclasses import dataclass
+from decimal import Decimal
 from xml.etree.ElementTree import iterparse, parse
 
 import pandas as pd
@@ -162,9 +163,7 @@ class _Workbook:
 
 
 def _number_text(x: float) -> str:
-    if x.is_integer() and abs(x) < 1e16:
-        return str(int(x))
-    return repr(x)
+    return str(int(x)) if x.is_integer() else format(Decimal(repr(x)), "f")
 
 
 def _convert(wb: _Workbook, cell: tuple[str, object] | None, dtype: T.DataType, where: str):
@@ -217,7 +216,10 @@ def _decode_file(path: str, content: bytes, layout: SheetLayout) -> Iterator[dic
                 for col, cell in cells.items():
                     if cell[0] == "s":
                         header.setdefault(cell[1], col)
-                positions = {n: header[h] for n, h in zip(names, layout.headers) if h in header}
+                missing = [h for h in layout.headers if h not in header]
+                if missing:
+                    raise WorkbookError(f"{path}: sheet {layout.sheet!r} has no column {', '.join(map(repr, missing))}")
+                positions = {n: header[h] for n, h in zip(names, layout.headers)}
             continue
         if positions is None:
             raise WorkbookError(f"{path}: sheet {layout.sheet!r} has no header row {layout.header_row}")
@@ -258,8 +260,10 @@ def decode_sheet(files: DataFrame, layout: SheetLayout) -> DataFrame:
             yield pd.DataFrame.from_records(buf, columns=names)
 
     n_files = files.select("path").count()
-    spread = files.select("path", "content").repartition(max(n_files, 1), "path")
-    return spread.mapInPandas(decode, schema)
+    # Files are numbered by path (one short row each), so that no two of them share a task.
+    number = files.select(F.col("path").alias("__path"), (F.row_number().over(Window.orderBy("path")) - 1).alias("__file"))
+    spread = files.join(number, F.col("path") == F.col("__path")).repartitionById(max(n_files, 1), F.col("__file").cast("int"))
+    return spread.select("path", "content").mapInPandas(decode, schema)
 
 
 def global_positions(rows: DataFrame, name: str = "_pos") -> DataFrame:

@@ -13,7 +13,7 @@ import datetime as dt
 from importlib import resources
 from string import Template
 
-from slotsync.functions.periods import as_date, horizon_end, period_of
+from slotsync.functions.periods import as_date, period_of
 
 CHAIN = "refresh_chain"
 # A first line "-- schedule: <query>" makes the chain read its schedule from that query.
@@ -36,7 +36,7 @@ def _strip_comments(sql: str) -> str:
 def sql_for(name: str, as_of: dt.date | str = "2025-05-15", ahead: int = 8, **params: object) -> str:
     """The SQL text of job ``name`` with the run date's periods filled in."""
     cur = period_of(as_of)
-    end = horizon_end(cur, ahead)
+    end = cur.plus(ahead)
     values = {"as_of": as_date(as_of).isoformat(), "cy": cur.year, "cq": cur.quarter, "ey": end.year,
               "eq": end.quarter, **{k: (v.isoformat() if isinstance(v, dt.date) else v) for k, v in params.items()}}
     chain = _strip_comments(_text(CHAIN))

@@ -8,16 +8,15 @@ that is replayed after a failure overwrites its own output instead of adding
 to it. Because the winner is the greatest ``_pos`` (not the latest arrival),
 arrival order never changes the result.
 
-Labels cannot be validated before the data has arrived, so these jobs read
-an unreadable year as outside the horizon; ``stream_label_check`` quarantines
-such rows as they arrive.
+Labels are checked as they arrive: an in-scope row with an unreadable one fails its batch, as it
+fails a refresh, unless the rules read such years as outside the horizon. ``stream_label_check``
+quarantines these rows.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 import hashlib
-from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,7 +25,7 @@ from pyspark.sql import types as T
 from slotsync.operators.clean import blank_key
 from slotsync.operators.dedup import keep_last
 from slotsync.operators.reconcile import CANDIDATE_ORDER, upsert
-from slotsync.plans.feed import check_quarter_labels, enrich, family_revenue_counts, horizon_rows
+from slotsync.plans.feed import check_quarter_labels, enrich, fail_on_unreadable_labels, family_revenue_counts, horizon_rows
 from slotsync.rules import DEFAULT_RULES, Rules
 from slotsync.schema import FEED_SCHEMA, PLAN_COLUMNS, PREPARED_COLUMNS
 from slotsync.sources.snapshots import read_snapshot, store_schema, write_snapshot
@@ -46,6 +45,10 @@ def feed_stream(spark: SparkSession, source: str, max_files_per_trigger: int | N
     return reader.parquet(source)
 
 
+def _checked_stream(spark: SparkSession, source: str, rules: Rules, *options) -> DataFrame:
+    return fail_on_unreadable_labels(feed_stream(spark, source, *options), rules)
+
+
 def _with_batch_id(schema: T.StructType) -> T.StructType:
     return T.StructType(list(schema.fields) + [T.StructField("batch_id", T.LongType())])
 
@@ -56,10 +59,6 @@ def run_key(*parts: object) -> str:
     return hashlib.sha1("|".join(map(str, parts)).encode()).hexdigest()[:16]
 
 
-def _coerce(rules: Rules) -> Rules:
-    return replace(rules, on_bad_label="coerce")
-
-
 def _run(writer, available_now: bool):
     q = (writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")).start()
     if available_now:
@@ -79,7 +78,7 @@ def stream_label_check(spark: SparkSession, source: str, quarantine: str, checkp
     writer = (flagged.writeStream.format("parquet").option("checkpointLocation", checkpoint)
               .outputMode("append"))
     _run(writer.option("path", quarantine), available_now)
-    return spark.read.parquet(quarantine)
+    return spark.read.schema(flagged.schema).parquet(quarantine)
 
 
 def _winner_stream(stream: DataFrame, columns: list[str], order: list[str]) -> DataFrame:
@@ -105,7 +104,7 @@ def stream_revenue_slot_counts(spark: SparkSession, source: str, as_of: dt.date
                                available_now: bool = True) -> DataFrame:
     """Per-family counts of horizon slots and revenue slots, kept current as the
     feed arrives. ``state`` holds the checkpoint and the per-batch winners."""
-    rows = horizon_rows(feed_stream(spark, source, max_files_per_trigger, file_glob), as_of, _coerce(rules), check=False)
+    rows = horizon_rows(_checked_stream(spark, source, rules, max_files_per_trigger, file_glob), as_of, rules, check=False)
     rows = rows.select(blank_key("slot_id").alias("slot_id"), "_pos", "product_family", "revenue")
     winners = _winner_stream(rows, ["_pos", "product_family", "revenue"], ["_pos"])
     folder = f"{state}/{WINNERS}"
@@ -123,7 +122,7 @@ def stream_feed_into_plan(spark: SparkSession, source: str, shortcuts: DataFrame
     """Keep the schedule reconciled while the feed arrives: after each batch the
     schedule is merged with the winners so far and published as the snapshot
     of ``as_of``. Returns the last published schedule."""
-    rows = horizon_rows(feed_stream(spark, source, max_files_per_trigger, file_glob), as_of, _coerce(rules), check=False)
+    rows = horizon_rows(_checked_stream(spark, source, rules, max_files_per_trigger, file_glob), as_of, rules, check=False)
     candidates = enrich(rows, shortcuts, workdays).select(*PREPARED_COLUMNS)
     order = list(CANDIDATE_ORDER)
     winners = _winner_stream(candidates, [c for c in PREPARED_COLUMNS if c != "slot_id"], order)

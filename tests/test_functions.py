@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from slotsync.functions import flag_label, label_quarter, label_readable, label_year, whole_days
-from slotsync.functions.periods import Period, horizon_end, period_of
+from slotsync.functions.periods import Period, period_of
 
 LABELS = [
     ("2025Q3", 2025, 3, True), ("FY25Q3", 2025, 3, True), ("202503", 2025, 3, True),
@@ -48,4 +48,4 @@ def test_completion_flag(spark):
     ("2025-12-31", Period(2025, 4), Period(2027, 4))])
 def test_nine_quarter_horizon(day, cur, end):
     assert period_of(day) == cur
-    assert horizon_end(cur, 8) == end
+    assert cur.plus(8) == end
