@@ -90,8 +90,9 @@ def hash_spans(data: np.ndarray, first: np.ndarray, last: np.ndarray) -> np.ndar
         place = np.arange(lengths.sum()) - np.repeat(heads, lengths)
         values = _BYTE[data[place + np.repeat(first[start:stop], lengths)]]
         values *= _PLACE[place & 63]
-        if lengths.max() > 64:
-            values = mix(values + (place >> 6).astype(_U64))
+        # Only bytes beyond the 64th need it, so a word's hash never depends on the words beside it.
+        far = np.flatnonzero(place >= 64)
+        values[far] = mix(values[far] + (place[far] >> 6).astype(_U64))
         out[start:stop] = mix(np.add.reduceat(values, heads) + lengths.astype(_U64))
         start = stop
     return out
