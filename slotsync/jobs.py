@@ -22,16 +22,19 @@ from slotsync.plans import feed as fd
 from slotsync.plans import history as hi
 from slotsync.plans import quality as qu
 from slotsync.plans import refresh as rf
+from slotsync.plans import stage_dates as sd
 from slotsync.plans import workbooks as wb
 from slotsync.plans import workload as wl
 from slotsync.rules import DEFAULT_RULES, Rules
-from slotsync.schema import WORKDAY_COLUMNS
+from slotsync.schema import STAGES, WORKDAY_COLUMNS
 from slotsync.streaming import feed_stream as fs
 from slotsync.session import job_dir
 from slotsync.sources.tables import read_table
 
 DEFAULT_AS_OF = dt.date(2025, 5, 15)
 REPLAY_DATES = (dt.date(2025, 3, 3), dt.date(2025, 4, 1), dt.date(2025, 5, 1), dt.date(2025, 5, 15))
+DEFAULT_SITE = "Plant North"
+STAGE_DATES = tuple(f"{s}_{edge}" for s in STAGES for edge in ("start", "end"))
 DEFAULT_DIFF_DATES = (dt.date(2025, 4, 1), dt.date(2025, 5, 1))
 
 
@@ -279,6 +282,30 @@ def fab_quarter_rollup(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF, ru
     return wl.fab_quarter_rollup(_schedule(spark, folder, as_of, rules, "fab_name", "build_qtr", "revenue"))
 
 
+# --- stage dates ----------------------------------------------------------------
+
+def slot_stage_calendar(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF, site: str = DEFAULT_SITE,
+                        rules: Rules = DEFAULT_RULES) -> DataFrame:
+    schedule = _schedule(spark, folder, as_of, rules, "mfg_commit_date", *WORKDAY_COLUMNS)
+    return sd.slot_stage_calendar(schedule, _t(spark, folder, "work_calendar"), site)
+
+
+def stage_date_conflicts(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF, site: str = DEFAULT_SITE,
+                         rules: Rules = DEFAULT_RULES) -> DataFrame:
+    schedule = _schedule(spark, folder, as_of, rules, *STAGE_DATES, *WORKDAY_COLUMNS)
+    return sd.stage_date_conflicts(schedule, _t(spark, folder, "work_calendar"), site)
+
+
+def stage_duration_actuals(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF, site: str = DEFAULT_SITE,
+                           rules: Rules = DEFAULT_RULES) -> DataFrame:
+    schedule = _schedule(spark, folder, as_of, rules, "product", "build_complete", *STAGE_DATES)
+    return sd.stage_duration_actuals(schedule, _t(spark, folder, "stage_workdays"), _t(spark, folder, "work_calendar"), site)
+
+
+def resource_double_bookings(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    return sd.resource_double_bookings(_schedule(spark, folder, as_of, rules, "opt_resource", "assy_resource", "int_resource", *STAGE_DATES))
+
+
 # --- published history -----------------------------------------------------------
 
 def plan_as_of_date(spark: SparkSession, folder: str, day=DEFAULT_AS_OF) -> DataFrame:
