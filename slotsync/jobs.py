@@ -336,8 +336,6 @@ def snapshot_completeness(spark: SparkSession, folder: str) -> DataFrame:
     return hi.snapshot_completeness(_t(spark, folder, "plan_snapshots"))
 
 
-
-
 # --- workbook files ------------------------------------------------------------
 
 def _files(spark: SparkSession, folder: str) -> DataFrame:
@@ -360,14 +358,16 @@ def ingest_workdays_sheet(spark: SparkSession, folder: str) -> DataFrame:
     return wb.ingest_workdays_sheet(_files(spark, folder))
 
 
+def load_workbook_tables(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    return wb.load_workbook_tables(_files(spark, folder), root or job_dir(spark, "load_workbook_tables"))
+
+
 def refresh_plan_from_workbooks(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF, root: str | None = None,
                                 rules: Rules = DEFAULT_RULES) -> DataFrame:
     root = root or job_dir(spark, "refresh_plan_from_workbooks", "snapshots")
     return wb.refresh_plan_from_workbooks(_files(spark, folder), as_of, root, rules)
 
 
-
-
 # --- streaming -------------------------------------------------------------------
 
 # The feed's name in a table folder: one file, or a folder of part files.

@@ -4,15 +4,17 @@ into the same tables the Parquet jobs read, then the refresh run on them."""
 from __future__ import annotations
 
 import datetime as dt
+import uuid
+from dataclasses import replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from slotsync.plans.refresh import refresh_plan
 from slotsync.rules import DEFAULT_RULES, Rules
 from slotsync.schema import PLAN_COLUMNS, PLAN_TYPES, RAW_DURATION_COLUMNS
-from slotsync.sources.workbook import SheetLayout, decode_sheet, files_under, global_positions
+from slotsync.sources.workbook import SheetLayout, decode_sheet, decode_sheets, files_under, global_positions
 
 EXPORT_PREFIX = "exports/"
 PLAN_PREFIX = "plan/"
@@ -51,52 +53,99 @@ WORKDAYS_LAYOUT = SheetLayout(
     headers=("Product",) + WORKDAY_HEADERS)
 
 
-def ingest_export_workbooks(files: DataFrame) -> DataFrame:
-    """Feed rows from every export file, with ``path`` and ``sheet_row``."""
-    rows = decode_sheet(files_under(files, EXPORT_PREFIX), EXPORT_LAYOUT)
+# The tables that workbooks fill, by the start of the file's path.
+SHEETS = {
+    EXPORT_PREFIX: {"feed": EXPORT_LAYOUT},
+    PLAN_PREFIX: {"shortcuts": SHORTCUTS_LAYOUT, "workdays": WORKDAYS_LAYOUT,
+                  "plan": replace(PLAN_LAYOUT, first_header=EXPORT_HEADERS[0][0])},
+}
+
+LOADED = "run string, loaded_at timestamp"
+
+
+def _export_rows(rows: DataFrame) -> DataFrame:
     return rows.select("path", "sheet_row", *[n for _, n in EXPORT_HEADERS])
 
 
-def _plan_sheet(files: DataFrame, layout: SheetLayout) -> DataFrame:
-    rows = decode_sheet(files_under(files, PLAN_PREFIX), layout)
+def _plan_rows(rows: DataFrame, layout: SheetLayout) -> DataFrame:
     return rows.select(F.col("sheet_row").cast("long").alias("_pos"), *[n for n, _ in layout.columns])
 
 
+def ingest_export_workbooks(files: DataFrame) -> DataFrame:
+    """Feed rows from every export file, with ``path`` and ``sheet_row``."""
+    return _export_rows(decode_sheet(files_under(files, EXPORT_PREFIX), EXPORT_LAYOUT))
+
+
 def ingest_plan_sheet(files: DataFrame) -> DataFrame:
-    return _plan_sheet(files, PLAN_LAYOUT)
+    return _plan_rows(decode_sheet(files_under(files, PLAN_PREFIX), PLAN_LAYOUT), PLAN_LAYOUT)
 
 
 def ingest_shortcuts_sheet(files: DataFrame) -> DataFrame:
-    return _plan_sheet(files, SHORTCUTS_LAYOUT)
+    return _plan_rows(decode_sheet(files_under(files, PLAN_PREFIX), SHORTCUTS_LAYOUT), SHORTCUTS_LAYOUT)
 
 
 def ingest_workdays_sheet(files: DataFrame) -> DataFrame:
-    return _plan_sheet(files, WORKDAYS_LAYOUT)
+    return _plan_rows(decode_sheet(files_under(files, PLAN_PREFIX), WORKDAYS_LAYOUT), WORKDAYS_LAYOUT)
 
 
-def feed_from_workbooks(files: DataFrame) -> DataFrame:
+def _numbered_feed(rows: DataFrame) -> DataFrame:
     """Export rows as a feed: ``_pos`` numbers them by (path, row) over all files;
     ``changed_at`` and ``remarks`` are not in the exports and stay null."""
-    rows = decode_sheet(files_under(files, EXPORT_PREFIX), EXPORT_LAYOUT)
-    ranked = global_positions(rows)
-    return ranked.select("_pos", *[n for _, n in EXPORT_HEADERS],
-                         F.lit(None).cast("timestamp_ntz").alias("changed_at"),
-                         F.lit(None).cast("string").alias("remarks"))
+    return global_positions(rows).select("_pos", *[n for _, n in EXPORT_HEADERS],
+                                         F.lit(None).cast("timestamp_ntz").alias("changed_at"),
+                                         F.lit(None).cast("string").alias("remarks"))
+
+
+def decode_workbooks(files: DataFrame, place: str) -> DataFrame:
+    """The rows of all sheets that the refresh needs, by ``target``. Every workbook is read once, and its
+    rows are written to the new folder ``place``, from which the result reads."""
+    exports, plan = (decode_sheets(files_under(files, prefix), layouts) for prefix, layouts in SHEETS.items())
+    rows = exports.unionByName(plan, allowMissingColumns=True)
+    rows.write.partitionBy("target").parquet(place)
+    return files.sparkSession.read.schema(rows.schema).parquet(place)
+
+
+def load_workbook_tables(files: DataFrame, root: str) -> DataFrame:
+    """Load all workbooks into the tables feed, shortcuts, workdays and plan below ``root``.
+
+    A load writes to a folder of its own and is entered in the list ``loaded`` when all four tables are
+    complete, so they change together or, if a sheet or header is missing, not at all. ``loaded_table``
+    reads them. Returns one row per file and sheet: path, sheet, target and rows."""
+    spark, run = files.sparkSession, uuid.uuid4().hex
+    place = f"{root.rstrip('/')}/loads/run={run}"
+    decoded = decode_workbooks(files, f"{place}/decoded")
+    for target, layout in (item for layouts in SHEETS.values() for item in layouts.items()):
+        rows = decoded.filter(F.col("target") == target)
+        (_export_rows(rows) if target == "feed" else _plan_rows(rows, layout)).write.parquet(f"{place}/{target}")
+    entry = spark.createDataFrame([(run, dt.datetime.now(dt.timezone.utc))], LOADED)
+    entry.coalesce(1).write.mode("append").parquet(f"{root.rstrip('/')}/loaded")
+
+    sheets = F.array_compact(F.flatten(F.array(*[
+        F.array(*[F.when(F.col("path").startswith(prefix), F.struct(F.lit(layout.sheet).alias("sheet"), F.lit(target).alias("target")))
+                  for target, layout in layouts.items()]) for prefix, layouts in SHEETS.items()])))
+    counts = decoded.groupBy("path", "target").agg(F.count(F.lit(1)).alias("rows"))
+    return (files.select("path", F.inline(sheets)).join(counts, ["path", "target"], "left")
+            .select("path", "sheet", "target", F.coalesce("rows", F.lit(0)).alias("rows")))
+
+
+def loaded_table(spark: SparkSession, root: str, target: str) -> DataFrame:
+    """One table of the last complete load."""
+    runs = spark.read.schema(LOADED).parquet(f"{root.rstrip('/')}/loaded")
+    last = runs.agg(F.max_by("run", F.struct("loaded_at", "run")).alias("run")).first()["run"]
+    return spark.read.parquet(f"{root.rstrip('/')}/loads/run={last}/{target}")
+
+
+def feed_from_workbooks(files: DataFrame) -> DataFrame:
+    return _numbered_feed(decode_sheet(files_under(files, EXPORT_PREFIX), EXPORT_LAYOUT))
 
 
 def refresh_plan_from_workbooks(files: DataFrame, as_of: dt.date | str, root: str,
                                 rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The refresh end to end from workbook files: decoded, checked, merged and published.
 
-    Decoded tables are read several times by the refresh, so they are
-    written to the shared folder first and read back from there."""
-    spark = files.sparkSession
-    stage = f"{root.rstrip('/')}/_decoded/as_of={dt.date.fromisoformat(str(as_of)[:10]).isoformat()}"
-    tables = {
-        "feed": feed_from_workbooks(files), "shortcuts": ingest_shortcuts_sheet(files),
-        "workdays": ingest_workdays_sheet(files), "plan": ingest_plan_sheet(files),
-    }
-    for name, df in tables.items():
-        df.write.mode("overwrite").parquet(f"{stage}/{name}")
-    read = {name: spark.read.parquet(f"{stage}/{name}") for name in tables}
-    return refresh_plan(read["feed"], read["shortcuts"], read["workdays"], read["plan"], as_of, root, rules)
+    The refresh reads its tables several times, so workbooks are decoded once, to a folder below ``root``."""
+    place = f"{root.rstrip('/')}/decoded/run={uuid.uuid4().hex}"
+    rows = decode_workbooks(files, f"{place}/sheets")
+    _numbered_feed(rows.filter("target = 'feed'")).write.parquet(f"{place}/feed")
+    shortcuts, workdays, plan = (_plan_rows(rows.filter(F.col("target") == target), layout) for target, layout in SHEETS[PLAN_PREFIX].items())
+    return refresh_plan(files.sparkSession.read.parquet(f"{place}/feed"), shortcuts, workdays, plan, as_of, root, rules)

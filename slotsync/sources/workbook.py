@@ -2,10 +2,10 @@
 
 A workbook is a zip archive of XML parts; it cannot be split, so the unit of
 parallelism is the file. Input is a DataFrame of ``path`` and ``content``
-(from ``spark.read.format("binaryFile")`` or a table of stored files). Files
-are hash-partitioned by path so each decodes in its own task, and the
-decoder streams the sheet XML (``iterparse``), typing each cell by the
-column it lands in.
+(from ``spark.read.format("binaryFile")`` or a table of stored files). Each
+file decodes in a task of its own and is opened once for all sheets wanted
+from it. The decoder streams the sheet XML (``iterparse``), typing each cell
+by the column it lands in.
 
 Cell rules: a formula gives its cached value; empty cells, error cells and
 the missing-value texts give null; in text columns a whole number becomes
@@ -23,7 +23,7 @@ import posixpath
 import re
 import sys
 import zipfile
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
 from decimal import Decimal
 from xml.etree.ElementTree import iterparse, parse
@@ -60,8 +60,9 @@ class SheetLayout:
 
     ``columns`` are ``(output name, Spark type)`` pairs. With ``headers`` the
     columns are found by header text on ``header_row`` (``headers[i]`` names
-    ``columns[i]``; missing headers give null columns); without, they are the
-    sheet's first ``len(columns)`` columns in order. ``required`` lists the
+    ``columns[i]``; a missing header fails the job); without, they are the
+    sheet's first ``len(columns)`` columns in order, and ``first_header``, if
+    given, must stand above the first. ``required`` lists the
     output columns of which at least one must be non-null for a row to count
     (all columns when empty; ``any_cell`` counts any cell of the row)."""
 
@@ -69,6 +70,7 @@ class SheetLayout:
     columns: tuple[tuple[str, T.DataType], ...]
     header_row: int = 1
     headers: tuple[str, ...] | None = None
+    first_header: str | None = None
     required: tuple[str, ...] = ()
     any_cell: bool = False
 
@@ -118,8 +120,6 @@ class _Workbook:
     def rows(self, sheet: str) -> Iterator[tuple[int, dict[int, tuple[str, object]]]]:
         """``(row number, {column index: (kind, value)})`` for each row element.
         Kinds: 's' text, 'n' number, 'b' boolean, 'e' error, 'd' ISO date text."""
-        if sheet not in self.sheets:
-            raise WorkbookError(f"no sheet named {sheet!r}; sheets are {sorted(self.sheets)}")
         last_row = 0
         for _, el in iterparse(self.zip.open(self.sheets[sheet])):
             if el.tag != f"{_NS}row":
@@ -196,66 +196,72 @@ def _convert(wb: _Workbook, cell: tuple[str, object] | None, dtype: T.DataType,
     raise WorkbookError(f"{where}: unsupported column type {dtype.simpleString()}")
 
 
-def _decode_file(path: str, content: bytes, layout: SheetLayout) -> Iterator[dict]:
-    """Rows of one sheet of one workbook: ``path``, ``sheet_row``, ``file_row``
-    (1.. over kept rows, in sheet order) and the layout's columns."""
-    wb = _Workbook(content)
-    names = [n for n, _ in layout.columns]
-    types = dict(layout.columns)
-    positions: dict[str, int] | None = None
-    if layout.headers is None:
-        positions = {n: i for i, n in enumerate(names)}
-    required = layout.required or tuple(names)
-    kept = 0
+def _find_columns(layout: SheetLayout, cells: dict[int, tuple[str, object]], where: str) -> dict[str, int]:
+    """The place of each column, from the cells of the header row."""
+    texts = {col: value for col, (kind, value) in cells.items() if kind == "s"}
+    header = {text: col for col, text in sorted(texts.items(), reverse=True)}
+    missing = [h for h in layout.headers or () if h not in header]
+    if layout.first_header is not None and texts.get(0) != layout.first_header:
+        missing.append(layout.first_header)
+    if missing:
+        raise WorkbookError(f"{where} has no column {', '.join(map(repr, missing))} in row {layout.header_row}")
+    return {name: header[layout.headers[i]] if layout.headers else i for i, (name, _) in enumerate(layout.columns)}
+
+
+def _sheet_rows(wb: _Workbook, path: str, layout: SheetLayout) -> Iterator[dict]:
+    """Rows of one sheet: ``path``, ``sheet_row``, ``file_row`` (1.. over kept rows, in sheet order) and
+    the layout's columns."""
+    if layout.sheet not in wb.sheets:
+        raise WorkbookError(f"{path}: no sheet named {layout.sheet!r}; sheets are {sorted(wb.sheets)}")
+    where = f"{path}: sheet {layout.sheet!r}"
+    required = layout.required or tuple(name for name, _ in layout.columns)
+    places, kept = None, 0
     for row_no, cells in wb.rows(layout.sheet):
         if row_no < layout.header_row:
             continue
         if row_no == layout.header_row:
-            if layout.headers is not None:
-                header = {}
-                for col, cell in cells.items():
-                    if cell[0] == "s":
-                        header.setdefault(cell[1], col)
-                missing = [h for h in layout.headers if h not in header]
-                if missing:
-                    raise WorkbookError(f"{path}: sheet {layout.sheet!r} has no column {', '.join(map(repr, missing))}")
-                positions = {n: header[h] for n, h in zip(names, layout.headers)}
+            places = _find_columns(layout, cells, where)
             continue
-        if positions is None:
-            raise WorkbookError(f"{path}: sheet {layout.sheet!r} has no header row {layout.header_row}")
-        out = {n: _convert(wb, cells.get(positions[n]) if n in positions else None, types[n],
-                           f"{path} {layout.sheet}!row {row_no} column {n}") for n in names}
+        if places is None:
+            places = _find_columns(layout, {}, where)
+        out = {name: _convert(wb, cells.get(places[name]), kind, f"{where} row {row_no} column {name}") for name, kind in layout.columns}
         if layout.any_cell:
             present = any(_convert(wb, c, T.StringType(), "") is not None for c in cells.values())
         else:
-            present = any(out[n] is not None for n in required)
-        if not present:
-            continue
-        kept += 1
-        out.update(path=path, sheet_row=row_no, file_row=kept)
-        yield out
-
-
-def decode_sheet(files: DataFrame, layout: SheetLayout) -> DataFrame:
-    """Decode one sheet from every file of ``files`` (``path``, ``content``).
-
-    Returns ``path``, ``sheet_row``, ``file_row`` and the layout's columns.
-    A file without the sheet fails the job."""
+            present = any(out[name] is not None for name in required)
+        if present:
+            kept += 1
+            yield {**out, "path": path, "sheet_row": row_no, "file_row": kept}
+    if places is None:
+        _find_columns(layout, {}, where)
+
+
+def decode_sheets(files: DataFrame, layouts: Mapping[str, SheetLayout]) -> DataFrame:
+    """Decode several sheets from every file of ``files`` (``path``, ``content``), each file opened once.
+
+    Returns ``target`` (the layout's name in ``layouts``), ``path``, ``sheet_row``, ``file_row`` and the
+    columns of all layouts, null where a sheet lacks them. Columns of one name must have one type. A file
+    without one of the sheets, or a sheet without one of its headers, fails the job."""
+    columns: dict[str, T.DataType] = {}
+    for name, kind in (column for layout in layouts.values() for column in layout.columns):
+        if columns.setdefault(name, kind) != kind:
+            raise ValueError(f"column {name} has two types")
     schema = T.StructType(
-        [T.StructField("path", T.StringType()), T.StructField("sheet_row", T.IntegerType()),
-         T.StructField("file_row", T.LongType())]
-        + [T.StructField(n, t) for n, t in layout.columns])
-    names = schema.fieldNames()
+        [T.StructField("target", T.StringType()), T.StructField("path", T.StringType()), T.StructField("sheet_row", T.IntegerType()),
+         T.StructField("file_row", T.LongType())] + [T.StructField(n, t) for n, t in columns.items()])
+    names, wanted = schema.fieldNames(), dict(layouts)
 
     def decode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        buf: list[dict] = []
+        empty, buf = dict.fromkeys(names), []
         for pdf in batches:
             for path, content in zip(pdf["path"], pdf["content"]):
-                for row in _decode_file(path, bytes(content), layout):
-                    buf.append(row)
-                    if len(buf) >= _BATCH_ROWS:
-                        yield pd.DataFrame.from_records(buf, columns=names)
-                        buf = []
+                wb = _Workbook(bytes(content))
+                for target, layout in wanted.items():
+                    for row in _sheet_rows(wb, path, layout):
+                        buf.append({**empty, **row, "target": target})
+                        if len(buf) >= _BATCH_ROWS:
+                            yield pd.DataFrame.from_records(buf, columns=names)
+                            buf = []
         if buf:
             yield pd.DataFrame.from_records(buf, columns=names)
 
@@ -266,6 +272,11 @@ def decode_sheet(files: DataFrame, layout: SheetLayout) -> DataFrame:
     return spread.select("path", "content").mapInPandas(decode, schema)
 
 
+def decode_sheet(files: DataFrame, layout: SheetLayout) -> DataFrame:
+    """One sheet of every file: ``path``, ``sheet_row``, ``file_row`` and the layout's columns."""
+    return decode_sheets(files, {layout.sheet: layout}).drop("target")
+
+
 def global_positions(rows: DataFrame, name: str = "_pos") -> DataFrame:
     """Number rows 1.. by ``(path, file_row)`` across all files.
 

@@ -11,6 +11,9 @@ from slotsync.plans.workbooks import (
     ingest_export_workbooks,
     ingest_plan_sheet,
     ingest_shortcuts_sheet,
+    ingest_workdays_sheet,
+    load_workbook_tables,
+    loaded_table,
 )
 from tests.xlsx import workbook
 
@@ -84,3 +87,34 @@ def test_plan_sheet_banner_and_strays(spark):
     assert [(r["_pos"], r["slot_id"], r["build_qtr"], r["opt_start"], r["opt_wd"]) for r in plan] == [
         (19, "S1", "2025Q3", dt.date(2025, 1, 1), 4)]
     assert [tuple(r) for r in ingest_shortcuts_sheet(f).collect()] == [(2, "LUMINA HP", "HP")]
+
+
+def planning_file(first="Slot ID/UTID", pack="Pack"):
+    return workbook({"Schedule": {18: [first], 19: ["S1"], 21: ["S2"]}, "Product Shortcuts": {1: ["Product", "Build Product"]},
+                     "data for pp": {1: ["note", "Product", "Opt", "Ass &amp; Mech", "Debug", "Integration", pack], 2: [None, "HP", 1.5]}})
+
+
+def test_tables_are_loaded_together_or_not_at_all(spark, scratch):
+    good = files(spark, [("exports/a.xlsx", export_file({2: ["S1"], 3: ["S2"]})), ("exports/b.xlsx", export_file({})),
+                         ("plan/p.xlsx", planning_file()), ("other/x.xlsx", b"not a workbook")])
+    want = [("exports/a.xlsx", "SAPUI5 Export", "feed", 2), ("exports/b.xlsx", "SAPUI5 Export", "feed", 0),
+            ("plan/p.xlsx", "Product Shortcuts", "shortcuts", 0), ("plan/p.xlsx", "Schedule", "plan", 2),
+            ("plan/p.xlsx", "data for pp", "workdays", 1)]
+    for _ in range(2):
+        assert sorted(map(tuple, load_workbook_tables(good, scratch).collect())) == want
+
+    def check_tables():
+        for target, ingest in (("feed", ingest_export_workbooks), ("plan", ingest_plan_sheet),
+                               ("shortcuts", ingest_shortcuts_sheet), ("workdays", ingest_workdays_sheet)):
+            got, expected = loaded_table(spark, scratch, target), ingest(good)
+            assert got.dtypes == expected.dtypes
+            assert sorted(map(repr, got.collect())) == sorted(map(repr, expected.collect()))
+
+    check_tables()
+    export = ("exports/a.xlsx", export_file({2: ["S9"]}))
+    for bad, words in ((planning_file(first="Slot"), ("Schedule", "Slot ID/UTID")), (planning_file(pack="pack"), ("data for pp", "'Pack'")),
+                       (workbook({"Schedule": {18: ["Slot ID/UTID"]}}), ("no sheet named", "Product Shortcuts"))):
+        with pytest.raises(Exception) as error:
+            load_workbook_tables(files(spark, [export, ("plan/bad.xlsx", bad)]), scratch)
+        assert all(word in str(error.value) for word in ("plan/bad.xlsx", *words))
+    check_tables()
