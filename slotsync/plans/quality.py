@@ -10,7 +10,7 @@ from pyspark.sql import types as T
 
 from slotsync.operators.clean import blank_key
 from slotsync.operators.reconcile import CANDIDATE_ORDER
-from slotsync.operators.sequence import pos_bucket
+from slotsync.operators.sequence import LARGE_GROUP, split_large
 from slotsync.plans.feed import horizon_rows
 from slotsync.rules import DEFAULT_RULES, Rules
 
@@ -34,24 +34,18 @@ def keyless_feed_rows(candidates: DataFrame) -> DataFrame:
     return rows.withColumn("wins", F.coalesce(F.col("_pos") == winner, F.lit(False)))
 
 
-def late_feed_rows(feed: DataFrame) -> DataFrame:
+def late_feed_rows(feed: DataFrame, most: int = LARGE_GROUP) -> DataFrame:
     """Rows changed earlier than some row of the same slot with a smaller ``_pos``.
 
-    The running maximum of ``changed_at`` is computed per ``_pos`` bucket and
-    carried across buckets from a per-bucket summary, so a slot holding a
-    large share of the feed is still spread over many tasks."""
-    rows = feed.filter(F.col("slot_id").isNotNull()).select(
-        "_pos", "slot_id", "changed_at", pos_bucket().alias("__b"))
-    local_w = (Window.partitionBy("slot_id", "__b").orderBy("_pos")
-               .rowsBetween(Window.unboundedPreceding, -1))
-    local = rows.withColumn("__local_max", F.max("changed_at").over(local_w))
-    per_bucket = rows.groupBy("slot_id", "__b").agg(F.max("changed_at").alias("__bmax"))
-    before = Window.partitionBy("slot_id").orderBy("__b").rowsBetween(Window.unboundedPreceding, -1)
-    carry = per_bucket.select(F.col("slot_id").alias("__k"), F.col("__b").alias("__kb"),
-                              F.max("__bmax").over(before).alias("__carry"))
-    joined = local.join(carry, (F.col("slot_id") == F.col("__k")) & (F.col("__b") == F.col("__kb")))
-    prior = F.greatest(F.col("__local_max"), F.col("__carry"))
-    out = joined.select("_pos", "slot_id", "changed_at", prior.alias("prior_max_changed_at"))
+    Slots of more than ``most`` rows are cut into ranges of ``_pos``, and the latest change before each
+    range is carried in, so no task orders a whole large slot."""
+    rows = split_large(feed.filter(F.col("slot_id").isNotNull()).select("_pos", "slot_id", "changed_at"), "slot_id", most)
+    within = Window.partitionBy("slot_id", "bucket").orderBy("_pos").rowsBetween(Window.unboundedPreceding, -1)
+    before = Window.partitionBy("slot_id").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
+    carry = (rows.filter(F.col("bucket").isNotNull()).groupBy("slot_id", "bucket").agg(F.max("changed_at").alias("latest"))
+             .select("slot_id", "bucket", F.max("latest").over(before).alias("__carry")))
+    joined = rows.withColumn("__within", F.max("changed_at").over(within)).join(F.broadcast(carry), ["slot_id", "bucket"], "left")
+    out = joined.select("_pos", "slot_id", "changed_at", F.greatest("__within", "__carry").alias("prior_max_changed_at"))
     out = out.filter(F.col("changed_at") < F.col("prior_max_changed_at"))
     lag = F.timestamp_diff("SECOND", F.col("changed_at"), F.col("prior_max_changed_at"))
     return out.withColumn("lag_seconds", lag.cast("long"))
@@ -92,28 +86,26 @@ def lookup_conflicts(shortcuts: DataFrame, workdays: DataFrame) -> DataFrame:
 def feed_profile(feed: DataFrame) -> DataFrame:
     """Nulls, blanks, exact distinct values and longest text of every feed column.
 
-    Columns are unpivoted into (column, value) pairs and counted per pair
-    first, combining map-side, so repeated values collapse before the
-    shuffle; a second, small aggregate per column finishes the profile."""
-    fields = [f for f in feed.schema.fields]
-    cells = F.array(*[
-        F.struct(F.lit(i + 1).alias("col_no"), F.col(f.name).cast("string").alias("v"),
-                 F.lit(isinstance(f.dataType, T.StringType)).alias("is_text"))
-        for i, f in enumerate(fields)])
-    per_value = (feed.select(F.inline(cells)).groupBy("col_no", "is_text", "v")
-                 .agg(F.count(F.lit(1)).alias("n")))
-    v = F.col("v")
-    blank = F.col("is_text") & v.rlike(r"^[ \t\r\n]*$")
-    prof = per_value.groupBy("col_no", "is_text").agg(
-        F.sum("n").alias("rows"), F.sum(F.when(v.isNull(), F.col("n")).otherwise(0)).alias("nulls"),
-        F.sum(F.when(blank, F.col("n")).otherwise(0)).alias("blanks"),
-        F.count(v).alias("distinct_values"), F.max(F.char_length(v)).alias("__len"))
-    names = F.create_map(*[x for i, f in enumerate(fields) for x in (F.lit(i + 1), F.lit(f.name))])
-    listed = feed.sparkSession.range(1, len(fields) + 1).select(F.col("id").cast("int").alias("col_no"))
-    count = lambda c: F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c)
-    return listed.join(prof, "col_no", "left").select(
-        names[F.col("col_no")].alias("column_name"), "col_no", *map(count, ("rows", "nulls", "blanks", "distinct_values")),
-        F.when(F.col("is_text"), F.col("__len")).cast("int").alias("max_length"))
+    All but the distinct values come from one plain aggregate. Distinct values are counted by
+    themselves; of long ones, only a 256-bit digest is shuffled."""
+    def profile(number: int, field: T.StructField):
+        value, is_text = F.col(field.name), isinstance(field.dataType, T.StringType)
+        blanks = F.count_if(value.rlike(r"^[ \t\r\n]*$")) if is_text else F.lit(0).cast("long")
+        longest = F.max(F.char_length(value)) if is_text else F.lit(None).cast("int")
+        return F.struct(F.lit(field.name).alias("column_name"), F.lit(number).alias("col_no"), F.count(F.lit(1)).alias("rows"),
+                        F.count_if(value.isNull()).alias("nulls"), blanks.alias("blanks"), longest.alias("max_length"))
+
+    def short(name: str):
+        text = F.col(name).cast("string")
+        return F.when(F.char_length(text) > 32, F.sha2(text, 256)).otherwise(text)
+
+    fields = list(enumerate(feed.schema.fields, start=1))
+    profiles = feed.agg(F.array(*[profile(i, f) for i, f in fields]).alias("p")).select(F.inline("p"))
+    cells = F.array(*[F.struct(F.lit(i).alias("col_no"), short(f.name).alias("value")) for i, f in fields])
+    distinct = (feed.select(F.inline(cells)).filter(F.col("value").isNotNull()).distinct()
+                .groupBy("col_no").agg(F.count("value").alias("n")))
+    return profiles.join(distinct, "col_no", "left").select(
+        "column_name", "col_no", "rows", "nulls", "blanks", F.coalesce("n", F.lit(0)).alias("distinct_values"), "max_length")
 
 
 _REVISION_FIELDS = ("source_id", "division", "plan_product_type", "build_product", "build_complete",
@@ -121,27 +113,23 @@ _REVISION_FIELDS = ("source_id", "division", "plan_product_type", "build_product
                     "product_family")
 
 
-def slot_revision_history(feed: DataFrame) -> DataFrame:
+def slot_revision_history(feed: DataFrame, most: int = LARGE_GROUP) -> DataFrame:
     """Every revision of a slot in ``_pos`` order with the fields that changed.
 
-    Revision numbers and the previous revision come from a per-bucket pass
-    plus a carry from the slot's earlier buckets (the row count before the
-    bucket and the last row of the nearest earlier bucket)."""
+    Slots of more than ``most`` rows are cut into ranges of ``_pos``. Each range gets the number of earlier
+    revisions and the last of them, so no task orders a whole large slot."""
     vals = F.struct(*[F.col(c) for c in _REVISION_FIELDS])
-    rows = feed.filter(F.col("slot_id").isNotNull()).select(
-        "_pos", "slot_id", vals.alias("__v"), pos_bucket().alias("__b"))
-    w = Window.partitionBy("slot_id", "__b").orderBy("_pos")
-    local = rows.select("*", F.row_number().over(w).alias("__rn"), F.lag("__v").over(w).alias("__prev"))
-    per_bucket = rows.groupBy("slot_id", "__b").agg(
-        F.count(F.lit(1)).alias("__n"), F.max_by("__v", "_pos").alias("__last"))
-    wb = Window.partitionBy("slot_id").orderBy("__b")
-    carry = per_bucket.select(
-        F.col("slot_id").alias("__k"), F.col("__b").alias("__kb"),
-        F.coalesce(F.sum("__n").over(wb.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("__before"),
-        F.lag("__last").over(wb).alias("__carry_last"))
-    j = local.join(carry, (F.col("slot_id") == F.col("__k")) & (F.col("__b") == F.col("__kb")))
-    revision = (F.col("__rn") + F.col("__before")).cast("int")
-    prev = F.when(F.col("__rn") == 1, F.col("__carry_last")).otherwise(F.col("__prev"))
+    rows = split_large(feed.filter(F.col("slot_id").isNotNull()).select("_pos", "slot_id", vals.alias("__v")), "slot_id", most)
+    w = Window.partitionBy("slot_id", "bucket").orderBy("_pos")
+    wb = Window.partitionBy("slot_id").orderBy("bucket")
+    carry = (rows.filter(F.col("bucket").isNotNull()).groupBy("slot_id", "bucket")
+             .agg(F.count(F.lit(1)).alias("__n"), F.max_by("__v", "_pos").alias("__last"))
+             .select("slot_id", "bucket", F.sum("__n").over(wb.rowsBetween(Window.unboundedPreceding, -1)).alias("__before"),
+                     F.lag("__last").over(wb).alias("__carry")))
+    j = (rows.select("*", F.row_number().over(w).alias("__rn"), F.lag("__v").over(w).alias("__prev"))
+         .join(F.broadcast(carry), ["slot_id", "bucket"], "left"))
+    revision = (F.col("__rn") + F.coalesce("__before", F.lit(0))).cast("int")
+    prev = F.when(F.col("__rn") == 1, F.col("__carry")).otherwise(F.col("__prev"))
     changed = F.filter(F.array(*[
         F.when(~F.col(f"__v.{c}").eqNullSafe(F.col(f"__p.{c}")), F.lit(c)) for c in _REVISION_FIELDS]),
         lambda x: x.isNotNull())

@@ -16,6 +16,7 @@ from pyspark.sql import types as T
 from slotsync.functions import horizon_predicate, label_quarter, label_year, quarter_index, quarter_start
 from slotsync.operators.sequence import pos_bucket, segmented_rank
 from slotsync.schema import WORKDAY_COLUMNS
+from slotsync.session import materialize
 
 
 def _wd(col: str):
@@ -38,11 +39,12 @@ _UNDATED_BUCKET_BASE = 1 << 40
 def build_queue_order(schedule: DataFrame) -> DataFrame:
     """Place of each slot in its build quarter's queue: by commit date (nulls
     last), then ``_pos``. Ranked bucket by bucket (a day of commit dates, or a
-    ``_pos`` range of undated slots), so a large quarter is spread over tasks."""
+    ``_pos`` range of undated slots), so a large quarter is spread over tasks.
+    The schedule is computed once and kept, as ranking reads it twice."""
     d = F.col("mfg_commit_date")
     bucket = F.when(d.isNotNull(), F.unix_date(F.to_date(d)).cast("long")).otherwise(
         F.lit(_UNDATED_BUCKET_BASE) + pos_bucket())
-    ranked = segmented_rank(schedule.select("_pos", "slot_id", "build_qtr", "mfg_commit_date"),
+    ranked = segmented_rank(materialize(schedule.select("_pos", "slot_id", "build_qtr", "mfg_commit_date")),
                             ["build_qtr"], bucket, [d.asc_nulls_last(), F.col("_pos").asc()], "queue_rank")
     return ranked.select("slot_id", "build_qtr", "mfg_commit_date", "queue_rank")
 

@@ -2,11 +2,12 @@
 
 Progress lives in a checkpoint folder, so a stopped query resumes from its
 last committed batch. Winners per slot are kept by Spark's state store (a
-streaming aggregate whose value only grows with ``_pos``), and each batch's
-changed winners are written to a folder named after the batch id, so a batch
-that is replayed after a failure overwrites its own output instead of adding
-to it. Because the winner is the greatest ``_pos`` (not the latest arrival),
-arrival order never changes the result.
+streaming aggregate whose value only grows with ``_pos``), and each batch
+writes all of them to a folder named after the batch id. Only the last folder
+is read, so a batch costs the same however many came before. A batch that is
+replayed after a failure writes the same rows again, which are folded into one.
+Because the winner is the greatest ``_pos`` (not the latest arrival), arrival
+order never changes the result.
 
 Labels are checked as they arrive: an in-scope row with an unreadable one fails its batch, as it
 fails a refresh, unless the rules read such years as outside the horizon. ``stream_label_check``
@@ -89,27 +90,27 @@ def _winner_stream(stream: DataFrame, columns: list[str], order: list[str]) -> D
 
 
 def _write_batch(df: DataFrame, folder: str, batch_id: int) -> None:
-    df.write.mode("overwrite").parquet(f"{folder}/batch_id={batch_id}")
+    df.write.mode("append").parquet(f"{folder}/batch_id={batch_id}")
 
 
-def _winners(spark: SparkSession, folder: str, schema, order: list[str], upto: int | None = None) -> DataFrame:
+def _winners(spark: SparkSession, folder: str, schema, order: list[str]) -> DataFrame:
+    """The winners as of the last batch."""
     rows = spark.read.schema(schema).option("basePath", folder).parquet(folder)
-    if upto is not None:
-        rows = rows.filter(F.col("batch_id") <= upto)
-    return keep_last(rows.drop("batch_id"), "slot_id", order)
+    last = rows.agg(F.max("batch_id")).first()[0]
+    return keep_last(rows.filter(F.col("batch_id") == F.lit(last)).drop("batch_id"), "slot_id", order)
 
 
 def stream_revenue_slot_counts(spark: SparkSession, source: str, as_of: dt.date | str, state: str,
                                rules: Rules = DEFAULT_RULES, max_files_per_trigger: int | None = None, file_glob: str | None = None,
                                available_now: bool = True) -> DataFrame:
     """Per-family counts of horizon slots and revenue slots, kept current as the
-    feed arrives. ``state`` holds the checkpoint and the per-batch winners."""
+    feed arrives. ``state`` holds the checkpoint and the winners."""
     rows = horizon_rows(_checked_stream(spark, source, rules, max_files_per_trigger, file_glob), as_of, rules, check=False)
     rows = rows.select(blank_key("slot_id").alias("slot_id"), "_pos", "product_family", "revenue")
     winners = _winner_stream(rows, ["_pos", "product_family", "revenue"], ["_pos"])
     folder = f"{state}/{WINNERS}"
     _write_batch(spark.createDataFrame([], winners.schema), folder, -1)
-    writer = (winners.writeStream.outputMode("update").option("checkpointLocation", f"{state}/checkpoint")
+    writer = (winners.writeStream.outputMode("complete").option("checkpointLocation", f"{state}/checkpoint")
               .foreachBatch(lambda df, batch_id: _write_batch(df, folder, batch_id)))
     _run(writer, available_now)
     return family_revenue_counts(_winners(spark, folder, _with_batch_id(winners.schema), ["_pos"]))
@@ -132,10 +133,10 @@ def stream_feed_into_plan(spark: SparkSession, source: str, shortcuts: DataFrame
 
     def publish(df: DataFrame, batch_id: int) -> None:
         _write_batch(df, folder, batch_id)
-        merged = upsert(plan, _winners(spark, folder, schema, order, upto=batch_id).select(*PREPARED_COLUMNS))
+        merged = upsert(plan, _winners(spark, folder, schema, order).select(*PREPARED_COLUMNS))
         write_snapshot(merged, root, as_of)
 
-    writer = (winners.writeStream.outputMode("update").option("checkpointLocation", f"{state}/checkpoint")
+    writer = (winners.writeStream.outputMode("complete").option("checkpointLocation", f"{state}/checkpoint")
               .foreachBatch(publish))
     _run(writer, available_now)
     if available_now:
