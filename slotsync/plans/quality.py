@@ -86,26 +86,24 @@ def lookup_conflicts(shortcuts: DataFrame, workdays: DataFrame) -> DataFrame:
 def feed_profile(feed: DataFrame) -> DataFrame:
     """Nulls, blanks, exact distinct values and longest text of every feed column.
 
-    All but the distinct values come from one plain aggregate. Distinct values are counted by
-    themselves; of long ones, only a 256-bit digest is shuffled."""
-    def profile(number: int, field: T.StructField):
-        value, is_text = F.col(field.name), isinstance(field.dataType, T.StringType)
-        blanks = F.count_if(value.rlike(r"^[ \t\r\n]*$")) if is_text else F.lit(0).cast("long")
-        longest = F.max(F.char_length(value)) if is_text else F.lit(None).cast("int")
-        return F.struct(F.lit(field.name).alias("column_name"), F.lit(number).alias("col_no"), F.count(F.lit(1)).alias("rows"),
-                        F.count_if(value.isNull()).alias("nulls"), blanks.alias("blanks"), longest.alias("max_length"))
-
-    def short(name: str):
-        text = F.col(name).cast("string")
-        return F.when(F.char_length(text) > 32, F.sha2(text, 256)).otherwise(text)
+    Columns are unpivoted into (column, value) pairs and counted per pair first, so repeated values
+    collapse before the shuffle. Of long values, only a 256-bit digest is shuffled."""
+    def cell(number: int, field: T.StructField):
+        text, is_text = F.col(field.name).cast("string"), isinstance(field.dataType, T.StringType)
+        return F.struct(F.lit(number).alias("col_no"), F.when(F.char_length(text) > 32, F.sha2(text, 256)).otherwise(text).alias("value"),
+                        (F.char_length(text) if is_text else F.lit(None).cast("int")).alias("length"),
+                        (F.coalesce(text.rlike(r"^[ \t\r\n]*$"), F.lit(False)) if is_text else F.lit(False)).alias("blank"))
 
     fields = list(enumerate(feed.schema.fields, start=1))
-    profiles = feed.agg(F.array(*[profile(i, f) for i, f in fields]).alias("p")).select(F.inline("p"))
-    cells = F.array(*[F.struct(F.lit(i).alias("col_no"), short(f.name).alias("value")) for i, f in fields])
-    distinct = (feed.select(F.inline(cells)).filter(F.col("value").isNotNull()).distinct()
-                .groupBy("col_no").agg(F.count("value").alias("n")))
-    return profiles.join(distinct, "col_no", "left").select(
-        "column_name", "col_no", "rows", "nulls", "blanks", F.coalesce("n", F.lit(0)).alias("distinct_values"), "max_length")
+    per_value = (feed.select(F.inline(F.array(*[cell(i, f) for i, f in fields]))).groupBy("col_no", "value")
+                 .agg(F.count(F.lit(1)).alias("n"), F.max("length").alias("length"), F.count_if("blank").alias("blank")))
+    profiles = per_value.groupBy("col_no").agg(
+        F.sum("n").alias("rows"), F.sum(F.when(F.col("value").isNull(), F.col("n")).otherwise(0)).alias("nulls"),
+        F.sum("blank").alias("blanks"), F.count("value").alias("distinct_values"), F.max("length").alias("max_length"))
+    names = F.array(*[F.lit(f.name) for _, f in fields])
+    listed = feed.sparkSession.range(1, len(fields) + 1).select(F.col("id").cast("int").alias("col_no"))
+    counts = [F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in ("rows", "nulls", "blanks", "distinct_values")]
+    return listed.join(profiles, "col_no", "left").select(F.element_at(names, F.col("col_no")).alias("column_name"), "col_no", *counts, "max_length")
 
 
 _REVISION_FIELDS = ("source_id", "division", "plan_product_type", "build_product", "build_complete",
