@@ -1,33 +1,50 @@
 """A small gated recurrent language model in numpy, with its output split into word classes.
 
-Frequent words have an index below WORDS, by falling frequency, and belong to classes of CLASS_WORDS words.
+The model's words have indices by falling frequency, and belong to as many classes as each class has words.
 The end of a text and all rarer words are two more classes. A step predicts the class of the next token and
 then the word within it, so that it needs two short softmax rows instead of one over all words.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 import numpy as np
 
-WORDS = 4096
-CLASS_WORDS = 64
-CLASSES = WORDS // CLASS_WORDS
-END_CLASS, RARE_CLASS = CLASSES, CLASSES + 1
-# Inputs: words, then the rare word, then the start of a text.
-RARE, START = WORDS, WORDS + 1
 HIDDEN = 32
 WINDOW = 32
+# Training moves up to STREAMS places of the texts forward together, fewer where that would leave under
+# STEPS updates.
+STREAMS = 256
+STEPS = 128
 
 
+# These work in place: fresh memory for each result would take longer than the arithmetic.
 def _sigmoid(x: np.ndarray) -> np.ndarray:
-    return 1 / (1 + np.exp(-x))
+    np.negative(x, out=x)
+    np.exp(x, out=x)
+    x += 1
+    return np.reciprocal(x, out=x)
 
 
-def _log_softmax(x: np.ndarray) -> np.ndarray:
-    x = x - x.max(axis=1, keepdims=True)
-    return x - np.log(np.exp(x).sum(axis=1, keepdims=True))
+def _softmax(h: np.ndarray, weights: np.ndarray, bias: np.ndarray) -> np.ndarray:
+    x = h @ weights
+    x += bias
+    x -= x.max(axis=1, keepdims=True)
+    np.exp(x, out=x)
+    x /= x.sum(axis=1, keepdims=True)
+    return x
+
+
+def _log_chance(h: np.ndarray, weights: np.ndarray, bias: np.ndarray, at: np.ndarray) -> np.ndarray:
+    """The logarithm of one entry of each row's softmax."""
+    x = h @ weights
+    x += bias
+    x -= x.max(axis=1, keepdims=True)
+    found = x[np.arange(len(x)), at]
+    np.exp(x, out=x)
+    return found - np.log(x.sum(axis=1))
 
 
 @dataclass
@@ -36,38 +53,74 @@ class GatedModel:
     state: np.ndarray       # [HIDDEN, 3 * HIDDEN]: what the state adds to them
     classes: np.ndarray     # [HIDDEN, classes + 2]
     class_bias: np.ndarray
-    words: np.ndarray       # [class, HIDDEN, CLASS_WORDS]
+    words: np.ndarray       # [class, HIDDEN, words of a class]
     word_bias: np.ndarray
 
     @classmethod
     def start(cls, counts: np.ndarray, ends: float, rare: float) -> GatedModel:
         """A model that predicts the given corpus counts, whatever came before."""
         draw, half = np.random.RandomState(5), lambda x: x.astype(np.float32)
-        words = np.zeros(WORDS)
+        side = max(1, int(np.ceil(len(counts) ** 0.5)))
+        words = np.zeros(side * side)
         words[:len(counts)] = counts
-        grouped = words.reshape(CLASSES, CLASS_WORDS) + 1e-3
+        grouped = words.reshape(side, side) + 1e-3
         totals = np.concatenate((grouped.sum(axis=1), [ends + 1e-3, rare + 1e-3]))
-        return cls(half(draw.normal(0, 0.1, (WORDS + 2, 3 * HIDDEN))), half(draw.normal(0, HIDDEN ** -0.5, (HIDDEN, 3 * HIDDEN))),
-                   half(np.zeros((HIDDEN, CLASSES + 2))), half(np.log(totals / totals.sum())),
-                   half(np.zeros((CLASSES, HIDDEN, CLASS_WORDS))), half(np.log(grouped / grouped.sum(axis=1, keepdims=True))))
+        return cls(half(draw.normal(0, 0.1, (len(words) + 2, 3 * HIDDEN))), half(draw.normal(0, HIDDEN ** -0.5, (HIDDEN, 3 * HIDDEN))),
+                   half(np.zeros((HIDDEN, side + 2))), half(np.log(totals / totals.sum())),
+                   half(np.zeros((side, HIDDEN, side))), half(np.log(grouped / grouped.sum(axis=1, keepdims=True))))
+
+    @property
+    def rare(self) -> int:
+        """The input that stands for every word the model doesn't know."""
+        return len(self.inputs) - 2
+
+    @property
+    def border(self) -> int:
+        """The input before the first word of a text, and the target after its last."""
+        return len(self.inputs) - 1
+
+    @property
+    def weights(self) -> list[np.ndarray]:
+        return [self.inputs, self.state, self.classes, self.class_bias, self.words, self.word_bias]
+
+    def flat(self) -> np.ndarray:
+        return np.concatenate([v.ravel() for v in self.weights])
+
+    def filled(self, flat: np.ndarray) -> GatedModel:
+        """A model of the same shape with the weights that ``flat`` gave."""
+        cuts = np.cumsum([v.size for v in self.weights])[:-1]
+        return GatedModel(*[part.reshape(v.shape).copy() for part, v in zip(np.split(flat, cuts), self.weights)])
 
     def step(self, h: np.ndarray, x: np.ndarray) -> tuple[np.ndarray, ...]:
         a, g = h @ self.state, self.inputs[x]
         gates = _sigmoid(g[:, :2 * HIDDEN] + a[:, :2 * HIDDEN])
         z, r, a = gates[:, :HIDDEN], gates[:, HIDDEN:], a[:, 2 * HIDDEN:]
-        new = np.tanh(g[:, 2 * HIDDEN:] + r * a)
-        return h + z * (new - h), z, r, new, a
+        new = r * a
+        new += g[:, 2 * HIDDEN:]
+        np.tanh(new, out=new)
+        after = new - h
+        after *= z
+        after += h
+        return after, z, r, new, a
+
+    def _by_class(self, target: np.ndarray) -> tuple[np.ndarray, np.ndarray, list[tuple[int, slice]]]:
+        """The order that sorts targets by class, their sorted classes, and where each class of words lies."""
+        side = len(self.words)
+        group = np.where(target < self.rare, target // side, np.where(target == self.rare, side + 1, side)).astype(np.uint16)
+        order = np.argsort(group, kind="stable")
+        group = group[order]
+        cuts = np.searchsorted(group, np.arange(side + 1))
+        return order, group, [(k, slice(cuts[k], cuts[k + 1])) for k in np.flatnonzero(np.diff(cuts))]
 
     def log_likelihood(self, h: np.ndarray, target: np.ndarray) -> np.ndarray:
         """The natural log probability of each target after the state in the same row."""
-        group = np.where(target < WORDS, target // CLASS_WORDS, np.where(target == RARE, RARE_CLASS, END_CLASS))
-        out = _log_softmax(h @ self.classes + self.class_bias)[np.arange(len(h)), group]
-        order = np.argsort(group, kind="stable")
-        cuts = np.searchsorted(group[order], np.arange(CLASSES + 1))
-        for k in np.flatnonzero(np.diff(cuts)):
-            rows = order[cuts[k]:cuts[k + 1]]
-            within = _log_softmax(h[rows] @ self.words[k] + self.word_bias[k])
-            out[rows] += within[np.arange(len(rows)), target[rows] % CLASS_WORDS]
+        order, group, places = self._by_class(target)
+        h, within = h[order], target[order] % len(self.words)
+        found = _log_chance(h, self.classes, self.class_bias, group)
+        for k, rows in places:
+            found[rows] += _log_chance(h[rows], self.words[k], self.word_bias[k], within[rows])
+        out = np.empty_like(found)
+        out[order] = found
         return out
 
     def score(self, tokens: np.ndarray, before: np.ndarray) -> np.ndarray:
@@ -79,17 +132,17 @@ class GatedModel:
         order = np.argsort(-count, kind="stable")
         first, size = before[:-1][order], count[order]
         total, h = np.zeros(len(count)), np.zeros((len(count), HIDDEN), dtype=np.float32)
-        padded = np.append(tokens, START)
+        padded = np.append(tokens, self.border)
         for begin in range(0, int(size.max(initial=0)) + 1, WINDOW):
             states, targets, owners = [], [], []
             for t in range(begin, begin + WINDOW):
                 live = int(np.searchsorted(-size, -t, side="right"))
                 if not live:
                     break
-                x = padded[first[:live] + t - 1] if t else np.full(live, START)
+                x = padded[first[:live] + t - 1] if t else np.full(live, self.border)
                 h = self.step(h[:live], x)[0]
                 states.append(h)
-                targets.append(np.where(t < size[:live], padded[np.minimum(first[:live] + t, len(tokens))], START))
+                targets.append(np.where(t < size[:live], padded[np.minimum(first[:live] + t, len(tokens))], self.border))
                 owners.append(np.arange(live))
             if states:
                 found = self.log_likelihood(np.concatenate(states), np.concatenate(targets))
@@ -98,63 +151,89 @@ class GatedModel:
         out[order] = total
         return out
 
-    def train(self, tokens: np.ndarray, streams: int = 64, rate: float = 0.01, passes: int = 2) -> GatedModel:
-        """Truncated backpropagation through time over texts laid end to end, START between them."""
-        width = len(tokens) // streams
-        if width < 2:
-            return self
-        text = tokens[:width * streams].reshape(streams, width)
-        values = [self.inputs, self.state, self.classes, self.class_bias, self.words, self.word_bias]
-        means, squares, turn = [np.zeros_like(v) for v in values], [np.zeros_like(v) for v in values], 0
-        for _ in range(passes):
+    def train(self, parts: Iterable[np.ndarray], rate: float = 0.01) -> int:
+        """One pass of truncated backpropagation through time; returns the number of tokens predicted.
+
+        ``parts`` are consecutive pieces of one row of tokens: texts laid end to end, with the border before each
+        and after the last. Every token but the first is predicted once, also where a text runs on into the
+        next piece."""
+        means, squares = [np.zeros_like(v) for v in self.weights], [np.zeros_like(v) for v in self.weights]
+        turn, learned, last = 0, 0, np.zeros(0, dtype=np.int64)
+        for part in parts:
+            tokens = np.concatenate((last, part))
+            last, n = tokens[-1:], len(tokens) - 1
+            if n < 1:
+                continue
+            streams = min(max(n // (WINDOW * STEPS), 1), STREAMS)
+            width = -(-n // streams)
+            x, y = np.full(streams * width, self.border), np.full(streams * width, -1)
+            x[:n], y[:n] = tokens[:-1], tokens[1:]
+            x, y = x.reshape(streams, width), y.reshape(streams, width)
             h = np.zeros((streams, HIDDEN), dtype=np.float32)
-            for begin in range(0, width - 1, WINDOW):
-                x, y = text[:, begin:begin + WINDOW], text[:, begin + 1:begin + WINDOW + 1]
-                x = x[:, :y.shape[1]]
-                h, slopes = self._slopes(h, x, y)
+            for begin in range(0, width, WINDOW):
+                h, slopes = self._slopes(h, x[:, begin:begin + WINDOW], y[:, begin:begin + WINDOW])
                 turn += 1
-                pace = rate * min(1.0, turn / 50) * (1 - begin / width * 0.5)
-                for v, m, s, g in zip(values, means, squares, slopes):
-                    m += 0.1 * (g - m)
-                    s += 0.01 * (g * g - s)
-                    v -= pace * (m / (1 - 0.9 ** turn)) / (np.sqrt(s / (1 - 0.99 ** turn)) + 1e-6)
-        return self
-
-    def _slopes(self, h: np.ndarray, x: np.ndarray, y: np.ndarray) -> tuple[np.ndarray, list[np.ndarray]]:
+                pace = rate * min(1.0, turn / 20)
+                # Only the inputs and classes that occurred move, so a step's cost doesn't grow with all words.
+                for v, m, s, (at, g) in zip(self.weights, means, squares, slopes):
+                    m[at] = mean = 0.9 * m[at] + 0.1 * g
+                    s[at] = square = 0.99 * s[at] + 0.01 * g * g
+                    v[at] -= pace * mean / (np.sqrt(square) + 1e-6)
+            learned += n
+        return learned
+
+    def _slopes(self, h: np.ndarray, x: np.ndarray, y: np.ndarray) -> tuple[np.ndarray, list[tuple]]:
+        """The last states, and for each array of weights the places that matter and their slopes."""
         steps, kept, states = x.shape[1], [], []
         for t in range(steps):
-            h = h * (x[:, t] != START)[:, None]
+            h = h * (x[:, t] != self.border)[:, None]
             old, (h, *parts) = h, self.step(h, x[:, t])
             kept.append((old, *parts))
             states.append(h)
-        flat, target = np.concatenate(states), y.T.ravel()
-        n = len(flat)
-        group = np.where(target < WORDS, target // CLASS_WORDS, np.where(target == RARE, RARE_CLASS, END_CLASS))
-        off = np.exp(_log_softmax(flat @ self.classes + self.class_bias))
-        off[np.arange(n), group] -= 1
+        target = y.T.ravel()
+        real = np.flatnonzero(target >= 0)
+        order, group, places = self._by_class(target[real])
+        order = real[order]
+        flat, within, n = np.concatenate(states)[order], target[order] % len(self.words), np.float32(max(len(order), 1))
+        off = _softmax(flat, self.classes, self.class_bias)
+        off[np.arange(len(off)), group] -= 1
         off /= n
-        back = off @ self.classes.T
-        d_words, d_word_bias = np.zeros_like(self.words), np.zeros_like(self.word_bias)
-        order = np.argsort(group, kind="stable")
-        cuts = np.searchsorted(group[order], np.arange(CLASSES + 1))
-        for k in np.flatnonzero(np.diff(cuts)):
-            rows = order[cuts[k]:cuts[k + 1]]
-            miss = np.exp(_log_softmax(flat[rows] @ self.words[k] + self.word_bias[k]))
-            miss[np.arange(len(rows)), target[rows] % CLASS_WORDS] -= 1
+        sorted_back = off @ self.classes.T
+        seen = np.array([k for k, _ in places], dtype=np.int64)
+        d_words, d_word_bias = np.empty((len(seen), *self.words.shape[1:]), np.float32), np.empty((len(seen), len(self.words)), np.float32)
+        for i, (k, rows) in enumerate(places):
+            miss = _softmax(flat[rows], self.words[k], self.word_bias[k])
+            miss[np.arange(len(miss)), within[rows]] -= 1
             miss /= n
-            d_words[k], d_word_bias[k] = flat[rows].T @ miss, miss.sum(axis=0)
-            back[rows] += miss @ self.words[k].T
+            d_words[i], d_word_bias[i] = flat[rows].T @ miss, miss.sum(axis=0)
+            sorted_back[rows] += miss @ self.words[k].T
+        back = np.zeros((len(target), HIDDEN), dtype=np.float32)
+        back[order] = sorted_back
         back = back.reshape(steps, len(x), HIDDEN)
-        d_state, carried, added = np.zeros_like(self.state), np.zeros_like(h), []
+        carried = np.zeros_like(h)
+        # What reaches the gates and the new state from the inputs, and from the state before.
+        by_input = np.empty((steps, len(x), 3 * HIDDEN), dtype=np.float32)
+        by_state = np.empty_like(by_input)
         for t in range(steps - 1, -1, -1):
             old, z, r, new, a = kept[t]
-            d = back[t] + carried
-            d_new = d * z * (1 - new * new)
-            d_z, d_r = d * (new - old) * z * (1 - z), d_new * a * r * (1 - r)
-            d_a = np.concatenate((d_z, d_r, d_new * r), axis=1)
-            added.append(np.concatenate((d_z, d_r, d_new), axis=1))
-            d_state += old.T @ d_a
-            carried = (d * (1 - z) + d_a @ self.state.T) * (x[:, t] != START)[:, None]
-        d_inputs = np.zeros_like(self.inputs)
-        np.add.at(d_inputs, x.T[::-1].ravel(), np.concatenate(added))
-        return h, [d_inputs, d_state, flat.T @ off, off.sum(axis=0), d_words, d_word_bias]
+            carried += back[t]
+            d_new, d_z = carried * z, new - old
+            d_z *= d_new
+            d_z *= 1 - z
+            d_new *= 1 - new * new
+            d_r = d_new * r
+            by_state[t, :, 2 * HIDDEN:] = d_r
+            d_r *= a
+            d_r *= 1 - r
+            by_input[t, :, :HIDDEN], by_input[t, :, HIDDEN:2 * HIDDEN], by_input[t, :, 2 * HIDDEN:] = d_z, d_r, d_new
+            by_state[t, :, :2 * HIDDEN] = by_input[t, :, :2 * HIDDEN]
+            carried *= 1 - z
+            carried += by_state[t] @ self.state.T
+            carried *= (x[:, t] != self.border)[:, None]
+        d_state = np.concatenate([k[0] for k in kept]).T @ by_state.reshape(-1, 3 * HIDDEN)
+        used, slot = np.unique(x.T.ravel(), return_inverse=True)
+        cells = (slot[:, None] * (3 * HIDDEN) + np.arange(3 * HIDDEN)).ravel()
+        d_inputs = np.bincount(cells, by_input.ravel(), len(used) * 3 * HIDDEN).reshape(-1, 3 * HIDDEN).astype(np.float32)
+        whole = slice(None)
+        return h, [(used, d_inputs), (whole, d_state), (whole, flat.T @ off), (whole, off.sum(axis=0)),
+                   (seen, d_words), (seen, d_word_bias)]

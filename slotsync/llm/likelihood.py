@@ -9,16 +9,22 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from slotsync.llm.gated_model import RARE, START, WORDS, GatedModel
-from slotsync.llm.words import slices, word_hashes
+from slotsync.llm.gated_model import GatedModel
+from slotsync.llm.words import buffers, slices, word_hashes
 from slotsync.session import materialize
 
 # Counts of words that make up at least one in FREQUENT tokens go to every task; the others are joined.
 # There can't be more than FREQUENT such words.
 FREQUENT = 1_000_000
-# The recurrent weights are fitted on this many training texts at most, in pieces of SAMPLE_CHARS characters.
-SAMPLE_TEXTS = 4_000
-SAMPLE_CHARS = 1_500
+# The recurrent model tells this many words apart.
+WORDS = 4096
+# Each round of training takes its share of the texts. A task learns from about TASK_TOKENS tokens over all
+# rounds, PART_TOKENS at a time, and returns its weights in blocks of BLOCK_WEIGHTS.
+ROUNDS = 4
+TASK_TOKENS = 1 << 23
+PART_TOKENS = 1 << 20
+BLOCK_WEIGHTS = 1 << 14
+RATE = 0.01
 SLICE_BYTES = 1 << 23
 
 
@@ -32,6 +38,46 @@ def count_words(df: DataFrame, text: str) -> DataFrame:
     return df.select(text).mapInArrow(count, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
+def fit_model(model: GatedModel, texts: DataFrame, total: int) -> GatedModel:
+    """The model after one pass over all ``texts``: (round, tokens), with a whole text's model inputs as int32 bytes.
+
+    In each round every task starts from the same weights and learns from its own texts. The next round starts
+    from the mean of what the tasks found, weighted by their tokens."""
+    def learn(flat: np.ndarray, rate: float):
+        def parts(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
+            held, n = [], 0
+            for batch in batches:
+                data, ends = buffers(batch.column(0))
+                held.append(np.insert(data.view(np.int32), ends[:-1] // 4, model.border))
+                n += len(held[-1])
+                if n >= PART_TOKENS:
+                    whole, held, n = np.concatenate(held), [], 0
+                    yield from (whole[i:i + PART_TOKENS] for i in range(0, len(whole), PART_TOKENS))
+            yield np.concatenate([*held, [model.border]])
+
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            own = model.filled(flat)
+            n = own.train(parts(batches), rate)
+            found = own.flat()
+            for block, start in enumerate(range(0, len(found) if n else 0, BLOCK_WEIGHTS)):
+                yield pa.RecordBatch.from_arrays([pa.array([block], pa.int32()), pa.array([n], pa.int64()),
+                                                  pa.array([found[start:start + BLOCK_WEIGHTS].tobytes()])], names=["block", "n", "weights"])
+        return run
+
+    def mean(found: pa.Table) -> pa.Table:
+        n = found["n"].to_numpy()
+        rows = np.stack([np.frombuffer(w, dtype=np.float32) for w in found["weights"].to_pylist()])
+        return pa.table({"block": found["block"][:1], "weights": pa.array([(n / n.sum() @ rows).astype(np.float32).tobytes()])})
+
+    for k in range(ROUNDS):
+        own = texts.filter(F.col("round") == k).select("tokens").coalesce(max(1, total // TASK_TOKENS))
+        found = (own.mapInArrow(learn(model.flat(), RATE * (1 - k / ROUNDS)), "block int, n long, weights binary")
+                 .groupBy("block").applyInArrow(mean, "block int, weights binary").collect())
+        if found:
+            model = model.filled(np.frombuffer(b"".join(r["weights"] for r in sorted(found, key=lambda r: r["block"])), dtype=np.float32))
+    return model
+
+
 def text_likelihoods(df: DataFrame, key: str, text: str, training: Column) -> DataFrame:
     """How probable each whole text is, learned from the rows where ``training`` holds.
 
@@ -42,7 +88,7 @@ def text_likelihoods(df: DataFrame, key: str, text: str, training: Column) -> Da
     only its end. Without training rows nothing is known. Repeated rows score alike, and count each time in
     training. Other columns are left out.
 
-    Word counts cover all training texts; only the recurrent weights come from a bounded sample."""
+    Word counts and the recurrent weights are both learned from all training texts, each from start to end."""
     known = df.filter(F.coalesce(training, F.lit(False))).select(F.coalesce(text, F.lit("")).alias("text"))
     counts = materialize(count_words(known, "text"))
     ends = known.count()
@@ -53,27 +99,32 @@ def text_likelihoods(df: DataFrame, key: str, text: str, training: Column) -> Da
     often = np.array([r["n"] for r in top], dtype=np.float64)
     order = np.argsort(words)
     table, index, logs = words[order], order, np.log10(often[order] + 1)
-    frequent = int(often[:WORDS].sum())
-    rare_weight = found[1] - frequent + found[0] - min(len(words), WORDS) + 1
+    own = min(len(words), WORDS)
+    frequent = int(often[:own].sum())
+    rare_weight = found[1] - frequent + found[0] - own + 1
+    model = GatedModel.start(often[:own], ends, found[1] - frequent)
+    unknown = model.rare
 
     def tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
         """Hashes, places in the table (or -1), model inputs, and the tokens before each text."""
         hashes, before = word_hashes(texts, lower=True)
         if not len(table):
-            return hashes, np.full(len(hashes), -1), np.full(len(hashes), RARE), before
+            return hashes, np.full(len(hashes), -1), np.full(len(hashes), unknown), before
         at = np.minimum(np.searchsorted(table, hashes), len(table) - 1)
         at = np.where(table[at] == hashes, at, -1)
-        return hashes, at, np.where((at >= 0) & (index[at] < WORDS), index[at], RARE), before
-
-    start = F.greatest(F.floor((F.length("text") - SAMPLE_CHARS) * F.pmod(F.xxhash64("text", F.lit(1)), F.lit(1000)) / 1000),
-                       F.lit(0)).cast("int") + 1
-    # Only about twice as many distinct pieces as needed are sorted.
-    share = F.pmod(F.xxhash64("text"), F.lit(1 << 30)) / (1 << 30)
-    sample = (known.select(share.alias("at"), F.substring("text", start, F.lit(SAMPLE_CHARS)).alias("text"))
-              .filter(F.col("at") * ends <= 2 * SAMPLE_TEXTS).distinct().orderBy("at", "text").limit(SAMPLE_TEXTS).collect())
-    _, _, inputs, before = tokens(pa.array([r["text"] for r in sample], pa.string()))
-    model = GatedModel.start(often[:WORDS], ends, found[1] - frequent)
-    model.train(np.insert(inputs, before[:-1], START))
+        return hashes, at, np.where((at >= 0) & (index[at] < own), index[at], unknown), before
+
+    def encoded(part: pa.Array) -> pa.Array:
+        _, _, inputs, before = tokens(part)
+        return pa.Array.from_buffers(pa.binary(), len(part), [None, pa.py_buffer((before * 4).astype(np.int32)),
+                                                              pa.py_buffer(inputs.astype(np.int32))])
+
+    @F.arrow_udf("binary")
+    def encode(texts: pa.Array) -> pa.Array:
+        return pa.concat_arrays([encoded(part) for part in slices(texts, SLICE_BYTES)] or [pa.nulls(0, pa.binary())])
+
+    texts = materialize(known.select((F.monotonically_increasing_id() % ROUNDS).alias("round"), encode("text").alias("tokens")))
+    model = fit_model(model, texts, total)
 
     base_log, end_log = np.log10(total + distinct + 1), np.log10(ends + 1)
     kind = pa.struct([("n", pa.int64()), ("known", pa.int64()), ("base", pa.float64()), ("model", pa.float64()),
@@ -84,7 +135,7 @@ def text_likelihoods(df: DataFrame, key: str, text: str, training: Column) -> Da
         n, owner = np.diff(before), np.repeat(np.arange(len(part)), np.diff(before))
         seen = at >= 0
         log = np.where(seen, logs[at] if len(logs) else 0.0, 0.0)
-        rare = inputs == RARE
+        rare = inputs == unknown
         add = lambda values: np.bincount(owner, values, minlength=len(part))
         base = add(log) + end_log - (n + 1) * base_log
         by_model = model.score(inputs, before) / np.log(10) + add(np.where(rare, log - np.log10(rare_weight), 0.0))

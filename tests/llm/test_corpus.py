@@ -189,6 +189,13 @@ def test_likelihoods(spark):
     assert text_likelihoods(df.limit(0), "id", "text", F.lit(True)).count() == 0
 
 
+def test_likelihoods_learn_from_whole_long_texts(spark):
+    draw = random.Random(3)
+    rows = [(i, " ".join(draw.choice(["the cat sat", "a dog ran"]) for _ in range(2000))) for i in range(42)]
+    got = text_likelihoods(spark.createDataFrame(rows, "id long, text string"), "id", "text", F.col("id") < 40).filter("id >= 40").collect()
+    assert len(got) == 2 and all(r["score"] > 0.4 * r["base_score"] for r in got)
+
+
 def test_pieces_equal_the_library_and_decode(docs):
     content = piece_file()
     library = SentencePieceProcessor(model_proto=content)
