@@ -36,15 +36,16 @@ def learn_samples(df: DataFrame, text: str, lang: str) -> dict[str, str]:
     Rows without a language or without letters teach nothing. The driver gets PASSAGES * PASSAGE_CHARS
     characters a language at most."""
     start = F.greatest(F.floor((F.length(text) - PASSAGE_CHARS) / 2), F.lit(0)).cast("int") + 1
-    known = df.filter(F.col(lang).isNotNull() & F.col(text).rlike(r"\p{L}"))
-    share = F.pmod(F.xxhash64(text), F.lit(1 << 30)) / (1 << 30)
-    counts = {r[0]: r[1] for r in known.groupBy(lang).count().collect()}
+    known = (df.filter(F.col(lang).isNotNull() & F.col(text).rlike(r"\p{L}"))
+             .select(F.col(lang).alias("lang"), F.substring(text, start, F.lit(PASSAGE_CHARS)).alias("passage"))
+             .withColumn("hash", F.xxhash64("passage")))
+    share = F.pmod("hash", F.lit(1 << 30)) / (1 << 30)
+    # Equal passages count once, so that many copies of one text can't crowd out the others of its language.
+    counts = {r[0]: r[1] for r in known.select("lang", "hash").distinct().groupBy("lang").count().collect()}
     if not counts:
         return {}
-    wanted = F.coalesce(*[F.when(F.col(lang) == k, F.lit(min(1.0, 8 * PASSAGES / n))) for k, n in counts.items()])
-    few = (known.select(F.col(lang).alias("lang"), share.alias("at"), wanted.alias("wanted"),
-                        F.substring(text, start, F.lit(PASSAGE_CHARS)).alias("passage"))
-           .filter("at < wanted").select("lang", "at", "passage").distinct())
+    wanted = F.coalesce(*[F.when(F.col("lang") == k, F.lit(min(1.0, 8 * PASSAGES / n))) for k, n in counts.items()])
+    few = known.filter(share < wanted).select("lang", share.alias("at"), "passage").distinct()
     rank = F.row_number().over(Window.partitionBy("lang").orderBy("at", "passage"))
     chosen = few.withColumn("n", rank).filter(F.col("n") <= PASSAGES).orderBy("lang", "n").collect()
     samples: dict[str, list[str]] = {}

@@ -161,6 +161,12 @@ def test_languages(spark):
     assert learn_samples(train.limit(0), "text", "lang") == {}
 
 
+def test_copies_do_not_crowd_out_a_language(spark):
+    copies = spark.range(400_000).selectExpr("'same text' text", "'aa' lang")
+    others = spark.createDataFrame([(" ".join(_words(i, 5)), "aa") for i in range(300)], "text string, lang string")
+    assert len(learn_samples(copies.union(others), "text", "lang")["aa"].split("\n")) == 256
+
+
 def test_quality_on_held_out_texts(spark):
     rows = [(i, " ".join(w + ("%%%" if i % 3 == 0 else "") for w in _words(i, 40)), int(i % 3 > 0)) for i in range(240)] + [(240, None, None), (241, "", 1)]
     df = spark.createDataFrame(rows, "id long, text string, good int").withColumn("m", text_statistics(F.col("text")))
