@@ -19,11 +19,12 @@ BLOCK_CHARS = 16_384
 def _named(parts: DataFrame, content: list[str]) -> DataFrame:
     """Gives equal contents at the same place one number; parts whose content is unique go.
 
+    A part stands for __copies rows, as pairing folds rows that share key and text.
     Counting combines map-side, so a content that a third of all rows share is no hot spot,
     and only repeated contents are sorted, numbered and joined back. Each task sorts the contents that
     grouping gave it: a sort over all tasks would first send sampled contents to the driver."""
     keys = ["__blocks", "__at", *content]
-    repeated = parts.groupBy(*keys).agg(F.count(F.lit(1)).alias("__n")).filter("__n > 1").drop("__n")
+    repeated = parts.groupBy(*keys).agg(F.sum("__copies").alias("__n")).filter("__n > 1").drop("__n")
     names = materialize(repeated.sortWithinPartitions(*keys).withColumn("__name", F.monotonically_increasing_id()))
     return parts.join(names, keys).drop(*content)
 
@@ -39,7 +40,7 @@ def copy_groups(df: DataFrame, key: str, text: str) -> DataFrame:
     body = F.coalesce(F.col(text), F.lit(""))
     rows = df.select(F.col(key).alias("__key"), F.sha2(body, 256).alias("__sha"), body.alias("__text"))
     count = F.greatest(F.ceil(F.length("__text") / BLOCK_CHARS), F.lit(1)).cast("int")
-    parts = rows.select("__key", "__sha", count.alias("__blocks"), F.explode(F.sequence(F.lit(0), count - 1)).alias("__at"),
+    parts = rows.select("__key", "__sha", F.lit(1).alias("__copies"), count.alias("__blocks"), F.explode(F.sequence(F.lit(0), count - 1)).alias("__at"),
                         "__text").withColumn("__block", F.substring("__text", F.col("__at") * BLOCK_CHARS + 1, F.lit(BLOCK_CHARS)))
     longest = df.agg(F.max(F.length(text))).first()[0] or 0
     named = _named(parts.drop("__text"), ["__block"])
@@ -49,8 +50,8 @@ def copy_groups(df: DataFrame, key: str, text: str) -> DataFrame:
         pick = lambda side: F.max(F.when(F.col("__at") % 2 == side, F.col("__name")))
         odd_end = (F.col("__at") * 2 + 1) * span >= F.col("__blocks")
         pairs = (named.groupBy("__key", "__sha", "__blocks", F.floor(F.col("__at") / 2).cast("int").alias("__at"))
-                 .agg(pick(0).alias("__left"), pick(1).alias("__right"))
-                 .withColumn("__right", F.when(odd_end, -1).otherwise(F.col("__right"))).dropna())
+                 .agg(pick(0).alias("__left"), pick(1).alias("__right"), F.sum(F.when(F.col("__at") % 2 == 0, F.col("__copies"))).alias("__copies"))
+                 .withColumn("__right", F.when(odd_end, -1).otherwise(F.col("__right"))).dropna(subset=["__left", "__right"]))
         named, span = _named(pairs, ["__left", "__right"]), span * 2
     whole = whole.union(named.filter("__at = 0")).select("__key", "__sha", "__blocks", "__name").distinct()
     slim = rows.drop("__text")

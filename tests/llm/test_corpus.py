@@ -82,6 +82,12 @@ def test_exact_copies(docs):
     assert copy_groups(docs.limit(0), "id", "text").count() == 0
 
 
+def test_repeated_long_rows_are_one_group(spark):
+    rows = [(1, "ab" * 20_000)] * 3 + [(2, "cd" * 50_000)] * 2 + [(3, "cd" * 50_000), (None, "ef" * 9_000), (None, "ef" * 9_000), (4, "gh" * 20_000)]
+    got = copy_groups(spark.createDataFrame(rows, "id long, text string"), "id", "text").collect()
+    assert Counter((r["id"], r["keep_id"], r["group_size"]) for r in got) == {(1, 1, 3): 3, (2, 3, 3): 2, (3, 3, 3): 1, (None, None, 2): 2, (4, 4, 1): 1}
+
+
 def test_near_copies_match_brute_force(docs):
     got = near_copy_classes(docs, "id", "text").collect()
     rows = [r for r in _texts()]
