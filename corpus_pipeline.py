@@ -2,14 +2,14 @@
 
 Every stage takes all rows that the one before it kept, and its result is written before the next one
 starts, so a lost executor or a stopped run costs one stage at most. All stages but the last return the
-columns they were given. Rows with a null doc_id pass the two stages that drop copies.
+columns they were given.
 """
 
 from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from slotsync.llm.exact_copies import copy_groups
@@ -18,7 +18,7 @@ from slotsync.llm.language import identify, learn_samples
 from slotsync.llm.mixing import mix_sources
 from slotsync.llm.near_copies import near_copy_classes
 from slotsync.llm.pieces import encode_pieces
-from slotsync.session import job_dir
+from slotsync.session import job_dir, materialize
 from slotsync.sources.tables import read_table
 
 
@@ -28,18 +28,34 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> D
     return docs.filter(~identify(F.col("text"), samples)["rejected"])
 
 
+def without_copies(docs: DataFrame, digest: Column, copies: DataFrame) -> DataFrame:
+    """Drops the rows that ``copies`` (doc_id, digest, kept) names, but for one row of each text that is kept.
+
+    Rows that share doc_id and text can't be told apart by a join, so one of them is picked by grouping; only
+    such rows are grouped."""
+    marks = materialize(copies.groupBy(F.col("doc_id").alias("__id"), F.col("digest").alias("__digest"))
+                        .agg(F.first("kept").alias("__kept"), F.count(F.lit(1)).alias("__n")).filter("not __kept or __n > 1"))
+    same = docs["doc_id"].eqNullSafe(marks["__id"]) & (digest == marks["__digest"])
+    rest, repeated = docs.join(marks, same, "left_anti"), marks.filter("__kept")
+    if repeated.isEmpty():
+        return rest
+    row = F.struct(*[docs[c] for c in docs.columns])
+    return rest.union(docs.join(repeated, same).groupBy("__id", "__digest").agg(F.first(row).alias("__row")).select("__row.*"))
+
+
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keeps one document of each group of equal texts, the one with the largest doc_id."""
-    gone = copy_groups(docs, "doc_id", "text").filter("not kept").select(F.col("doc_id").alias("id"), "text_sha256").distinct()
-    same = (docs["doc_id"] == gone["id"]) & (F.sha2(F.coalesce(docs["text"], F.lit("")), 256) == gone["text_sha256"])
-    return docs.join(gone, same, "left_anti")
+    """Keeps exactly one document of each group of equal texts, one with the largest doc_id."""
+    copies = copy_groups(docs, "doc_id", "text").filter("group_size > 1").withColumnRenamed("text_sha256", "digest")
+    return without_copies(docs, F.sha2(F.coalesce(docs["text"], F.lit("")), 256), copies)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keeps one document of each class of near copies, the one with the smallest doc_id."""
-    classes = near_copy_classes(docs, "doc_id", "text")
-    gone = classes.filter("class_id <> doc_id").select(F.col("doc_id").alias("id"), "text_hash").distinct()
-    return docs.join(gone, (docs["doc_id"] == gone["id"]) & (F.xxhash64(docs["text"]) == gone["text_hash"]), "left_anti")
+    """Keeps exactly one document of each class of near copies, one with the smallest doc_id that isn't null."""
+    digest = F.xxhash64(docs["text"])
+    # The digest in the key tells apart different texts with one doc_id.
+    keyed = docs.select(F.struct(F.col("doc_id").isNull().alias("none"), "doc_id", digest.alias("digest")).alias("key"), "text")
+    copies = near_copy_classes(keyed, "key", "text").filter("links > 0").select("key.doc_id", "key.digest", (F.col("class_id") == F.col("key")).alias("kept"))
+    return without_copies(docs, digest, copies)
 
 
 def mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

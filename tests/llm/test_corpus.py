@@ -14,6 +14,7 @@ import pytest
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
+from corpus_pipeline import drop_exact_copies, drop_near_copies
 from slotsync.llm import pieces
 from slotsync.llm.components import connected_components
 from slotsync.llm.exact_copies import copy_groups
@@ -102,6 +103,20 @@ def test_near_copies_match_brute_force(docs):
     assert near_copy_classes(docs.limit(0), "id", "text").count() == 0
 
 
+def test_one_row_of_each_group_of_copies_stays(spark):
+    a, b = _words(11, 60), _words(12, 60)
+    near = lambda words: " ".join([*words[:-1], "changed"])
+    rows = [(1, " ".join(a), "x")] * 3 + [(None, " ".join(b), "x")] * 2 + [(None, "few words", "x"), (5, "few words", "y"), (6, "alone", "z")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    got = drop_exact_copies(spark, docs, "")
+    want = [(1, " ".join(a), "x"), (None, " ".join(b), "x"), (5, "few words", "y"), (6, "alone", "z")]
+    assert got.columns == docs.columns and Counter(map(tuple, got.collect())) == Counter(want)
+    more = spark.createDataFrame([(1, near(a), "x"), (None, near(b), "x"), (None, near(a), "x"), (7, None, "x")], docs.schema)
+    got = drop_near_copies(spark, docs.union(more), "").collect()
+    assert Counter(r["text"] in (" ".join(a), near(a)) for r in got)[True] == 1 == Counter(r["text"] in (" ".join(b), near(b)) for r in got)[True]
+    assert sorted((r["doc_id"] or 0, r["text"] or "") for r in got if len(r["text"] or "") < 20) == [(5, "few words"), (6, "alone"), (7, "")]
+
+
 def test_large_group_is_compared_in_blocks(spark):
     base = _words(5, 200)
     rows = [(i, " ".join(base[:i % 190] + [f"w{i}"] + base[i % 190 + 1:])) for i in range(600)]
