@@ -16,7 +16,7 @@ from slotsync.session import materialize
 # Counts of words that make up at least one in FREQUENT tokens go to every task; the others are joined.
 # There can't be more than FREQUENT such words.
 FREQUENT = 1_000_000
-# The recurrent model tells this many words apart.
+# The recurrent model tells at least this many words apart, if there are so many.
 WORDS = 4096
 # Each round of training takes its share of the texts. A task learns from about TASK_TOKENS tokens over all
 # rounds, PART_TOKENS at a time, and returns its weights in blocks of BLOCK_WEIGHTS.
@@ -38,6 +38,12 @@ def count_words(df: DataFrame, text: str) -> DataFrame:
     return df.select(text).mapInArrow(count, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
+def model_words(distinct: int) -> int:
+    """How many words the recurrent model tells apart: they grow with the square root of all different words,
+    as do the weights that every task holds and sends."""
+    return max(WORDS, int(16 * distinct ** 0.5))
+
+
 def fit_model(model: GatedModel, texts: DataFrame, total: int) -> GatedModel:
     """The model after one pass over all ``texts``: (round, tokens), with a whole text's model inputs as int32 bytes.
 
@@ -99,7 +105,7 @@ def text_likelihoods(df: DataFrame, key: str, text: str, training: Column) -> Da
     often = np.array([r["n"] for r in top], dtype=np.float64)
     order = np.argsort(words)
     table, index, logs = words[order], order, np.log10(often[order] + 1)
-    own = min(len(words), WORDS)
+    own = min(len(words), model_words(found[0]))
     frequent = int(often[:own].sum())
     rare_weight = found[1] - frequent + found[0] - own + 1
     model = GatedModel.start(often[:own], ends, found[1] - frequent)

@@ -21,7 +21,7 @@ from slotsync.llm.exact_copies import copy_groups
 from slotsync.llm.fingerprints import fingerprint, likeness
 from slotsync.llm.jobs import cycled_weights, piece_file
 from slotsync.llm.language import identify, learn_samples
-from slotsync.llm.likelihood import text_likelihoods
+from slotsync.llm.likelihood import model_words, text_likelihoods
 from slotsync.llm.mixing import apportion, mix_sources, share_targets
 from slotsync.llm.near_copies import near_copy_classes
 from slotsync.llm.quality import fit_quality, text_statistics
@@ -223,6 +223,10 @@ def test_likelihoods_learn_from_whole_long_texts(spark):
     assert len(got) == 2 and all(r["score"] > 0.4 * r["base_score"] for r in got)
 
 
+def test_model_words_grow_with_the_vocabulary():
+    assert model_words(100) == 4096 and model_words(1_000_000) == 16_000 and model_words(100_000_000) == 160_000
+
+
 def test_pieces_equal_the_library_and_decode(docs):
     content = piece_file()
     library = SentencePieceProcessor(model_proto=content)
