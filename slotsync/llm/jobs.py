@@ -12,6 +12,7 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from slotsync.llm.byte_pairs import decode_tokens, encode_tokens, ids_digest
 from slotsync.llm.exact_copies import copy_groups
 from slotsync.llm.language import identify, learn_samples
 from slotsync.llm.likelihood import text_likelihoods
@@ -21,6 +22,7 @@ from slotsync.llm.pieces import decode_pieces, encode_pieces
 from slotsync.llm.quality import fit_quality, text_statistics
 from slotsync.llm.sharding import shard_rows
 from slotsync.llm.url_rules import judge_pages
+from slotsync.llm.whitening import whiten_vectors
 from slotsync.session import materialize
 from slotsync.sources.tables import read_table
 
@@ -36,6 +38,11 @@ def piece_file(path: str | None = None) -> bytes:
     return Path(path or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")).read_bytes()
 
 
+def token_file(path: str | None = None) -> bytes:
+    """The content of a byte-level tokenizer file; by default the one in the folder that TOKENIZER_DIR names."""
+    return Path(path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")).read_bytes()
+
+
 def checksum_fold(key: str, folds: int) -> Column:
     """The remainder of crc32(key as text) by ``folds``; a null key counts as empty text."""
     return F.crc32(F.coalesce(F.col(key).cast("string"), F.lit("")).cast("binary")) % folds
@@ -105,6 +112,20 @@ def document_pieces(spark: SparkSession, folder: str) -> DataFrame:
     return encoded.select("doc_id", "piece_ids", F.size("piece_ids").alias("n_pieces"), same.alias("restored"))
 
 
+def document_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """How many byte-pair tokens every document has, with digests of the ids and of the text they decode to."""
+    content = token_file()
+    docs = read_table(spark, folder, "documents").select("doc_id", encode_tokens(F.col("text"), content).alias("ids"))
+    return docs.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), ids_digest(F.col("ids")).alias("ids_sha256"),
+                       F.sha2(decode_tokens(F.col("ids"), content), 256).alias("decoded_sha256"))
+
+
+def embedding_components(spark: SparkSession, folder: str) -> DataFrame:
+    """The 16 leading whitened components of every embedding. A deviation too large for 64 bits is null."""
+    found = whiten_vectors(read_table(spark, folder, "embeddings"), "vec_id", "embedding", 16)
+    return found.withColumn("deviation", F.col("deviation").try_cast("long"))
+
+
 def page_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Which pages the URL rules allow or block, redirects and canonical links followed."""
     return judge_pages(read_table(spark, folder, "pages"), "page_id", "url", "html", URL_RULES)
