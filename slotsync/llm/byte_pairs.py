@@ -1,9 +1,6 @@
 """Byte-pair encoding and decoding of whole texts, by one pass over the prefixes of each word.
 
-In a byte-pair encoding, whether two tokens may stand side by side depends on these two alone. So every prefix
-of a word has exactly one last token: of the tokens that end there, the one that fits the last token of what
-comes before it. An automaton over the vocabulary finds the tokens that end at each byte, longest first, and
-walking back from the end of the word gives its ids. All distinct words of many texts take each step together.
+Texts are split into words as byte-level vocabularies want it, and ``token_paths`` finds the ids of each distinct one.
 """
 
 from __future__ import annotations
@@ -21,14 +18,10 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from tokenizers import Regex, normalizers
 
-from slotsync.llm.words import buffers, hash_spans, mix, slices
+from slotsync.llm.token_paths import TokenPaths
+from slotsync.llm.words import buffers, slices
 
 SLICE_BYTES = 1 << 22
-PART_BYTES = 1 << 20
-# Longer words are solved alone, as few others would share their steps.
-LONG_WORD = 128
-_NEVER = np.int64(1) << 40
-_TESTED_BITS = 20
 OTHER, LETTER, NUMBER, SPACE, ADDED = range(5)
 
 
@@ -53,7 +46,7 @@ def character_classes() -> bytes:
 
 @dataclass
 class BytePairModel:
-    """A byte-level vocabulary with its merges, as arrays that whole batches of words go through."""
+    """A byte-level vocabulary with its merges."""
 
     pieces: list[bytes]             # id: its bytes
     left: np.ndarray                # id: the two ids that were merged into it, -1 for a single byte
@@ -83,147 +76,12 @@ class BytePairModel:
 
     def __post_init__(self) -> None:
         merged = np.flatnonzero(self.rank >= 0)
-        keys = self.left[merged] * len(self.pieces) + self.right[merged]
-        order = np.argsort(keys)
-        self.pair_keys, self.pair_ranks = np.append(keys[order], -1), np.append(self.rank[merged][order], _NEVER)
-        self.tested, self.fitting = np.full(1 << _TESTED_BITS, -1, dtype=np.int64), np.zeros(1 << _TESTED_BITS, dtype=bool)
-        self.size = np.array([len(p) for p in self.pieces])
-        single = np.array([i for i in np.flatnonzero((self.rank < 0) & (self.size == 1)) if i not in self.added.values()])
+        single = [i for i, piece in enumerate(self.pieces) if self.rank[i] < 0 and len(piece) == 1 and i not in self.added.values()]
+        self.paths = TokenPaths(self.pieces, self.left, self.right, self.rank,
+                                self.left[merged] * len(self.pieces) + self.right[merged], self.rank[merged])
         # A token whose own bytes encode to something else never occurs.
-        made = merged[self._stay(self.left[merged], self.right[merged], self.rank[merged])]
-        self._build_automaton(np.concatenate((single, made)))
-
-    def _build_automaton(self, tokens: np.ndarray) -> None:
-        """States are beginnings of tokens. ``longest`` is the longest token that ends in a state, ``shorter`` the
-        next one that ends where a token ends."""
-        at, parents, edges, total = np.zeros(len(tokens), dtype=np.int64), [], [], 1
-        own: list[np.ndarray] = [np.array([-1])]
-        levels = [np.array([0])]
-        for depth in range(int(self.size[tokens].max())):
-            live = np.flatnonzero(self.size[tokens] > depth)
-            step = at[live] * 256 + np.array([self.pieces[t][depth] for t in tokens[live]])
-            keys, state = np.unique(step, return_inverse=True)
-            at[live] = total + state
-            ends = np.full(len(keys), -1)
-            done = live[self.size[tokens[live]] == depth + 1]
-            ends[at[done] - total] = tokens[done]
-            own.append(ends)
-            edges.append(keys)
-            levels.append(total + np.arange(len(keys)))
-            total += len(keys)
-        keys = np.concatenate(edges)
-        order = np.argsort(keys)
-        self.edge_keys, self.edge_ends = keys[order], order + 1
-        self.back = np.zeros(total, dtype=np.int64)
-        self.longest = np.concatenate(own)
-        self.shorter = np.full(len(self.pieces), -1, dtype=np.int64)
-        for depth, states in enumerate(levels[1:], 1):
-            if depth > 1:
-                step = keys[states - 1]
-                self.back[states] = self.advance(self.back[step >> 8], step & 255)
-            token, behind = self.longest[states], self.longest[self.back[states]]
-            self.shorter[token[token >= 0]] = behind[token >= 0]
-            self.longest[states] = np.where(token >= 0, token, behind)
-
-    def advance(self, state: np.ndarray, byte: np.ndarray) -> np.ndarray:
-        """The state after one more byte: the longest end of the text so far that begins a token."""
-        state, out = state.copy(), np.zeros(len(state), dtype=np.int64)
-        live = np.arange(len(state))
-        while len(live):
-            key = state[live] * 256 + byte[live]
-            where = np.minimum(np.searchsorted(self.edge_keys, key), len(self.edge_keys) - 1)
-            found = self.edge_keys[where] == key
-            out[live[found]] = self.edge_ends[where[found]]
-            live = live[~found & (state[live] > 0)]
-            state[live] = self.back[state[live]]
-        return out
-
-    def _stay(self, a: np.ndarray, b: np.ndarray, limit: np.ndarray) -> np.ndarray:
-        """Whether no merge before ``limit`` crosses the border of two tokens while both are being built.
-
-        Takes the two apart again, latest merge first. What faces each other over the border existed side by side
-        until the merge just undone, so an earlier merge of these two would have come first."""
-        a, b, limit, good = a.copy(), b.copy(), limit.copy(), np.ones(len(a), dtype=bool)
-        live = np.arange(len(a))
-        while len(live):
-            x, y = a[live], b[live]
-            where = np.searchsorted(self.pair_keys[:-1], x * len(self.pieces) + y)
-            crossing = np.where(self.pair_keys[where] == x * len(self.pieces) + y, self.pair_ranks[where], _NEVER) < limit[live]
-            good[live[crossing]] = False
-            live = live[~crossing & ((self.rank[x] >= 0) | (self.rank[y] >= 0))]
-            x, y = a[live], b[live]
-            # Of equal merges the left one comes first, so it is undone last, and one over the border beats one to its right.
-            first = self.rank[x] > self.rank[y]
-            limit[live] = np.where(first, self.rank[x], self.rank[y] + 1)
-            a[live], b[live] = np.where(first, self.right[x], x), np.where(first, y, self.left[y])
-        return good
-
-    def fits(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
-        """Whether two tokens stay as they are side by side; remembers pairs in a table of fixed size."""
-        key = a * len(self.pieces) + b
-        slot = (mix(key.astype(np.uint64)) >> np.uint64(64 - _TESTED_BITS)).astype(np.int64)
-        found = self.fitting[slot]
-        new = np.flatnonzero(self.tested[slot] != key)
-        if len(new):
-            found[new] = self._stay(a[new], b[new], np.full(len(new), _NEVER))
-            self.tested[slot[new]] = key[new]
-            # Of several new pairs with one slot the last stays, in both tables alike.
-            self.fitting[slot[new]] = found[new]
-        return found
-
-    def solve(self, data: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of each of the given words, one word after another, and how many each has."""
-        order = np.argsort(-sizes, kind="stable")
-        begin, size = starts[order], sizes[order]
-        last = np.full((size[0] + 1, len(size)), -1, dtype=np.int32)
-        state = np.zeros(len(size), dtype=np.int64)
-        for end in range(1, size[0] + 1):
-            live = int(np.searchsorted(-size, -end, side="right"))
-            state[:live] = self.advance(state[:live], data[begin[:live] + end - 1].astype(np.int64))
-            open_, token = np.arange(live), self.longest[state[:live]]
-            while len(open_):
-                start = end - self.size[token]
-                good = start == 0
-                later = np.flatnonzero(~good)
-                good[later] = self.fits(last[start[later], open_[later]].astype(np.int64), token[later])
-                last[end, open_[good]] = token[good]
-                open_, token = open_[~good], self.shorter[token[~good]]
-        word, end = np.arange(len(size)), size.copy()
-        found, owner = [], []
-        while len(word):
-            token = last[end, word]
-            found.append(token)
-            owner.append(word)
-            end = end - self.size[token]
-            word, end = word[end > 0], end[end > 0]
-        found, owner = np.concatenate(found)[::-1], order[np.concatenate(owner)[::-1]]
-        return found[np.argsort(owner, kind="stable")], np.bincount(owner, minlength=len(size))
-
-    def solve_long(self, word: bytes) -> np.ndarray:
-        """``solve`` for one long word, a byte at a time."""
-        steps: dict[tuple[int, int], int] = {}
-        pairs: dict[tuple[int, int], bool] = {}
-        one = lambda v: np.array([v])
-        state, last = 0, [-1]
-        for end, byte in enumerate(word, 1):
-            step = (state, byte)
-            if step not in steps:
-                steps[step] = int(self.advance(one(state), one(byte))[0])
-            state = steps[step]
-            token = int(self.longest[state])
-            while end > self.size[token]:
-                pair = (last[end - self.size[token]], token)
-                if pair not in pairs:
-                    pairs[pair] = bool(self.fits(one(pair[0]), one(token))[0])
-                if pairs[pair]:
-                    break
-                token = int(self.shorter[token])
-            last.append(token)
-        ids, end = [], len(word)
-        while end:
-            ids.append(last[end])
-            end -= int(self.size[last[end]])
-        return np.array(ids[::-1], dtype=np.int32)
+        made = merged[self.paths.stay(self.left[merged], self.right[merged], self.rank[merged])]
+        self.paths.use(np.concatenate((single, made)).astype(np.int64))
 
     def split(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
         """The bytes of all texts, where each word and each text starts in them, and which words are added tokens.
@@ -272,27 +130,8 @@ class BytePairModel:
         if not len(data):
             return pa.array([[]] * len(texts), pa.list_(pa.int32()))
         sizes = np.diff(np.append(first, len(data)))
-        _, sample, kind = np.unique(hash_spans(data, first, first + sizes), return_index=True, return_inverse=True)
-        begin, size, whole = first[sample], sizes[sample], added[sample]
-        counts, places, solved, total = np.zeros(len(sample), dtype=np.int64), np.zeros(len(sample), dtype=np.int64), [], 0
-        short = np.flatnonzero((size <= LONG_WORD) & ~whole)
-        short = short[np.argsort(size[short], kind="stable")]
-        cuts = np.searchsorted(np.cumsum(size[short]), np.arange(PART_BYTES, size[short].sum(), PART_BYTES))
-        for group in [g for g in np.split(short, np.unique(cuts)) if len(g)]:
-            ids, count = self.solve(data, begin[group], size[group])
-            counts[group], places[group] = count, total + np.cumsum(count) - count
-            solved.append(ids)
-            total += len(ids)
-        for word in np.flatnonzero((size > LONG_WORD) | whole):
-            text = data[begin[word]:begin[word] + size[word]].tobytes()
-            ids = np.array([self.added[text.decode()]], dtype=np.int32) if whole[word] else self.solve_long(text)
-            counts[word], places[word] = len(ids), total
-            solved.append(ids)
-            total += len(ids)
-        length = counts[kind]
-        before = np.concatenate(([0], np.cumsum(length)))
-        at = np.arange(before[-1]) + np.repeat(places[kind] - before[:-1], length)
-        return pa.ListArray.from_arrays(pa.array(before[np.searchsorted(first, ends)], pa.int32()), pa.array(np.concatenate(solved)[at]))
+        words = self.paths.words(data, first, sizes, np.flatnonzero(added), lambda word: self.added[word.decode()])
+        return words.lists(np.searchsorted(first, ends))
 
     def decode(self, ids: pa.Array) -> pa.Array:
         """The text of each list of ids; null for null. Bytes that aren't UTF-8 become U+FFFD."""

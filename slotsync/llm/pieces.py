@@ -22,21 +22,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from slotsync.llm.words import buffers, draws, hash_spans, mix, slices
+from slotsync.llm.token_paths import TokenPaths
+from slotsync.llm.words import buffers, slices
 from slotsync.session import materialize
 
 # Longer texts are cut into chunks of this many characters.
 CHUNK_CHARS = 65_536
 SLICE_BYTES = 1 << 22
-PART_BYTES = 1 << 18
-LONG_WORD = 64
-# Each Python worker remembers the ids of this many distinct words, then starts anew.
-MOST_SEEN = 1_000_000
-
-_VALUE = draws(256, seed=31)
-_TURN = np.uint64(0x9E3779B97F4A7C15)
-_FILTER_BITS = 20
-_PAIR_BITS = 21
+# Tested pairs that are remembered while the edges of chunks are worked out.
+MOST_PAIRS = 1 << 18
 
 
 @dataclass
@@ -60,117 +54,39 @@ class PieceModel:
         return cls(pieces, np.array([model.get_score(i) for i in ids]), plain, byte_ids)
 
     def __post_init__(self) -> None:
+        """Finds the pair that each piece is merged from, shortest pieces first: of all ways to cut it in two, the
+        one whose halves come to stand side by side."""
         self.longest = max(len(self.pieces[i]) for i in self.plain)
-        keys = np.array([self._hash(self.pieces[i]) for i in self.plain], dtype=np.uint64)
-        order = np.argsort(keys)
-        self.keys, self.ids = keys[order], self.plain[order]
-        self.maybe = np.zeros(1 << _FILTER_BITS, dtype=bool)
-        self.maybe[keys >> np.uint64(64 - _FILTER_BITS)] = True
         self.lengths = sorted({len(self.pieces[i]) for i in self.plain})
-        self.rank = {self.pieces[i].decode(): self.scores[i] for i in self.plain}
         self.id_of = {self.pieces[i]: int(i) for i in self.plain}
-        self.pair_keys, self.pair_fits = np.full(1 << _PAIR_BITS, -1, dtype=np.int64), np.zeros(1 << _PAIR_BITS, dtype=bool)
-        self.pairs: dict[int, bool] = {}
-        self.forget()
-
-    def forget(self) -> None:
-        """Starts the store of solved words anew: their hashes in order, and where each one's ids are."""
-        self.seen = np.zeros(0, dtype=np.uint64)
-        self.seen_at = self.seen_count = np.zeros(0, dtype=np.int64)
-        self.seen_ids = np.zeros(0, dtype=np.int32)
-
-    @staticmethod
-    def _hash(piece: bytes) -> int:
-        h = np.zeros(1, dtype=np.uint64)
-        for b in piece:
-            h = h * _TURN + _VALUE[b]
-        return mix(h)[0]
-
-    def edges(self, data: np.ndarray, room: np.ndarray) -> np.ndarray:
-        """[length, place]: the id of the piece of that many bytes that starts there and fits in ``room``, or -1."""
-        found = np.full((self.longest + 1, len(data)), -1, dtype=np.int32)
-        h = np.zeros(len(data), dtype=np.uint64)
-        at = np.arange(len(data))
-        for length in range(1, self.longest + 1):
-            at = at[room[at] >= length]
-            if not len(at):
-                break
-            h[at] = h[at] * _TURN + _VALUE[data[at + length - 1]]
-            key = mix(h[at])
-            likely = np.flatnonzero(self.maybe[key >> np.uint64(64 - _FILTER_BITS)])
-            where = np.minimum(np.searchsorted(self.keys, key[likely]), len(self.keys) - 1)
-            hit = self.keys[where] == key[likely]
-            found[length, at[likely[hit]]] = self.ids[where[hit]]
-        return found
-
-    def merge(self, text: str) -> list[str]:
-        """Byte-pair encoding by its definition, for a few characters: joins the best pair until none is left."""
-        parts = list(text)
-        while True:
-            ways = [(-self.rank[x + y], i) for i, (x, y) in enumerate(zip(parts, parts[1:])) if x + y in self.rank]
-            if not ways:
-                return parts
-            at = min(ways)[1]
-            parts[at:at + 2] = [parts[at] + parts[at + 1]]
+        self.known: dict[tuple[int, int], bool] = {}
+        rank = np.full(len(self.pieces), -1, dtype=np.int64)
+        texts = {int(i): self.pieces[i].decode() for i in self.plain}
+        merged = np.array([i for i, text in texts.items() if len(text) > 1])
+        rank[merged[np.argsort(-self.scores[merged], kind="stable")]] = np.arange(len(merged))
+        cuts = [(i, self.id_of.get(text[:k].encode(), -1), self.id_of.get(text[k:].encode(), -1), len(text))
+                for i, text in texts.items() for k in range(1, len(text))]
+        whole, left, right, length = np.array([c for c in cuts if c[1] >= 0 and c[2] >= 0], dtype=np.int64).reshape(-1, 4).T
+        halves = np.full((2, len(self.pieces)), -1, dtype=np.int64)
+        self.paths = TokenPaths(self.pieces, *halves, rank, left * len(self.pieces) + right, rank[whole])
+        made = rank < 0
+        for size in np.unique(length):
+            at = np.flatnonzero((length == size) & made[left] & made[right])
+            at = at[self.paths.stay(left[at], right[at], rank[whole[at]])]
+            halves[:, whole[at]], made[whole[at]] = (left[at], right[at]), True
+        # A byte stands for itself where no piece is that one character.
+        spare = [int(i) for b, i in enumerate(self.byte_ids) if bytes([b]) not in self.id_of]
+        self.paths.use(np.concatenate((self.plain[made[self.plain]], spare)).astype(np.int64))
 
     def fit(self, left: int, right: int) -> bool:
-        """Whether two pieces stay as they are when their joint text is encoded. A character without a piece
-        (-1) fits everything."""
+        """Whether two pieces stay as they are side by side. A character without a piece (-1) fits everything."""
         if left < 0 or right < 0:
             return True
-        key = left * len(self.pieces) + right
-        if key not in self.pairs:
-            x, y = self.pieces[left].decode(), self.pieces[right].decode()
-            self.pairs[key] = self.merge(x + y) == [x, y]
-        return self.pairs[key]
-
-    def fits(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-        """``fit`` for many pairs; pairs seen before are looked up in a table."""
-        key = left.astype(np.int64) * len(self.pieces) + right
-        slot = (mix(key.astype(np.uint64)) >> np.uint64(64 - _PAIR_BITS)).astype(np.int64)
-        new = np.flatnonzero((self.pair_keys[slot] != key) & (left >= 0))
-        found = self.pair_fits[slot] | (left < 0)
-        if len(new):
-            _, at, back = np.unique(key[new], return_index=True, return_inverse=True)
-            fresh = np.array([self.fit(int(a), int(b)) for a, b in zip(left[new[at]], right[new[at]])])
-            found[new] = fresh[back]
-            self.pair_keys[slot[new]], self.pair_fits[slot[new]] = key[new], found[new]
-        return found
-
-    def words(self, data: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of each given short word, one after another, and how many each has."""
-        order = np.argsort(-sizes, kind="stable")
-        size = sizes[order]
-        begin = np.concatenate(([0], np.cumsum(size)))
-        place = np.arange(begin[-1]) - np.repeat(begin[:-1], size)
-        text = data[place + np.repeat(starts[order], size)]
-        ids = self.edges(text, np.repeat(size, size) - place)
-        # last[end, word]: the piece that ends there on the one path that fits, and its length. A byte
-        # without one is a piece of its own (-1).
-        last = np.full((size[0] + 1, len(size)), -1, dtype=np.int64)
-        span = np.ones((size[0] + 1, len(size)), dtype=np.int64)
-        for end in range(1, size[0] + 1):
-            live = int(np.searchsorted(-size, -end, side="right"))
-            at = begin[:live] + end
-            for length in self.lengths:
-                if length > end:
-                    break
-                piece = ids[length, at - length]
-                some = np.flatnonzero(piece >= 0)
-                if end > length:
-                    some = some[self.fits(last[end - length, some], piece[some])]
-                last[end, some], span[end, some] = piece[some], length
-        # Walk back from the ends of all words at once; the pieces come out last first.
-        word, end = np.arange(len(size)), size.copy()
-        found, owner = [], []
-        while len(word):
-            piece = last[end, word]
-            found.append(np.where(piece >= 0, piece, self.byte_ids[text[begin[word] + end - 1]]))
-            owner.append(word)
-            end = end - span[end, word]
-            word, end = word[end > 0], end[end > 0]
-        found, owner = np.concatenate(found)[::-1], order[np.concatenate(owner)[::-1]]
-        return found[np.argsort(owner, kind="stable")], np.bincount(owner, minlength=len(size))
+        if (left, right) not in self.known:
+            if len(self.known) >= MOST_PAIRS:
+                self.known.clear()
+            self.known[left, right] = bool(self.paths.fits(np.array([left]), np.array([right]))[0])
+        return self.known[left, right]
 
     def walk(self, text: bytes, begin: int, stop: int, piece: int = -1) -> dict[int, int]:
         """The last piece of the path to each place that pieces reach from ``begin``, where ``piece`` ended.
@@ -190,15 +106,6 @@ class PieceModel:
                     last[start + 1] = -1
         return last
 
-    def long_word(self, data: np.ndarray) -> np.ndarray:
-        text = data.tobytes()
-        last, end, ids = self.walk(text, 0, len(text)), len(text), []
-        while end:
-            piece = last[end]
-            ids.append(piece if piece >= 0 else int(self.byte_ids[text[end - 1]]))
-            end -= len(self.pieces[piece]) if piece >= 0 else 1
-        return np.array(ids[::-1], dtype=np.int64)
-
     def encode(self, texts: pa.Array) -> pa.Array:
         """list<int32> of ids for each text, whose spaces are spaces. A null or empty text has none."""
         data, ends = buffers(texts)
@@ -207,39 +114,7 @@ class PieceModel:
         starts = _word_starts(data)
         starts[ends[ends < len(data)]] = True
         first = np.flatnonzero(starts)
-        sizes = np.diff(np.append(first, len(data)))
-        keys, sample, kind = np.unique(hash_spans(data, first, first + sizes), return_index=True, return_inverse=True)
-        if len(self.seen) > MOST_SEEN:
-            self.forget()
-        where = np.searchsorted(self.seen, keys)
-        new = np.flatnonzero(np.append(self.seen, np.uint64(0))[where] != keys if len(self.seen) else np.ones(len(keys), bool))
-        self._learn(data, first[sample[new]], sizes[sample[new]], keys[new], where[new])
-        word = np.searchsorted(self.seen, keys)[kind]
-        length = self.seen_count[word]
-        before = np.concatenate(([0], np.cumsum(length)))
-        at = np.arange(before[-1]) + np.repeat(self.seen_at[word] - before[:-1], length)
-        bounds = before[np.searchsorted(first, ends)]
-        return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(self.seen_ids[at]))
-
-    def _learn(self, data: np.ndarray, first: np.ndarray, sizes: np.ndarray, keys: np.ndarray, where: np.ndarray) -> None:
-        """Solves new words and adds them to the store."""
-        counts, places = np.zeros(len(first), dtype=np.int64), np.zeros(len(first), dtype=np.int64)
-        solved, total = [self.seen_ids], len(self.seen_ids)
-        short = np.flatnonzero(sizes <= LONG_WORD)
-        cuts = np.searchsorted(np.cumsum(sizes[short]), np.arange(PART_BYTES, sizes[short].sum(), PART_BYTES))
-        for group in [g for g in np.split(short, np.unique(cuts)) if len(g)]:
-            ids, count = self.words(data, first[group], sizes[group])
-            counts[group], places[group] = count, total + np.cumsum(count) - count
-            solved.append(ids.astype(np.int32))
-            total += len(ids)
-        for word in np.flatnonzero(sizes > LONG_WORD):
-            ids = self.long_word(data[first[word]:first[word] + sizes[word]])
-            counts[word], places[word] = len(ids), total
-            solved.append(ids.astype(np.int32))
-            total += len(ids)
-        self.seen = np.insert(self.seen, where, keys)
-        self.seen_at, self.seen_count = np.insert(self.seen_at, where, places), np.insert(self.seen_count, where, counts)
-        self.seen_ids = np.concatenate(solved)
+        return self.paths.words(data, first, np.diff(np.append(first, len(data)))).lists(np.searchsorted(first, ends))
 
     def crossing(self, text: bytes, edge: int, last: dict[int, int] | None = None) -> set[tuple[int, int]]:
         """(bytes after ``edge``, piece) of pieces that hold the byte before ``edge``; on the path ``last`` if given."""
@@ -322,33 +197,33 @@ def encode_pieces(df: DataFrame, text: str, content: bytes, name: str = "piece_i
     if not giant.take(1):
         return short
 
-    whole = giant.select("__row", marked.alias("t"))
-    last = F.floor((F.length("t") - 1) / chunk_chars).cast("int")
-    begin, back = F.col("at") * chunk_chars, F.least(F.col("at"), F.lit(1)) * longest
-    part = lambda start, size: F.substring("t", start, size).cast("binary")
-    chunks = materialize(whole.select("__row", "t", F.explode(F.sequence(F.lit(0), last)).alias("at")).select(
-        "__row", "at", part(begin - back + 1, back).alias("before"), part(begin + 1, F.lit(chunk_chars)).alias("body"),
-        part(begin + chunk_chars + 1, F.lit(longest)).alias("after")))
+    # One pass from front to back cuts a text, however long it is.
+    cut = F.regexp_extract_all(marked, F.lit(f"(?s).{{1,{chunk_chars}}}"), F.lit(0))
+    whole = materialize(giant.select("__row", cut.alias("bodies")))
+    beside = lambda i: F.coalesce(F.get("bodies", i), F.lit(""))
+    chunks = materialize(whole.select("__row", F.inline(F.transform("bodies", lambda body, i: F.struct(
+        i.alias("__at"), F.right(beside(i - 1), F.lit(longest)).cast("binary").alias("before"), body.cast("binary").alias("body"),
+        F.left(beside(i + 1), F.lit(longest)).cast("binary").alias("after"))))))
 
     @F.arrow_udf("array<array<int>>")
     def transfer(before: pa.Array, body: pa.Array, after: pa.Array) -> pa.Array:
         return pa.array([piece_model(content).transfer(a.as_py(), b.as_py(), c.as_py()) for a, b, c in zip(before, body, after)],
                         pa.list_(pa.list_(pa.int32())))
 
-    bounds = (chunks.select("__row", "at", transfer("before", "body", "after").alias("matrix")).groupBy("__row")
-              .applyInPandas(join_chunks, "r long, k int, enter int, leave int"))
+    bounds = (chunks.select("__row", "__at", transfer("before", "body", "after").alias("matrix")).groupBy("__row")
+              .applyInPandas(join_chunks, "__owner long, __part int, enter int, leave int"))
     start = F.octet_length("before") + F.col("enter")
     own = F.concat("before", "body", "after").substr(start + 1, F.octet_length("body") + F.col("leave") - F.col("enter"))
 
-    done = (chunks.join(bounds, (F.col("__row") == F.col("r")) & (F.col("at") == F.col("k")))
-            .select("r", "k", _encode(own, content).alias("ids")).groupBy("r")
-            .agg(F.flatten(F.transform(F.array_sort(F.collect_list(F.struct("k", "ids"))), lambda x: x["ids"])).alias("__ids")))
-    return short.union(giant.join(done, F.col("__row") == F.col("r")).select(*columns, F.col("__ids").alias(name)))
+    done = (chunks.join(bounds, (F.col("__row") == F.col("__owner")) & (F.col("__at") == F.col("__part")))
+            .select("__owner", "__part", _encode(own, content).alias("ids")).groupBy("__owner")
+            .agg(F.flatten(F.transform(F.array_sort(F.collect_list(F.struct("__part", "ids"))), lambda x: x["ids"])).alias("__ids")))
+    return short.union(giant.join(done, F.col("__row") == F.col("__owner")).select(*columns, F.col("__ids").alias(name)))
 
 
 def join_chunks(rows: pd.DataFrame) -> pd.DataFrame:
     """Joins the matrices of one text's chunks: how many bytes the best pieces run over each boundary."""
-    rows = rows.sort_values("at")
+    rows = rows.sort_values("__at")
     steps = [[((e[0], e[1]), (e[2], e[3])) for e in matrix] for matrix in rows["matrix"]]
     reach = [{(0, -1)}]
     for step in steps:
@@ -358,4 +233,4 @@ def join_chunks(rows: pd.DataFrame) -> pd.DataFrame:
     for step, came in zip(steps[::-1], reach[-2::-1]):
         state = next(enter for enter, out in step if out == state and enter in came)
         over.append(state[0])
-    return pd.DataFrame({"r": rows["__row"], "k": rows["at"], "enter": over[:0:-1], "leave": over[-2::-1]})
+    return pd.DataFrame({"__owner": rows["__row"], "__part": rows["__at"], "enter": over[:0:-1], "leave": over[-2::-1]})
