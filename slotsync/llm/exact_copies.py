@@ -40,10 +40,12 @@ def copy_groups(df: DataFrame, key: str, text: str) -> DataFrame:
     body = F.coalesce(F.col(text), F.lit(""))
     rows = df.select(F.col(key).alias("__key"), F.sha2(body, 256).alias("__sha"), body.alias("__text"))
     count = F.greatest(F.ceil(F.length("__text") / BLOCK_CHARS), F.lit(1)).cast("int")
-    parts = rows.select("__key", "__sha", F.lit(1).alias("__copies"), count.alias("__blocks"), F.explode(F.sequence(F.lit(0), count - 1)).alias("__at"),
-                        "__text").withColumn("__block", F.substring("__text", F.col("__at") * BLOCK_CHARS + 1, F.lit(BLOCK_CHARS)))
+    # One pass from front to back cuts a text, however long it is.
+    blocks = F.when(F.length("__text") <= BLOCK_CHARS, F.array("__text")).otherwise(
+        F.regexp_extract_all("__text", F.lit(f"(?s).{{1,{BLOCK_CHARS}}}"), F.lit(0)))
+    parts = rows.select("__key", "__sha", F.lit(1).alias("__copies"), count.alias("__blocks"), F.posexplode(blocks).alias("__at", "__block"))
     longest = df.agg(F.max(F.length(text))).first()[0] or 0
-    named = _named(parts.drop("__text"), ["__block"])
+    named = _named(parts, ["__block"])
     whole = named.filter("__blocks = 1")
     named, span = named.filter("__blocks > 1"), 1
     while span * BLOCK_CHARS < longest:
