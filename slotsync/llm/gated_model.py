@@ -1,8 +1,9 @@
 """A small gated recurrent language model in numpy, with its output split into word classes.
 
-The model's words have indices by falling frequency, and belong to as many classes as each class has words.
-The end of a text and all rarer words are two more classes. A step predicts the class of the next token and
-then the word within it, so that it needs two short softmax rows instead of one over all words.
+The model's words have indices by falling frequency. Frequent words share a class with few others, rare words with
+many: a class has about one word for each inverse square root of a word's frequency, which makes the softmax rows of
+an average token as short as they can be. The end of a text and all rarer words are two more classes. A step predicts
+the class of the next token and then the word within it.
 """
 
 from __future__ import annotations
@@ -18,6 +19,8 @@ WINDOW = 32
 # STEPS updates.
 STREAMS = 256
 STEPS = 128
+# Rows of a softmax worked out together, so that they stay in the processor's cache.
+BLOCK_ROWS = 2048
 
 
 # These work in place: fresh memory for each result would take longer than the arithmetic.
@@ -28,46 +31,67 @@ def _sigmoid(x: np.ndarray) -> np.ndarray:
     return np.reciprocal(x, out=x)
 
 
-def _softmax(h: np.ndarray, weights: np.ndarray, bias: np.ndarray) -> np.ndarray:
-    x = h @ weights
-    x += bias
+def _chances(h: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each row's softmax before it is divided by its sum, and that sum. ``h`` ends in a column of ones for the bias."""
+    x = h @ weights.T
     x -= x.max(axis=1, keepdims=True)
     np.exp(x, out=x)
-    x /= x.sum(axis=1, keepdims=True)
+    return x, x.sum(axis=1)
+
+
+def _miss(h: np.ndarray, weights: np.ndarray, at: np.ndarray, share: np.float32) -> np.ndarray:
+    """The slope of the mean loss by each output: its chance, less 1 for the true one, times ``share``."""
+    x, total = _chances(h, weights)
+    x *= (share / total)[:, None]
+    x[np.arange(len(x)), at] -= share
     return x
 
 
-def _log_chance(h: np.ndarray, weights: np.ndarray, bias: np.ndarray, at: np.ndarray) -> np.ndarray:
-    """The logarithm of one entry of each row's softmax."""
-    x = h @ weights
-    x += bias
-    x -= x.max(axis=1, keepdims=True)
-    found = x[np.arange(len(x)), at]
-    np.exp(x, out=x)
-    return found - np.log(x.sum(axis=1))
+def _log_chance(h: np.ndarray, weights: np.ndarray, at: np.ndarray) -> np.ndarray:
+    """The logarithm of one entry of each row's softmax, worked out for BLOCK_ROWS rows at a time."""
+    out = np.empty(len(h), dtype=np.float64)
+    for start in range(0, len(h), BLOCK_ROWS):
+        rows = slice(start, start + BLOCK_ROWS)
+        x, total = _chances(h[rows], weights)
+        out[rows] = np.log(np.maximum(x[np.arange(len(x)), at[rows]], np.float32(1e-37)) / total)
+    return out
+
+
+def _with_one(h: np.ndarray) -> np.ndarray:
+    out = np.ones((len(h), h.shape[1] + 1), dtype=np.float32)
+    out[:, :-1] = h
+    return out
+
+
+def class_bounds(counts: np.ndarray, total: float) -> np.ndarray:
+    """Where each class of words begins, and the end of the last."""
+    place = np.floor(np.cumsum(np.sqrt(np.maximum(counts, 1e-3) / total)))
+    return np.append(np.unique(place, return_index=True)[1], len(counts))
 
 
 @dataclass
 class GatedModel:
     inputs: np.ndarray      # [input, 3 * HIDDEN]: what each input adds to the two gates and the new state
     state: np.ndarray       # [HIDDEN, 3 * HIDDEN]: what the state adds to them
-    classes: np.ndarray     # [HIDDEN, classes + 2]
-    class_bias: np.ndarray
-    words: np.ndarray       # [class, HIDDEN, words of a class]
-    word_bias: np.ndarray
+    classes: np.ndarray     # [class, HIDDEN + 1]: weights and bias; the last two are the end and the rare words
+    words: np.ndarray       # [word, HIDDEN + 1]
+    bounds: np.ndarray      # the first word of each class, and the number of words; fixed
 
     @classmethod
     def start(cls, counts: np.ndarray, ends: float, rare: float) -> GatedModel:
         """A model that predicts the given corpus counts, whatever came before."""
         draw, half = np.random.RandomState(5), lambda x: x.astype(np.float32)
-        side = max(1, int(np.ceil(len(counts) ** 0.5)))
-        words = np.zeros(side * side)
-        words[:len(counts)] = counts
-        grouped = words.reshape(side, side) + 1e-3
-        totals = np.concatenate((grouped.sum(axis=1), [ends + 1e-3, rare + 1e-3]))
-        return cls(half(draw.normal(0, 0.1, (len(words) + 2, 3 * HIDDEN))), half(draw.normal(0, HIDDEN ** -0.5, (HIDDEN, 3 * HIDDEN))),
-                   half(np.zeros((HIDDEN, side + 2))), half(np.log(totals / totals.sum())),
-                   half(np.zeros((side, HIDDEN, side))), half(np.log(grouped / grouped.sum(axis=1, keepdims=True))))
+        counts = counts.astype(np.float64) + 1e-3
+        bounds = class_bounds(counts, max(counts.sum() + ends + rare, 1.0))
+        sums = np.add.reduceat(counts, bounds[:-1]) if len(counts) else counts
+        totals = np.concatenate((sums, [ends + 1e-3, rare + 1e-3]))
+        flat = lambda bias: half(np.column_stack((np.zeros((len(bias), HIDDEN)), bias)))
+        return cls(half(draw.normal(0, 0.1, (len(counts) + 2, 3 * HIDDEN))), half(draw.normal(0, HIDDEN ** -0.5, (HIDDEN, 3 * HIDDEN))),
+                   flat(np.log(totals / totals.sum())), flat(np.log(counts / np.repeat(sums, np.diff(bounds)))), bounds)
+
+    def __post_init__(self) -> None:
+        number = len(self.bounds) - 1
+        self.class_of = np.concatenate((np.repeat(np.arange(number), np.diff(self.bounds)), [number + 1, number])).astype(np.uint16)
 
     @property
     def rare(self) -> int:
@@ -81,7 +105,7 @@ class GatedModel:
 
     @property
     def weights(self) -> list[np.ndarray]:
-        return [self.inputs, self.state, self.classes, self.class_bias, self.words, self.word_bias]
+        return [self.inputs, self.state, self.classes, self.words]
 
     def flat(self) -> np.ndarray:
         return np.concatenate([v.ravel() for v in self.weights])
@@ -89,7 +113,7 @@ class GatedModel:
     def filled(self, flat: np.ndarray) -> GatedModel:
         """A model of the same shape with the weights that ``flat`` gave."""
         cuts = np.cumsum([v.size for v in self.weights])[:-1]
-        return GatedModel(*[part.reshape(v.shape).copy() for part, v in zip(np.split(flat, cuts), self.weights)])
+        return GatedModel(*[part.reshape(v.shape).copy() for part, v in zip(np.split(flat, cuts), self.weights)], self.bounds)
 
     def step(self, h: np.ndarray, x: np.ndarray) -> tuple[np.ndarray, ...]:
         a, g = h @ self.state, self.inputs[x]
@@ -103,22 +127,21 @@ class GatedModel:
         after += h
         return after, z, r, new, a
 
-    def _by_class(self, target: np.ndarray) -> tuple[np.ndarray, np.ndarray, list[tuple[int, slice]]]:
-        """The order that sorts targets by class, their sorted classes, and where each class of words lies."""
-        side = len(self.words)
-        group = np.where(target < self.rare, target // side, np.where(target == self.rare, side + 1, side)).astype(np.uint16)
+    def _by_class(self, target: np.ndarray) -> tuple[np.ndarray, np.ndarray, list[tuple[slice, slice]]]:
+        """The order that sorts targets by class, their sorted classes, and for each class of words its words and its rows."""
+        group = self.class_of[target]
         order = np.argsort(group, kind="stable")
         group = group[order]
-        cuts = np.searchsorted(group, np.arange(side + 1))
-        return order, group, [(k, slice(cuts[k], cuts[k + 1])) for k in np.flatnonzero(np.diff(cuts))]
+        cuts = np.searchsorted(group, np.arange(len(self.bounds)))
+        return order, group, [(slice(self.bounds[k], self.bounds[k + 1]), slice(cuts[k], cuts[k + 1])) for k in np.flatnonzero(np.diff(cuts))]
 
     def log_likelihood(self, h: np.ndarray, target: np.ndarray) -> np.ndarray:
         """The natural log probability of each target after the state in the same row."""
         order, group, places = self._by_class(target)
-        h, within = h[order], target[order] % len(self.words)
-        found = _log_chance(h, self.classes, self.class_bias, group)
-        for k, rows in places:
-            found[rows] += _log_chance(h[rows], self.words[k], self.word_bias[k], within[rows])
+        h, target = _with_one(h[order]), target[order]
+        found = _log_chance(h, self.classes, group)
+        for words, rows in places:
+            found[rows] += _log_chance(h[rows], self.words[words], target[rows] - words.start)
         out = np.empty_like(found)
         out[order] = found
         return out
@@ -175,15 +198,22 @@ class GatedModel:
                 turn += 1
                 pace = rate * min(1.0, turn / 20)
                 # Only the inputs and classes that occurred move, so a step's cost doesn't grow with all words.
-                for v, m, s, (at, g) in zip(self.weights, means, squares, slopes):
-                    m[at] = mean = 0.9 * m[at] + 0.1 * g
-                    s[at] = square = 0.99 * s[at] + 0.01 * g * g
-                    v[at] -= pace * mean / (np.sqrt(square) + 1e-6)
+                for v, m, s, parts_of in zip(self.weights, means, squares, slopes):
+                    for at, g in parts_of:
+                        m[at] = mean = 0.9 * m[at] + 0.1 * g
+                        g *= g
+                        g *= 0.01
+                        s[at] = square = 0.99 * s[at] + g
+                        np.sqrt(square, out=square)
+                        square += 1e-6
+                        mean *= pace
+                        mean /= square
+                        v[at] -= mean
             learned += n
         return learned
 
-    def _slopes(self, h: np.ndarray, x: np.ndarray, y: np.ndarray) -> tuple[np.ndarray, list[tuple]]:
-        """The last states, and for each array of weights the places that matter and their slopes."""
+    def _slopes(self, h: np.ndarray, x: np.ndarray, y: np.ndarray) -> tuple[np.ndarray, list[list[tuple]]]:
+        """The last states, and for each array of weights the places that matter with their slopes."""
         steps, kept, states = x.shape[1], [], []
         for t in range(steps):
             h = h * (x[:, t] != self.border)[:, None]
@@ -194,19 +224,17 @@ class GatedModel:
         real = np.flatnonzero(target >= 0)
         order, group, places = self._by_class(target[real])
         order = real[order]
-        flat, within, n = np.concatenate(states)[order], target[order] % len(self.words), np.float32(max(len(order), 1))
-        off = _softmax(flat, self.classes, self.class_bias)
-        off[np.arange(len(off)), group] -= 1
-        off /= n
-        sorted_back = off @ self.classes.T
-        seen = np.array([k for k, _ in places], dtype=np.int64)
-        d_words, d_word_bias = np.empty((len(seen), *self.words.shape[1:]), np.float32), np.empty((len(seen), len(self.words)), np.float32)
-        for i, (k, rows) in enumerate(places):
-            miss = _softmax(flat[rows], self.words[k], self.word_bias[k])
-            miss[np.arange(len(miss)), within[rows]] -= 1
-            miss /= n
-            d_words[i], d_word_bias[i] = flat[rows].T @ miss, miss.sum(axis=0)
-            sorted_back[rows] += miss @ self.words[k].T
+        flat, target_of, share = _with_one(np.concatenate(states)[order]), target[order], np.float32(1 / max(len(order), 1))
+        sorted_back, d_classes, d_words = np.empty((len(order), HIDDEN), np.float32), np.zeros_like(self.classes), []
+        for start in range(0, len(order), BLOCK_ROWS):
+            rows = slice(start, start + BLOCK_ROWS)
+            miss = _miss(flat[rows], self.classes, group[rows], share)
+            sorted_back[rows] = miss @ self.classes[:, :HIDDEN]
+            d_classes += miss.T @ flat[rows]
+        for words, rows in places:
+            miss = _miss(flat[rows], self.words[words], target_of[rows] - words.start, share)
+            d_words.append((words, miss.T @ flat[rows]))
+            sorted_back[rows] += miss @ self.words[words, :HIDDEN]
         back = np.zeros((len(target), HIDDEN), dtype=np.float32)
         back[order] = sorted_back
         back = back.reshape(steps, len(x), HIDDEN)
@@ -231,9 +259,9 @@ class GatedModel:
             carried += by_state[t] @ self.state.T
             carried *= (x[:, t] != self.border)[:, None]
         d_state = np.concatenate([k[0] for k in kept]).T @ by_state.reshape(-1, 3 * HIDDEN)
-        used, slot = np.unique(x.T.ravel(), return_inverse=True)
-        cells = (slot[:, None] * (3 * HIDDEN) + np.arange(3 * HIDDEN)).ravel()
-        d_inputs = np.bincount(cells, by_input.ravel(), len(used) * 3 * HIDDEN).reshape(-1, 3 * HIDDEN).astype(np.float32)
+        fed = x.T.ravel()
+        by_word = np.argsort(fed, kind="stable")
+        used, first = np.unique(fed[by_word], return_index=True)
+        d_inputs = np.add.reduceat(by_input.reshape(-1, 3 * HIDDEN)[by_word], first, axis=0)
         whole = slice(None)
-        return h, [(used, d_inputs), (whole, d_state), (whole, flat.T @ off), (whole, off.sum(axis=0)),
-                   (seen, d_words), (seen, d_word_bias)]
+        return h, [[(used, d_inputs)], [(whole, d_state)], [(whole, d_classes)], d_words]

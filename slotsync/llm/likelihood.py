@@ -19,9 +19,11 @@ FREQUENT = 1_000_000
 # The recurrent model tells at least this many words apart, if there are so many.
 WORDS = 4096
 # Each round of training takes its share of the texts. A task learns from about TASK_TOKENS tokens over all
-# rounds, PART_TOKENS at a time, and returns its weights in blocks of BLOCK_WEIGHTS.
+# rounds, and from WEIGHT_TOKENS for each weight if that is more, so that weights never outweigh the texts they are
+# learned from. It takes PART_TOKENS at a time, and returns its weights in blocks of BLOCK_WEIGHTS.
 ROUNDS = 4
 TASK_TOKENS = 1 << 23
+WEIGHT_TOKENS = 4
 PART_TOKENS = 1 << 20
 BLOCK_WEIGHTS = 1 << 14
 RATE = 0.01
@@ -75,8 +77,9 @@ def fit_model(model: GatedModel, texts: DataFrame, total: int) -> GatedModel:
         rows = np.stack([np.frombuffer(w, dtype=np.float32) for w in found["weights"].to_pylist()])
         return pa.table({"block": found["block"][:1], "weights": pa.array([(n / n.sum() @ rows).astype(np.float32).tobytes()])})
 
+    tasks = max(1, total // max(TASK_TOKENS, WEIGHT_TOKENS * len(model.flat())))
     for k in range(ROUNDS):
-        own = texts.filter(F.col("round") == k).select("tokens").coalesce(max(1, total // TASK_TOKENS))
+        own = texts.filter(F.col("round") == k).select("tokens").coalesce(tasks)
         found = (own.mapInArrow(learn(model.flat(), RATE * (1 - k / ROUNDS)), "block int, n long, weights binary")
                  .groupBy("block").applyInArrow(mean, "block int, weights binary").collect())
         if found:
