@@ -20,6 +20,8 @@ UNKNOWN = "und"
 PASSAGES = 256
 PASSAGE_CHARS = 1024
 CHUNK_BYTES = 8192
+# Ends of a text that are compressed together to decide a tie.
+ENDS = 32
 LEVEL = 6
 # Texts whose best language saves less than this share of the bytes of the second are rejected.
 MARGIN = 0.005
@@ -58,14 +60,13 @@ def identify(text: Column, samples: dict[str, str]) -> Column:
     """struct<lang: string, score: double, rejected: boolean> for each whole text.
 
     ``score`` is the share of bytes that the best language saves over the second, 0 to 1. A text that is
-    null or has no letter gets 'und', 0 and rejected. Some texts of a few words are too short to compress:
-    there the language whose sample holds most of the words wins, and ``score`` is its lead as a share of
-    the words. Ties that are left go to the first language by name, with a score of 0."""
+    null or has no letter gets 'und', 0 and rejected. Where two languages tie, as for texts of a few words, the
+    text is written again from several places to its end, and compressing all of that decides. Ties that are left go to
+    the first language by name, with a score of 0."""
     names = sorted(samples)
     plain = dict(zip(names, letters(pa.array([samples[n] for n in names], pa.string())).to_pylist()))
     kind = pa.struct([("lang", pa.string()), ("score", pa.float64()), ("rejected", pa.bool_())])
     coders: list = []
-    vocabularies = [set(plain[name].split()) for name in names]
 
     def judge(content: bytes) -> tuple[str, float, bool]:
         if not names or not content.strip():
@@ -76,10 +77,11 @@ def identify(text: Column, samples: dict[str, str]) -> Column:
         second = min((s for i, s in enumerate(sizes) if i != best), default=2 * sizes[best])
         score = 1 - sizes[best] / second
         if not score:
-            words = content.decode().split()
-            known = [sum(w in v for w in words) for v in vocabularies]
-            best = max(range(len(names)), key=known.__getitem__)
-            score = (known[best] - max(k for i, k in enumerate(known) if i != best)) / len(words)
+            # Too short to tell: one text of all its ends shows smaller differences than the text alone.
+            ends = b" ".join(content[i:] for i in range(0, len(content), 1 + len(content) // ENDS))
+            sizes = [len(coder.compress(ends)) for coder in coders]
+            best = min(range(len(names)), key=sizes.__getitem__)
+            score = 1 - sizes[best] / min((s for i, s in enumerate(sizes) if i != best), default=2 * sizes[best])
         return names[best], score, score < MARGIN
 
     @F.arrow_udf("struct<lang:string,score:double,rejected:boolean>")

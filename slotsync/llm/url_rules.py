@@ -49,21 +49,36 @@ def fitting_rule(host: Column, path: Column, rules: Sequence[tuple[str, str]]) -
     return F.coalesce(*found, F.lit(None).cast("struct<rule:string,verdict:string>"))
 
 
+def _without_dots(path: Column) -> Column:
+    """A path that starts with ``/`` without its ``.`` and ``..`` parts, as RFC 3986 removes them."""
+    parts = F.split(path, "/", -1)
+    step = lambda kept, part: (F.when(part == "..", F.slice(kept, F.lit(1), F.greatest(F.size(kept) - 1, F.lit(0))))
+                               .when(part == ".", kept).otherwise(F.concat(kept, F.array(part))))
+    kept = F.aggregate(F.slice(parts, F.lit(2), F.size(parts)), F.array().cast("array<string>"), step)
+    folder = F.when(path.rlike(r"/\.{1,2}\z"), F.array(F.lit(""))).otherwise(F.array().cast("array<string>"))
+    return F.when(path.rlike(r"/\.{1,2}(/|\z)"), F.concat(F.lit("/"), F.array_join(F.concat(kept, folder), "/"))).otherwise(path)
+
+
 def address(url: Column) -> Column:
-    """The url without its fragment and with scheme and host in small letters: what a server is asked for."""
+    """What a server is asked for: the url without its fragment, with scheme and host in small letters, no default port,
+    no dot parts, and ``/`` for an empty path."""
     scheme = F.translate(F.regexp_extract(url, r"(?s)^(.*?)://", 1), CAPITALS, SMALL)
-    after = F.regexp_extract(_rest(url), r"(?s)^[^/?#]*([^#]*)", 1)
-    return F.when(F.instr(url, "://") > 0, F.concat(scheme, F.lit("://"), host_of(url), after))
+    port = F.when(scheme == "http", r":(80)?\z").when(scheme == "https", r":(443)?\z").otherwise(r":\z")
+    after = F.regexp_extract(_rest(url), r"(?s)^[^/?#]*[^?#]*([^#]*)", 1)
+    path = F.when(path_of(url) == "", "/").otherwise(path_of(url))
+    return F.when(F.instr(url, "://") > 0, F.concat(scheme, F.lit("://"), F.regexp_replace(host_of(url), port, F.lit("")), _without_dots(path), after))
 
 
 def resolve(base: Column, link: Column) -> Column:
-    """The url that a link on the page at address ``base`` means."""
-    origin = F.regexp_extract(base, r"^[^:]*://[^/?]*", 0)
-    folder = F.regexp_extract(base, r"^[^:]*://[^/?]*(/(?:[^?]*/)?)?", 1)
+    """The url that a link on the page at address ``base`` means; null for links that aren't web addresses, such as mailto:."""
+    part = lambda pattern: F.regexp_extract(base, pattern, 0)
     return (F.when(link.rlike(r"^[A-Za-z][A-Za-z0-9+.\-]*://"), link)
-            .when(link.startswith("//"), F.concat(F.regexp_extract(base, r"^[^:]*:", 0), link))
-            .when(link.startswith("/"), F.concat(origin, link))
-            .otherwise(F.concat(origin, F.when(folder == "", "/").otherwise(folder), link)))
+            .when(link.rlike(r"^[A-Za-z][A-Za-z0-9+.\-]*:"), F.lit(None).cast("string"))
+            .when(link.startswith("//"), F.concat(part(r"^[^:]*:"), link))
+            .when(link.startswith("/"), F.concat(part(r"^[^:]*://[^/?]*"), link))
+            .when(link.startswith("?"), F.concat(part(r"^[^?]*"), link))
+            .when(link.startswith("#"), base)
+            .otherwise(F.concat(part(r"^[^:]*://[^/?]*/(?:[^?]*/)?"), link)))
 
 
 def _target(page: Column, link: Column) -> Column:
