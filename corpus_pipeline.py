@@ -23,7 +23,9 @@ from slotsync.sources.tables import read_table
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drops documents whose language can't be told: no letters, or no clear lead for any language."""
+    """Drops documents whose language can't be told: no letters, or no clear lead for any language.
+
+    Repeated rows stay or go together. An empty table stays empty, and without any known language nothing is kept."""
     samples = learn_samples(docs, "text", "lang")
     return docs.filter(~identify(F.col("text"), samples)["rejected"])
 
@@ -62,15 +64,15 @@ def mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Repeats or leaves out documents so that sources have their target shares. Documents stay whole: one that
     the mix takes in part is in if at least half of it is."""
     taken = (mix_sources(docs, "doc_id", "text", "source", cycled_weights)
-             .groupBy("doc_id", "text_hash").agg(F.round(F.avg(F.col("taken") / F.greatest("size", F.lit(1)))).cast("int").alias("times"))
-             .filter("times > 0").withColumnRenamed("doc_id", "id"))
-    same = docs["doc_id"].eqNullSafe(taken["id"]) & (F.xxhash64(docs["text"]) == taken["text_hash"])
-    return (docs.join(taken, same).withColumn("times", F.explode(F.sequence(F.lit(1), "times")))
-            .select(*[docs[c] for c in docs.columns]))
+             .groupBy("doc_id", "text_hash").agg(F.round(F.avg(F.col("taken") / F.greatest("size", F.lit(1)))).cast("int").alias("__times"))
+             .filter("__times > 0").select(F.col("doc_id").alias("__id"), F.col("text_hash").alias("__hash"), "__times"))
+    same = docs["doc_id"].eqNullSafe(taken["__id"]) & (F.xxhash64(docs["text"]) == taken["__hash"])
+    return docs.join(taken, same).select(*[docs[c] for c in docs.columns], F.explode(F.sequence(F.lit(1), "__times")).alias("__time")).drop("__time")
 
 
 def encode(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Adds piece_ids, the SentencePiece ids of each text."""
+    """Adds piece_ids, the SentencePiece ids of each text: none for an empty one. Repeated rows are encoded alike, and
+    an empty table stays empty."""
     return encode_pieces(docs, "text", piece_file())
 
 
