@@ -8,10 +8,12 @@ A text with a block that no other text has at that place has no equal, and drops
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from slotsync.session import materialize
+from slotsync.session import job_dir, materialize
 
 BLOCK_CHARS = 16_384
 
@@ -40,10 +42,15 @@ def copy_groups(df: DataFrame, key: str, text: str) -> DataFrame:
     body = F.coalesce(F.col(text), F.lit(""))
     rows = df.select(F.col(key).alias("__key"), F.sha2(body, 256).alias("__sha"), body.alias("__text"))
     count = F.greatest(F.ceil(F.length("__text") / BLOCK_CHARS), F.lit(1)).cast("int")
+    # A text whose digest no other has is unique, so only the others are cut. Their digests are stored, which gives Spark
+    # their size: a short list goes to every task, and for a long one both sides are shuffled.
+    place = job_dir(df.sparkSession, "exact_copies", uuid.uuid4().hex)
+    rows.groupBy(F.xxhash64("__text").alias("__digest")).agg(F.count(F.lit(1)).alias("__n")).filter("__n > 1").select("__digest").write.parquet(place)
+    alike = rows.withColumn("__digest", F.xxhash64("__text")).join(df.sparkSession.read.parquet(place), "__digest", "left_semi")
     # One pass from front to back cuts a text, however long it is.
     blocks = F.when(F.length("__text") <= BLOCK_CHARS, F.array("__text")).otherwise(
         F.regexp_extract_all("__text", F.lit(f"(?s).{{1,{BLOCK_CHARS}}}"), F.lit(0)))
-    parts = rows.select("__key", "__sha", F.lit(1).alias("__copies"), count.alias("__blocks"), F.posexplode(blocks).alias("__at", "__block"))
+    parts = alike.select("__key", "__sha", F.lit(1).alias("__copies"), count.alias("__blocks"), F.posexplode(blocks).alias("__at", "__block"))
     longest = df.agg(F.max(F.length(text))).first()[0] or 0
     named = _named(parts, ["__block"])
     whole = named.filter("__blocks = 1")
