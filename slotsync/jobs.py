@@ -26,7 +26,7 @@ from slotsync.plans import stage_dates as sd
 from slotsync.plans import workbooks as wb
 from slotsync.plans import workload as wl
 from slotsync.rules import DEFAULT_RULES, Rules
-from slotsync.schema import STAGES, WORKDAY_COLUMNS
+from slotsync.schema import PLAN_COLUMNS, STAGES, WORKDAY_COLUMNS
 from slotsync.streaming import feed_stream as fs
 from slotsync.session import job_dir
 from slotsync.sources.tables import read_table
@@ -368,6 +368,13 @@ def refresh_plan_from_workbooks(spark: SparkSession, folder: str, as_of=DEFAULT_
     return wb.refresh_plan_from_workbooks(_files(spark, folder), as_of, root, rules)
 
 
+def export_plan_workbook(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF, root: str | None = None, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """The refreshed schedule as the dated planning workbook; fails before writing when a label is unreadable."""
+    schedule = _schedule(spark, folder, as_of, rules, *PLAN_COLUMNS)
+    return wb.export_plan_workbook(schedule, _t(spark, folder, "product_shortcuts"), _t(spark, folder, "stage_workdays"), as_of,
+                                   root or job_dir(spark, "export_plan_workbook"))
+
+
 # --- streaming -------------------------------------------------------------------
 
 # The feed's name in a table folder: one file, or a folder of part files.

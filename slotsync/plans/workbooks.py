@@ -11,10 +11,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from slotsync.functions.periods import as_date
+from slotsync.operators.sequence import pos_bucket, segmented_rank
 from slotsync.plans.refresh import refresh_plan
 from slotsync.rules import DEFAULT_RULES, Rules
 from slotsync.schema import PLAN_COLUMNS, PLAN_TYPES, RAW_DURATION_COLUMNS
+from slotsync.session import materialize
 from slotsync.sources.workbook import SheetLayout, decode_sheet, decode_sheets, files_under, global_positions
+from slotsync.sources.workbook_writer import MOST_ROWS, export_workbooks
 
 EXPORT_PREFIX = "exports/"
 PLAN_PREFIX = "plan/"
@@ -45,6 +49,16 @@ SHORTCUTS_LAYOUT = SheetLayout(
     sheet="Product Shortcuts", columns=(("build_product", _S), ("product", _S)),
     headers=("Build Product", "Product"))
 
+# Headers of the 37 schedule columns, as the planning workbook writes them.
+PLAN_HEADERS = (
+    "Slot ID/UTID", "Argo ID", "Build Qtr", "Forecast Product", "Fab Name", "Machine Name", "Product Family", "Product", "Build Complete",
+    "Status", "Opt Resource", "Int Resource", "Assy Resource", "Room", "OH PD", "Flex PD", "Gripper PD", "Chamber PD",
+    "Opt Start", "Opt WD", "Opt End", "Assy Start", "Assy WD", "Assy End", "Debug Start", "Debug WD", "Debug End",
+    "Int Start", "Int WD", "Int End", "Pack Start", "Pack WD", "Pack End", "Pack Needed", "MFG Commit Date", "Ship Qtr", "Revenue",
+)
+# The run date stands in AH15.
+DATE_ROW, DATE_COLUMN = 15, 33
+
 # Stage-duration sheet headers, in the order of the raw duration columns.
 WORKDAY_HEADERS = ("Opt", "Ass & Mech", "Debug", "Integration", "Pack")
 
@@ -149,3 +163,27 @@ def refresh_plan_from_workbooks(files: DataFrame, as_of: dt.date | str, root: st
     _numbered_feed(rows.filter("target = 'feed'")).write.parquet(f"{place}/feed")
     shortcuts, workdays, plan = (_plan_rows(rows.filter(F.col("target") == target), layout) for target, layout in SHEETS[PLAN_PREFIX].items())
     return refresh_plan(files.sparkSession.read.parquet(f"{place}/feed"), shortcuts, workdays, plan, as_of, root, rules)
+
+
+def export_plan_workbook(schedule: DataFrame, shortcuts: DataFrame, workdays: DataFrame, as_of: dt.date | str, root: str,
+                         most_rows: int = MOST_ROWS) -> DataFrame:
+    """Writes a schedule as the dated planning workbook ``PCB_GANTT_<date>.xlsx`` and returns its rows as read back.
+
+    The workbook has the schedule in order of ``_pos`` and both lookups, so it can be the next run's input. Slots beyond
+    the last sheet row go on in further files. The lookups must fit a sheet, so the driver may hold them."""
+    day = as_date(as_of).isoformat()
+    ranked = segmented_rank(materialize(schedule.select("_pos", *PLAN_COLUMNS)), [], pos_bucket(), [F.col("_pos")], "__rank")
+    rows = ranked.select((F.col("__rank") - 1).cast("long").alias("__row"), *PLAN_COLUMNS)
+    top = [(DATE_ROW, [None] * DATE_COLUMN + [day]), (PLAN_LAYOUT.header_row, PLAN_HEADERS)]
+
+    def lookup(table: DataFrame, layout: SheetLayout) -> list:
+        found = table.orderBy("_pos").select(*[n for n, _ in layout.columns]).limit(MOST_ROWS).collect()
+        if len(found) == MOST_ROWS:
+            raise ValueError(f"too many rows for sheet {layout.sheet!r}")
+        return [layout.headers, *map(tuple, found)]
+
+    others = {SHORTCUTS_LAYOUT.sheet: lookup(shortcuts, SHORTCUTS_LAYOUT), WORKDAYS_LAYOUT.sheet: lookup(workdays, WORKDAYS_LAYOUT)}
+    place = export_workbooks(rows, root, f"PCB_GANTT_{day}", PLAN_LAYOUT.sheet, top, others, most_rows)
+    files = schedule.sparkSession.read.format("binaryFile").load(place).select("path", "content")
+    found = decode_sheet(files, PLAN_LAYOUT)
+    return found.select(F.regexp_extract("path", "[^/]*$", 0).alias("file"), F.col("sheet_row").cast("long").alias("_pos"), *PLAN_COLUMNS)
