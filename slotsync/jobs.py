@@ -12,6 +12,7 @@ publication is 2025-05-15.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,7 +20,9 @@ from pyspark.sql import functions as F
 
 from slotsync.plans import changes as ch
 from slotsync.plans import feed as fd
+from slotsync.plans import feed_sources as so
 from slotsync.plans import history as hi
+from slotsync.plans import intervals as iv
 from slotsync.plans import quality as qu
 from slotsync.plans import refresh as rf
 from slotsync.plans import stage_dates as sd
@@ -193,6 +196,10 @@ def slot_key_variants(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF, rul
     return ch.slot_key_variants(_changes(spark, folder, as_of, rules))
 
 
+def renumbered_slots(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF, min_score: int = 2, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    return ch.renumbered_slots(_changes(spark, folder, as_of, rules), min_score)
+
+
 def plan_key_problems(spark: SparkSession, folder: str) -> DataFrame:
     return ch.plan_key_problems(_t(spark, folder, "prev_plan"))
 
@@ -282,6 +289,11 @@ def fab_quarter_rollup(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF, ru
     return wl.fab_quarter_rollup(_schedule(spark, folder, as_of, rules, "fab_name", "build_qtr", "revenue"))
 
 
+def room_queue_forecast(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    schedule = _schedule(spark, folder, as_of, rules, "room", "build_qtr", "build_complete", "mfg_commit_date", *WORKDAY_COLUMNS)
+    return wl.room_queue_forecast(schedule, _t(spark, folder, "room_capacity"), as_of)
+
+
 # --- stage dates ----------------------------------------------------------------
 
 def slot_stage_calendar(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF, site: str = DEFAULT_SITE,
@@ -336,6 +348,24 @@ def snapshot_completeness(spark: SparkSession, folder: str) -> DataFrame:
     return hi.snapshot_completeness(_t(spark, folder, "plan_snapshots"))
 
 
+def quarter_keep_chance(spark: SparkSession, folder: str) -> DataFrame:
+    return hi.quarter_keep_chance(_t(spark, folder, "plan_snapshots"))
+
+
+def merge_plan_copies(spark: SparkSession, folder: str, base=DEFAULT_DIFF_DATES[0], left=DEFAULT_DIFF_DATES[1]) -> DataFrame:
+    """The snapshot of ``left`` and the current schedule, merged as edits of the snapshot of ``base``."""
+    return hi.merge_plan_copies(_t(spark, folder, "plan_snapshots"), _t(spark, folder, "prev_plan"), base, left)
+
+
+def plan_history_intervals(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """All snapshots as validity periods, in a history of their own unless ``root`` names an earlier one."""
+    return iv.plan_history_intervals(_t(spark, folder, "plan_snapshots"), root or job_dir(spark, "plan_history_intervals", uuid.uuid4().hex))
+
+
+def published_feed_sources(spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    return so.published_feed_sources(_t(spark, folder, "plan_snapshots"), *_inputs(spark, folder), rules)
+
+
 # --- workbook files ------------------------------------------------------------
 
 def _files(spark: SparkSession, folder: str) -> DataFrame:

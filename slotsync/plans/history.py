@@ -144,3 +144,40 @@ def snapshot_completeness(snapshots: DataFrame) -> DataFrame:
         F.when(first, F.lit(None)).otherwise(F.coalesce(F.col("new_vs_previous"), F.lit(0)))
         .cast("long").alias("new_vs_previous"),
         "stamp_mismatch")
+
+
+def merge_plan_copies(snapshots: DataFrame, right: DataFrame, base: dt.date | str, left: dt.date | str) -> DataFrame:
+    """Merges two copies of the schedule of ``base`` that were edited apart: the snapshot of ``left``, and ``right``.
+
+    A value that only one copy changed is taken; where both changed it differently, the right one is, and ``conflicts``
+    names the column. Slots of one copy only stay as they are; slots that neither copy has are gone."""
+    def side(rows: DataFrame, tag: str) -> DataFrame:
+        first = keep_first(drop_missing_keys(rows.select("_pos", *PLAN_COLUMNS)), "slot_id", ["_pos"])
+        return first.select("slot_id", F.lit(True).alias(f"in_{tag}"), *[F.col(c).alias(f"{tag}_{c}") for c in PLAN_COLUMNS[1:]])
+
+    published = lambda day: snapshots.filter(F.col("snapshot_date") == F.lit(as_date(day)))
+    both = side(published(left), "l").join(side(right, "r"), "slot_id", "full_outer").join(side(published(base), "b"), "slot_id", "left")
+    shared = F.col("in_l").isNotNull() & F.col("in_r").isNotNull()
+    clash = lambda c: (shared & ~F.col(f"l_{c}").eqNullSafe(F.col(f"r_{c}")) & ~F.col(f"l_{c}").eqNullSafe(F.col(f"b_{c}"))
+                       & ~F.col(f"r_{c}").eqNullSafe(F.col(f"b_{c}")))
+    taken = lambda c: (F.when(F.col("in_r").isNull() | (shared & F.col(f"r_{c}").eqNullSafe(F.col(f"b_{c}"))), F.col(f"l_{c}")).otherwise(F.col(f"r_{c}")))
+    conflicts = F.array_compact(F.array(*[F.when(clash(c), F.lit(c)) for c in PLAN_COLUMNS[1:]]))
+    return both.select("slot_id", *[taken(c).alias(c) for c in PLAN_COLUMNS[1:]], conflicts.alias("conflicts"))
+
+
+def quarter_keep_chance(snapshots: DataFrame) -> DataFrame:
+    """Per product, the chance that a slot still keeps its first planned build quarter after a number of days.
+
+    This is the Kaplan-Meier estimate: slots that never slipped count for as long as they were watched. Each slot has one row
+    per publication, and each product one per number of days, so both windows stay small."""
+    idx = quarter_index(F.col("build_year"), F.col("build_quarter"))
+    seen = slot_quarter_history(snapshots).select("slot_id", "snapshot_date", "product", idx.alias("at")).dropna(subset=["at"])
+    start = F.first(F.struct("snapshot_date", "product", "at")).over(Window.partitionBy("slot_id").orderBy("snapshot_date"))
+    slots = (seen.withColumn("start", start).groupBy("slot_id", "start")
+             .agg(F.min(F.when(F.col("at") > F.col("start.at"), F.col("snapshot_date"))).alias("slip"), F.max("snapshot_date").alias("last")))
+    days = F.datediff(F.coalesce("slip", "last"), F.col("start.snapshot_date"))
+    counts = slots.groupBy(F.col("start.product").alias("product"), days.alias("days")).agg(F.count(F.lit(1)).alias("n"), F.count("slip").alias("slipped"))
+    later = Window.partitionBy("product").orderBy(F.desc("days"))
+    sooner = Window.partitionBy("product").orderBy("days")
+    risks = counts.withColumn("at_risk", F.sum("n").over(later)).filter("slipped > 0")
+    return risks.select("product", "days", "at_risk", "slipped", F.product(1 - F.col("slipped") / F.col("at_risk")).over(sooner).alias("keep_chance"))

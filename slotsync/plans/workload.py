@@ -9,11 +9,11 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from slotsync.functions import horizon_predicate, label_quarter, label_year, quarter_index, quarter_start
+from slotsync.functions import horizon_predicate, label_quarter, label_year, period_of, quarter_index, quarter_start
 from slotsync.operators.sequence import pos_bucket, segmented_rank
 from slotsync.schema import WORKDAY_COLUMNS
 from slotsync.session import materialize
@@ -152,3 +152,38 @@ def fab_quarter_rollup(schedule: DataFrame) -> DataFrame:
     agg = agg.filter((F.col("slots") > 0) | (F.col("__g") == 3))
     level = F.when(F.col("__g") == 0, "fab_quarter").when(F.col("__g") == 1, "fab").otherwise("total")
     return agg.select(level.alias("level"), "fab_name", "build_qtr", "slots", "revenue_slots")
+
+
+def room_queue_forecast(schedule: DataFrame, capacities: DataFrame, as_of: dt.date | str) -> DataFrame:
+    """The quarter in which each open slot is finished if its room builds one slot at a time, and whether that is after its commit date.
+
+    A room takes slots by due quarter, commit date and ``_pos``, and starts none before its due quarter. Workdays are added up
+    within each day of commit dates, then over days and over quarters, so no task orders a whole room."""
+    now, b, d = period_of(as_of), F.col("build_qtr"), F.col("mfg_commit_date")
+    last = capacities.groupBy("room").agg(F.max_by("workdays_per_quarter", "_pos").cast("long").alias("capacity")).filter("room <> '' and capacity > 0")
+    place = lambda year, quarter: year * 4 + quarter - 1
+    planned = place(label_year(b), label_quarter(b))
+    rows = (schedule.filter(label_quarter(b).between(1, 4) & ~F.col("build_complete").eqNullSafe("YES"))
+            .select("_pos", "slot_id", "room", d, planned.alias("planned"), F.greatest(planned, F.lit(place(now.year, now.quarter))).alias("due"),
+                    _total_wd().cast("long").alias("workdays"),
+                    F.coalesce(F.unix_date(F.to_date(d)).cast("long"), F.lit(_UNDATED_BUCKET_BASE) + pos_bucket()).alias("bucket"))
+            .filter("planned is not null and workdays > 0").join(last, "room"))
+    rows = materialize(rows)
+    days = rows.groupBy("room", "capacity", "due", "bucket").agg(F.sum("workdays").alias("sum"))
+    earlier = Window.partitionBy("room", "due").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
+    carried = days.select("room", "due", "bucket", F.coalesce(F.sum("sum").over(earlier), F.lit(0)).alias("carried"))
+    # A quarter's queue starts when the quarter does, or when the work of earlier ones is done: at the latest time that any
+    # earlier quarter's start and all work from then on lead to.
+    quarters = days.groupBy("room", "capacity", "due").agg(F.sum("sum").alias("sum"))
+    before = F.coalesce(F.sum("sum").over(Window.partitionBy("room").orderBy("due").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    starts = (quarters.withColumn("before", before)
+              .withColumn("free", F.max(F.col("due") * F.col("capacity") - F.col("before")).over(Window.partitionBy("room").orderBy("due")) + F.col("before"))
+              .select("room", "due", "free"))
+    local = F.sum("workdays").over(Window.partitionBy("room", "due", "bucket").orderBy(d.asc_nulls_last(), "_pos").rowsBetween(Window.unboundedPreceding, 0))
+    done = rows.withColumn("local", local).join(carried, ["room", "due", "bucket"]).join(starts, ["room", "due"])
+    finish = F.floor((F.col("free") + F.col("carried") + F.col("local") - 1) / F.col("capacity"))
+    year, quarter = lambda at: F.floor(at / 4).cast("int"), lambda at: (at % 4 + 1).cast("int")
+    done = done.withColumn("finish", finish)
+    return done.select("slot_id", "room", year(F.col("planned")).alias("build_year"), quarter(F.col("planned")).alias("build_quarter"), "workdays",
+                       year(F.col("finish")).alias("finish_year"), quarter(F.col("finish")).alias("finish_quarter"),
+                       (F.col("finish") > place(F.year(d), F.quarter(d))).alias("misses_commit"))
