@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -411,35 +411,38 @@ def export_plan_workbook(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF,
 FEED_FILE = "slot_feed.parquet"
 
 
-def _feed_source(spark: SparkSession, folder: str, name: str, *params: object) -> tuple[str, str | None, str]:
-    """Where to stream the feed from: a folder, the file name to watch for (null: all), and the progress folder.
+def _stream(spark: SparkSession, folder: str, name: str, params: tuple, run: Callable[[str, str | None, str], DataFrame]) -> DataFrame:
+    """Runs a stream over the feed: ``run`` gets the folder to watch, the file name to watch for (null: all) and the
+    progress folder.
 
-    A feed stored as a folder is streamed from there, and its progress is named after the folder, so part
-    files that arrive later are added to what was read. Spark can't stream a single file, so its parent is
-    watched, and progress is named after the file's size and change time: a rewritten file starts anew."""
-    feed = f"{folder.rstrip('/')}/{FEED_FILE}"
-    found = spark.read.format("binaryFile").load(feed).select("path", "modificationTime", "length").take(1)
-    if found and found[0]["path"].rstrip("/").endswith(f"/{FEED_FILE}"):
-        return folder.rstrip("/"), FEED_FILE, job_dir(spark, name, fs.run_key(feed, tuple(found[0]), *params))
-    return feed, None, job_dir(spark, name, fs.run_key(feed, *params))
+    Spark can't stream a single file, so for a feed stored as one its parent is watched. Progress goes on when files were
+    only added, and starts anew when a file that was there before has changed or is gone."""
+    feed, root = f"{folder.rstrip('/')}/{FEED_FILE}", job_dir(spark, name, fs.run_key(folder.rstrip("/"), *params))
+    listed = lambda: spark.read.format("binaryFile").load(feed).select("path", "modificationTime", "length")
+    found = listed().take(1)
+    single = bool(found) and found[0]["path"].rstrip("/").endswith(f"/{FEED_FILE}")
+    current = fs.run_to_resume(listed(), root)
+    fs.note_files(listed(), root, current)
+    result = run(folder.rstrip("/") if single else feed, FEED_FILE if single else None, f"{root}/{current}")
+    # Files that arrived meanwhile may have been read as well.
+    fs.note_files(listed(), root, current)
+    return result
 
 
 def stream_label_check(spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    source, glob, state = _feed_source(spark, folder, "stream_label_check", rules)
-    return fs.stream_label_check(spark, source, f"{state}/quarantine", f"{state}/checkpoint", rules, file_glob=glob)
+    return _stream(spark, folder, "stream_label_check", (rules,), lambda source, glob, state: fs.stream_label_check(
+        spark, source, f"{state}/quarantine", f"{state}/checkpoint", rules, file_glob=glob))
 
 
-def stream_revenue_slot_counts(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF,
-                               rules: Rules = DEFAULT_RULES) -> DataFrame:
-    source, glob, state = _feed_source(spark, folder, "stream_revenue_slot_counts", as_of, rules)
-    return fs.stream_revenue_slot_counts(spark, source, as_of, state, rules, file_glob=glob)
+def stream_revenue_slot_counts(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    return _stream(spark, folder, "stream_revenue_slot_counts", (as_of, rules), lambda source, glob, state: fs.stream_revenue_slot_counts(
+        spark, source, as_of, state, rules, file_glob=glob))
 
 
 def stream_feed_into_plan(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    source, glob, state = _feed_source(spark, folder, "stream_feed_into_plan", as_of, rules)
-    return fs.stream_feed_into_plan(
-        spark, source, _t(spark, folder, "product_shortcuts"), _t(spark, folder, "stage_workdays"),
-        _t(spark, folder, "prev_plan"), as_of, state, f"{state}/snapshots", rules, file_glob=glob)
+    return _stream(spark, folder, "stream_feed_into_plan", (as_of, rules), lambda source, glob, state: fs.stream_feed_into_plan(
+        spark, source, _t(spark, folder, "product_shortcuts"), _t(spark, folder, "stage_workdays"), _t(spark, folder, "prev_plan"), as_of,
+        state, f"{state}/snapshots", rules, file_glob=glob))
 
 
 __all__ = ["DEFAULT_AS_OF", "DEFAULT_DIFF_DATES", "FEED_FILE"] + sorted(

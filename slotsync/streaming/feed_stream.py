@@ -18,6 +18,7 @@ from __future__ import annotations
 
 import datetime as dt
 import hashlib
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -60,6 +61,29 @@ def run_key(*parts: object) -> str:
     return hashlib.sha1("|".join(map(str, parts)).encode()).hexdigest()[:16]
 
 
+SEEN = "path string, modificationTime timestamp, length long, run string, seen_at timestamp"
+
+
+def note_files(files: DataFrame, root: str, run: str) -> None:
+    """Enters the feed files (path, modificationTime, length) that a run of the stream may have read."""
+    now = dt.datetime.now(dt.timezone.utc)
+    files.select("path", "modificationTime", "length", F.lit(run).alias("run"), F.lit(now).alias("seen_at")).write.mode("append").parquet(f"{root}/seen")
+
+
+def run_to_resume(files: DataFrame, root: str) -> str:
+    """The name of the run whose progress still holds: the last one, or a new one if a file it knew is gone or changed.
+
+    Rows of a rewritten feed thus never mix with those of the files before. Added files change nothing."""
+    spark = files.sparkSession
+    spark.createDataFrame([], SEEN).write.mode("append").parquet(f"{root}/seen")
+    seen = spark.read.schema(SEEN).parquet(f"{root}/seen")
+    last = seen.agg(F.max_by("run", F.struct("seen_at", "run"))).first()[0]
+    known = seen.filter(F.col("run") == F.lit(last)).select("path", "modificationTime", "length")
+    if last is None or not known.subtract(files.select("path", "modificationTime", "length")).isEmpty():
+        last = uuid.uuid4().hex
+    return last
+
+
 def _run(writer, available_now: bool):
     q = (writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")).start()
     if available_now:

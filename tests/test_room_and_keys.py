@@ -108,11 +108,16 @@ def test_streams_read_a_feed_stored_as_a_folder(spark, scratch):
     for name in os.listdir(whole):
         if name != "slot_feed.parquet":
             os.symlink(os.path.join(whole, name), os.path.join(scratch, name))
-    spark.read.parquet(f"{whole}/slot_feed.parquet").repartition(3).write.parquet(f"{scratch}/slot_feed.parquet")
-    for stream, batch in ((jobs.stream_revenue_slot_counts, jobs.revenue_slots_by_family),
-                          (jobs.stream_feed_into_plan, jobs.refresh_plan), (jobs.stream_label_check, jobs.check_quarter_labels)):
-        got, want = stream(spark, scratch), batch(spark, whole)
-        assert rows(got.select(*want.columns)) == rows(want)
+    feed, place = spark.read.parquet(f"{whole}/slot_feed.parquet"), f"{scratch}/slot_feed.parquet"
+    pairs = ((jobs.stream_revenue_slot_counts, jobs.revenue_slots_by_family), (jobs.stream_feed_into_plan, jobs.refresh_plan),
+             (jobs.stream_label_check, jobs.check_quarter_labels))
+    # First half the feed, then all of it, then a folder written anew with other rows.
+    for rows_of, mode in ((feed.filter("_pos % 2 = 0"), "overwrite"), (feed.filter("_pos % 2 = 1"), "append"), (feed.filter("_pos % 3 = 0"), "overwrite")):
+        rows_of.repartition(2).write.mode(mode).parquet(place)
+        # The others share the way files are tracked, so they run once.
+        for stream, batch in pairs if mode == "append" else pairs[:1]:
+            got, want = stream(spark, scratch), batch(spark, scratch)
+            assert rows(got.select(*want.columns)) == rows(want), (stream.__name__, mode)
 
 
 def test_reports_read_only_their_columns(spark):
