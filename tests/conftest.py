@@ -15,7 +15,7 @@ def spark():
     session = builder.getOrCreate()
     session.sparkContext.setLogLevel("ERROR")
     if not (session.conf.get("spark.checkpoint.dir", None) or session.sparkContext.getCheckpointDir()):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="slotsync-tests-"))
+        session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="slotsync-tests-"))
     yield session
 
 
