@@ -12,6 +12,7 @@ from functools import cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -73,15 +74,11 @@ def likeness(a: Column, b: Column) -> Column:
     aren't (0), and a null one gives null."""
     @F.arrow_udf("double")
     def run(left: pa.Array, right: pa.Array) -> pa.Array:
-        out = []
-        for x, y in zip(left.to_pylist(), right.to_pylist()):
-            if x is None or y is None:
-                out.append(None)
-            elif not x or not y:
-                out.append(float(x == y))
-            else:
-                same = np.count_nonzero(np.frombuffer(x.encode(), np.uint8) == np.frombuffer(y.encode(), np.uint8)) / BINS
-                out.append(float(max(0.0, (same - 0.5 ** BITS) / (1 - 0.5 ** BITS))))
-        return pa.array(out, pa.float64())
+        both = pc.fill_null(pc.and_(pc.greater(pc.binary_length(left), 0), pc.greater(pc.binary_length(right), 0)), False)
+        x, y = (np.frombuffer("".join(side.filter(both).to_pylist()).encode(), np.uint8).reshape(-1, BINS) for side in (left, right))
+        same = (x == y).mean(axis=1)
+        near = np.maximum(0.0, (same - 0.5 ** BITS) / (1 - 0.5 ** BITS))
+        # Where one is empty, only another empty one is like it; nulls stay null.
+        return pc.replace_with_mask(pc.equal(left, right).cast(pa.int8()).cast(pa.float64()), both, pa.array(near, pa.float64()))
 
     return run(a, b)
