@@ -113,37 +113,24 @@ def snapshot_completeness(snapshots: DataFrame) -> DataFrame:
     """Per snapshot date: rows, slots, slots lost and gained against the
     previous date, and rows whose stamp disagrees with the date.
 
-    The list of publication dates is small (one entry per publication), so
-    it is taken to the driver to pair each date with the one before it."""
-    dates = [r[0] for r in snapshots.select("snapshot_date").distinct().orderBy("snapshot_date").collect()]
-    per_date = snapshots.groupBy("snapshot_date").agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.count_if(~F.coalesce(F.col("as_of") == F.date_format("snapshot_date", "yyyy-MM-dd"), F.lit(False)))
-        .alias("stamp_mismatch"))
-    pairs = drop_missing_keys(snapshots.select("snapshot_date", "slot_id")).distinct()
-    slots = pairs.groupBy("snapshot_date").agg(F.count(F.lit(1)).alias("slots"))
-    if len(dates) > 1:
-        following = F.create_map(*[F.lit(x) for a, b in zip(dates, dates[1:]) for x in (a, b)])
-        shifted = pairs.select(following[F.col("snapshot_date")].alias("snapshot_date"), "slot_id") \
-            .filter(F.col("snapshot_date").isNotNull())
-        cur = pairs.select("snapshot_date", "slot_id", F.lit(True).alias("__cur"))
-        prev = shifted.select("snapshot_date", "slot_id", F.lit(True).alias("__prev"))
-        j = cur.join(prev, ["snapshot_date", "slot_id"], "full_outer")
-        moves = j.groupBy("snapshot_date").agg(
-            F.count_if(F.col("__cur").isNull()).alias("missing_from_previous"),
-            F.count_if(F.col("__prev").isNull()).alias("new_vs_previous"))
-    else:
-        moves = per_date.select("snapshot_date", F.lit(0).cast("long").alias("missing_from_previous"),
-                                F.lit(0).cast("long").alias("new_vs_previous")).limit(0)
-    out = per_date.join(slots, "snapshot_date", "left").join(moves, "snapshot_date", "left")
-    first = F.col("snapshot_date") == F.lit(dates[0]) if dates else F.lit(False)
-    return out.select(
-        "snapshot_date", "rows", F.coalesce(F.col("slots"), F.lit(0)).cast("long").alias("slots"),
-        F.when(first, F.lit(None)).otherwise(F.coalesce(F.col("missing_from_previous"), F.lit(0)))
-        .cast("long").alias("missing_from_previous"),
-        F.when(first, F.lit(None)).otherwise(F.coalesce(F.col("new_vs_previous"), F.lit(0)))
-        .cast("long").alias("new_vs_previous"),
-        "stamp_mismatch")
+    Rows are first reduced to one per date and slot. A slot is new if its date before isn't the
+    publication before, and lost if its next date isn't the next publication."""
+    numbered = snapshots.select("snapshot_date").distinct().withColumn(
+        "__at", F.row_number().over(Window.orderBy("snapshot_date")))
+    stamped = F.coalesce(F.col("as_of") == F.date_format("snapshot_date", "yyyy-MM-dd"), F.lit(False))
+    slots = (snapshots.groupBy("snapshot_date", "slot_id")
+             .agg(F.count(F.lit(1)).alias("rows"), F.count_if(~stamped).alias("stamp_mismatch"))
+             .join(numbered, "snapshot_date"))
+    named, by_slot = F.coalesce(F.col("slot_id") != "", F.lit(False)), Window.partitionBy("slot_id").orderBy("__at")
+    follows = F.coalesce(F.lag("__at").over(by_slot) == F.col("__at") - 1, F.lit(False))
+    stays = F.coalesce(F.lead("__at").over(by_slot) == F.col("__at") + 1, F.lit(False))
+    dates = (slots.select("*", named.alias("__named"), (named & ~follows).alias("__new"), (named & ~stays).alias("__lost"))
+             .groupBy("snapshot_date").agg(
+                 F.sum("rows").alias("rows"), F.count_if("__named").alias("slots"), F.count_if("__new").alias("__new"),
+                 F.count_if("__lost").alias("__lost"), F.sum("stamp_mismatch").alias("stamp_mismatch")))
+    lost = F.lag("__lost").over(Window.orderBy("snapshot_date"))
+    return dates.select("snapshot_date", "rows", "slots", lost.alias("missing_from_previous"),
+                        F.when(lost.isNotNull(), F.col("__new")).alias("new_vs_previous"), "stamp_mismatch")
 
 
 def merge_plan_copies(snapshots: DataFrame, right: DataFrame, base: dt.date | str, left: dt.date | str) -> DataFrame:
