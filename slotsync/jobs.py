@@ -25,6 +25,7 @@ from slotsync.plans import history as hi
 from slotsync.plans import intervals as iv
 from slotsync.plans import quality as qu
 from slotsync.plans import refresh as rf
+from slotsync.plans import slot_sketches as sk
 from slotsync.plans import stage_dates as sd
 from slotsync.plans import workbooks as wb
 from slotsync.plans import workload as wl
@@ -348,6 +349,13 @@ def snapshot_completeness(spark: SparkSession, folder: str) -> DataFrame:
     return hi.snapshot_completeness(_t(spark, folder, "plan_snapshots"))
 
 
+def approx_slots_over_publications(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Stores a sketch of every snapshot, in a place of its own unless ``root`` names one, and counts slots by them."""
+    root = root or job_dir(spark, "slot_sketches", uuid.uuid4().hex)
+    sk.add_slot_sketches(_t(spark, folder, "plan_snapshots"), root)
+    return sk.approx_slots_over_publications(sk.read_slot_sketches(spark, root))
+
+
 def quarter_keep_chance(spark: SparkSession, folder: str) -> DataFrame:
     return hi.quarter_keep_chance(_t(spark, folder, "plan_snapshots"))
 
