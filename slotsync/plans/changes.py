@@ -8,15 +8,13 @@ the merge.
 from __future__ import annotations
 
 import datetime as dt
-from functools import reduce
-from itertools import combinations
-from operator import and_
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from slotsync.functions import differs, in_period_flag
+from slotsync.operators.matching import closest_pairs
 from slotsync.schema import FEED_OWNED, WORKDAY_COLUMNS
 
 # Columns that a slot is expected to keep under a new id.
@@ -117,21 +115,10 @@ def renumbered_slots(changes: DataFrame, min_score: int = 2) -> DataFrame:
     """Planned slots that the feed seems to carry under a new id: pairs of a slot it no longer has and one it added.
 
     Both have the same site and product, and agree in at least ``min_score`` of the MATCHED columns and in more than
-    either does with any other slot. Slots meet only where such a set of columns agrees, never site by site."""
+    either does with any other slot."""
     day = F.date_format("mfg_commit_date", "yyyy-MM-dd")
-    values = F.array(*[F.nullif(day if c == "mfg_commit_date" else F.col(c), F.lit("")) for c in MATCHED])
-    rows = changes.filter("fab_name <> '' and product <> '' and slot_id <> ''").select("slot_id", "fab_name", "product", "action", values.alias("values"))
-    sets = list(combinations(range(len(MATCHED)), min_score))
-    blocks = F.array_compact(F.array(*[
-        F.when(reduce(and_, [F.col("values")[i].isNotNull() for i in chosen], F.lit(True)),
-               F.struct(F.lit(n).alias("set"), F.array(*[F.col("values")[i] for i in chosen]).cast("array<string>").alias("of"))) for n, chosen in enumerate(sets)]))
-    side = lambda action, name: (rows.filter(F.col("action") == action)
-                                 .select(F.col("slot_id").alias(name), F.col("values").alias(f"{name}_values"), "fab_name", "product", F.explode(blocks).alias("block")))
-    pairs = side("kept", "old_slot_id").join(side("inserted", "new_slot_id"), ["fab_name", "product", "block"]).drop("block", "fab_name", "product").distinct()
-    agreeing = F.array_compact(F.array(*[F.when(F.col("old_slot_id_values")[i] == F.col("new_slot_id_values")[i], F.lit(c)) for i, c in enumerate(MATCHED)]))
-    scored = pairs.select("old_slot_id", "new_slot_id", agreeing.alias("agreeing")).withColumn("score", F.size("agreeing"))
-    for slot in ("old_slot_id", "new_slot_id"):
-        scored = (scored.withColumn(f"{slot}_rank", F.rank().over(Window.partitionBy(slot).orderBy(F.desc("score"))))
-                  .withColumn(f"{slot}_ties", F.count(F.lit(1)).over(Window.partitionBy(slot, "score"))))
-    best = " and ".join(f"{slot}_{test} = 1" for slot in ("old_slot_id", "new_slot_id") for test in ("rank", "ties"))
-    return scored.filter(best).select("old_slot_id", "new_slot_id", "score", "agreeing")
+    rows = changes.filter("action in ('kept', 'inserted') and fab_name <> '' and product <> '' and slot_id <> ''").select(
+        F.col("slot_id").alias("id"), (F.col("action") == "inserted").alias("added"), "fab_name", "product",
+        *[F.nullif(day if c == "mfg_commit_date" else F.col(c), F.lit("")).alias(c) for c in MATCHED])
+    return closest_pairs(rows, ["fab_name", "product"], MATCHED, min_score).select(
+        F.col("old_id").alias("old_slot_id"), F.col("new_id").alias("new_slot_id"), F.size("agreeing").alias("score"), "agreeing")
