@@ -17,7 +17,7 @@ from slotsync.plans.refresh import refresh_plan
 from slotsync.rules import DEFAULT_RULES, Rules
 from slotsync.schema import PLAN_COLUMNS, PLAN_TYPES, RAW_DURATION_COLUMNS
 from slotsync.session import materialize
-from slotsync.sources.workbook import SheetLayout, decode_sheet, decode_sheets, files_under, global_positions
+from slotsync.sources.workbook import SheetLayout, decode_large_sheet, decode_sheet, decode_sheets, files_under, global_positions
 from slotsync.sources.workbook_writer import MOST_ROWS, export_workbooks
 
 EXPORT_PREFIX = "exports/"
@@ -184,6 +184,6 @@ def export_plan_workbook(schedule: DataFrame, shortcuts: DataFrame, workdays: Da
 
     others = {SHORTCUTS_LAYOUT.sheet: lookup(shortcuts, SHORTCUTS_LAYOUT), WORKDAYS_LAYOUT.sheet: lookup(workdays, WORKDAYS_LAYOUT)}
     place = export_workbooks(rows, root, f"PCB_GANTT_{day}", PLAN_LAYOUT.sheet, top, others, most_rows)
-    files = schedule.sparkSession.read.format("binaryFile").load(place).select("path", "content")
-    found = decode_sheet(files, PLAN_LAYOUT)
+    files = schedule.sparkSession.read.format("binaryFile").load(place).select("path", "length")
+    found = decode_large_sheet(files, PLAN_LAYOUT)
     return found.select(F.regexp_extract("path", "[^/]*$", 0).alias("file"), F.col("sheet_row").cast("long").alias("_pos"), *PLAN_COLUMNS)

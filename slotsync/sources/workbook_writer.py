@@ -11,22 +11,27 @@ import datetime as dt
 import re
 import uuid
 import zipfile
-from collections import deque
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from itertools import chain
 from xml.sax.saxutils import escape
 
-import pandas as pd
-from pyarrow import NativeFile, fs
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyarrow import NativeFile
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from slotsync.sources.workbook import located
+
 MOST_ROWS = 1 << 20
 EXPORTED = "name string, run string, exported_at timestamp"
 _MAIN = "http://schemas.openxmlformats.org/spreadsheetml/2006/main"
 _LINKS = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
 _PACKAGE = "http://schemas.openxmlformats.org/package/2006"
 _TYPES = "application/vnd.openxmlformats-officedocument.spreadsheetml"
-_EPOCH = dt.datetime(1899, 12, 30)
+# Dates are numbers of days since 1899-12-30, which lies this many days before 1970.
+_DAYS_TO_1970 = 25_569
+_DAY = 86_400_000_000
 # XML can't hold these; workbooks write them as _x0007_ and the like.
 _CONTROL = re.compile("[\x00-\x08\x0b\x0c\x0e-\x1f￾￿]")
 
@@ -40,17 +45,46 @@ def letters(column: int) -> str:
     return name
 
 
-def cell(column: str, row: int, value: object) -> str:
-    """One cell; blank text and missing values have none. Dates are day numbers in a date format."""
-    if value is None or value == "" or value is pd.NaT or value != value:
-        return ""
-    if isinstance(value, str):
-        text = escape(_CONTROL.sub(lambda c: f"_x{ord(c[0]):04X}_", value), {"\r": "&#13;"})
-        return f'<c r="{column}{row}" t="inlineStr"><is><t xml:space="preserve">{text}</t></is></c>'
-    if isinstance(value, dt.date):
-        moment = value if isinstance(value, dt.datetime) else dt.datetime.combine(value, dt.time())
-        return f'<c r="{column}{row}" s="1"><v>{(moment.replace(tzinfo=None) - _EPOCH) / dt.timedelta(days=1)!r}</v></c>'
-    return f'<c r="{column}{row}"><v>{int(value)}</v></c>'
+def _escaped(texts: pa.Array) -> pa.Array:
+    """Texts as they stand in XML."""
+    if pc.any(pc.match_substring_regex(texts, _CONTROL.pattern)).as_py():
+        texts = pa.array([t and _CONTROL.sub(lambda c: f"_x{ord(c[0]):04X}_", t) for t in texts.to_pylist()], pa.string())
+    if pc.any(pc.match_substring_regex(texts, "[&<>\r]")).as_py():
+        for plain, safe in (("&", "&amp;"), ("<", "&lt;"), (">", "&gt;"), ("\r", "&#13;")):
+            texts = pc.replace_substring(texts, plain, safe)
+    return texts
+
+
+def _cells(column: str, numbers: pa.Array, values: pa.Array) -> pa.Array:
+    """The cells of one column; blank text and missing values have none. Dates are day numbers in a date format."""
+    kind, start, end = values.type, "><v>", "</v></c>"
+    if pa.types.is_string(kind):
+        values = _escaped(pc.if_else(pc.equal(values, ""), None, values))
+        start, end = ' t="inlineStr"><is><t xml:space="preserve">', "</t></is></c>"
+    elif pa.types.is_date32(kind):
+        values, start = pc.add(values.cast(pa.int32()), _DAYS_TO_1970), ' s="1"><v>'
+    elif pa.types.is_timestamp(kind):
+        since = pc.add(values.cast(pa.timestamp("us", kind.tz)).cast(pa.int64()), _DAYS_TO_1970 * _DAY)
+        values, start = pc.divide(since.cast(pa.float64(), safe=False), float(_DAY)), ' s="1"><v>'
+    elif not pa.types.is_null(kind):
+        values = values.cast(pa.int64())
+    return pc.binary_join_element_wise(f'<c r="{column}', numbers, f'"{start}', values.cast(pa.string()), end, "")
+
+
+def sheet_rows(numbers: pa.Array, columns: Iterable[pa.Array]) -> bytes:
+    """The XML of sheet rows with the given numbers. All rows are put together at once, column by column."""
+    numbers = numbers.cast(pa.string())
+    cells = [_cells(letters(i), numbers, values) for i, values in enumerate(columns)]
+    rows = pc.binary_join_element_wise('<row r="', numbers, '">', *cells, "</row>", "", null_handling="replace", null_replacement="")
+    return "".join(rows.to_pylist()).encode()
+
+
+def _small_sheet(rows: Sequence[Sequence]) -> Iterator[bytes]:
+    """A header and the rows below it."""
+    header, *rest = rows
+    yield sheet_rows(pa.array([1]), [pa.array([v]) for v in header])
+    if rest:
+        yield sheet_rows(pa.array(range(2, len(rows) + 1)), [pa.array(values) for values in zip(*rest)])
 
 
 def _parts(sheets: Sequence[str]) -> dict[str, str]:
@@ -70,23 +104,22 @@ def _parts(sheets: Sequence[str]) -> dict[str, str]:
                          f'<cellStyleXfs count="1"><xf/></cellStyleXfs><cellXfs count="2"><xf/><xf numFmtId="14" applyNumberFormat="1"/></cellXfs></styleSheet>'}
 
 
-def write_workbook(target, sheets: Mapping[str, Iterator[tuple[int, Sequence]]]) -> None:
-    """Writes sheets of (row number, values) to a binary stream, row by row."""
+def write_workbook(target, sheets: Mapping[str, Iterable[bytes]]) -> None:
+    """Writes sheets, given as consecutive parts of their rows' XML, to a binary stream."""
     with zipfile.ZipFile(target, "w", zipfile.ZIP_DEFLATED) as book:
         for name, text in _parts(list(sheets)).items():
             book.writestr(name, f'<?xml version="1.0" encoding="UTF-8" standalone="yes"?>{text}')
         for i, rows in enumerate(sheets.values(), 1):
             with book.open(f"xl/worksheets/sheet{i}.xml", "w", force_zip64=True) as sheet:
                 sheet.write(f'<?xml version="1.0" encoding="UTF-8" standalone="yes"?><worksheet xmlns="{_MAIN}"><sheetData>'.encode())
-                for number, values in rows:
-                    cells = "".join(cell(letters(c), number, v) for c, v in enumerate(values))
-                    sheet.write(f'<row r="{number}">{cells}</row>'.encode("utf-8", "replace"))
+                for part in rows:
+                    sheet.write(part)
                 sheet.write(b"</sheetData></worksheet>")
 
 
 def create(path: str) -> NativeFile:
     """A new file on the file system that the path names, with its folder."""
-    system, place = fs.FileSystem.from_uri(re.sub("^(file:)?/+", "file:///", path))
+    system, place = located(path)
     system.create_dir(place.rsplit("/", 1)[0], recursive=True)
     return system.open_output_stream(place)
 
@@ -100,37 +133,27 @@ def export_workbooks(rows: DataFrame, root: str, name: str, sheet: str, top: Seq
     repeats. Returns the folder of the finished files."""
     run, first = uuid.uuid4().hex, max(n for n, _ in top) + 1
     place, room, columns = f"{root.rstrip('/')}/runs/{run}", most_rows - first + 1, [c for c in rows.columns if c != "__row"]
-    small = {title: list(enumerate(values, 1)) for title, values in others.items()}
-
-    def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        def lines(number: int, found: dict) -> Iterator[tuple[int, Sequence]]:
-            """The rows of one file; the batch that starts the next one is left in ``found``."""
-            yield from top
-            while found["rows"] and found["rows"][0][0] // room == number:
-                at, *values = found["rows"].popleft()
-                yield first + at % room, values
-                if not found["rows"]:
-                    found["rows"] = following()
-
-        def following() -> deque:
-            batch = next((b for b in batches if len(b)), None)
-            return deque() if batch is None else deque(zip(*[batch[c].astype(object).where(batch[c].notna(), None).tolist() for c in ["__row", *columns]]))
-
-        found = {"rows": following()}
-        while found["rows"]:
-            number = found["rows"][0][0] // room
-            file = f"{name}.xlsx" if number == 0 else f"{name}_{number + 1}.xlsx"
-            with create(f"{place}/{file}") as target:
-                write_workbook(target, {sheet: lines(number, found), **{title: iter(values) for title, values in small.items()}})
-            yield pd.DataFrame({"file": [file]})
+
+    def write_file(number: int, parts: Iterable[pa.RecordBatch]) -> str:
+        file = f"{name}.xlsx" if number == 0 else f"{name}_{number + 1}.xlsx"
+        head = (sheet_rows(pa.array([n]), [pa.array([v]) for v in values]) for n, values in top)
+        body = (sheet_rows(pc.add(part["__row"], first - number * room), [part[c] for c in columns]) for part in parts)
+        with create(f"{place}/{file}") as target:
+            write_workbook(target, {sheet: chain(head, body), **{title: _small_sheet(values) for title, values in others.items()}})
+        return file
+
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        filled = (b for b in batches if b.num_rows)
+        for batch in filled:
+            yield pa.RecordBatch.from_pydict({"file": [write_file(batch["__row"][0].as_py() // room, chain([batch], filled))]})
 
     spark = rows.sparkSession
     files = rows.withColumn("__file", F.floor(F.col("__row") / room).cast("int"))
     count = (files.agg(F.max("__file")).first()[0] or 0) + 1
-    done = files.repartitionById(count, F.col("__file")).sortWithinPartitions("__row").select("__row", *columns).mapInPandas(write, "file string").count()
+    # Each file's rows are one partition.
+    done = files.repartitionById(count, F.col("__file")).sortWithinPartitions("__row").select("__row", *columns).mapInArrow(write, "file string").count()
     if not done:
-        with create(f"{place}/{name}.xlsx") as target:
-            write_workbook(target, {sheet: iter(top), **{title: iter(values) for title, values in small.items()}})
+        write_file(0, [])
     entry = spark.createDataFrame([(name, run, dt.datetime.now(dt.timezone.utc))], EXPORTED)
     entry.coalesce(1).write.mode("append").parquet(f"{root.rstrip('/')}/exported")
     return place

@@ -9,9 +9,9 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from slotsync.plans.workbooks import SHORTCUTS_LAYOUT, WORKDAYS_LAYOUT, export_plan_workbook
+from slotsync.plans.workbooks import PLAN_LAYOUT, SHORTCUTS_LAYOUT, WORKDAYS_LAYOUT, export_plan_workbook
 from slotsync.schema import PLAN_COLUMNS, PLAN_SCHEMA
-from slotsync.sources.workbook import decode_sheet
+from slotsync.sources.workbook import decode_large_sheet, decode_sheet
 from slotsync.sources.workbook_writer import exported_folder
 from tests.fixtures import SHORTCUTS, WORKDAYS, plan_row, tables, ts
 
@@ -43,3 +43,19 @@ def test_failed_export_keeps_the_earlier_workbook(spark, scratch):
     assert exported_folder(spark, scratch, NAME) == before and os.listdir(before.removeprefix("file:")) == [f"{NAME}.xlsx"]
     assert export_plan_workbook(plan.limit(0), shortcuts, workdays, DAY, scratch).select(*PLAN_COLUMNS).count() == 0
     assert exported_folder(spark, scratch, NAME) != before
+
+
+def test_several_tasks_read_one_workbook(spark, scratch):
+    fabs = ["plain", "<&>\r\n", "\x07", " x ", None]
+    plan = spark.range(4000).select(*[{"_pos": F.col("id"), "slot_id": F.concat(F.lit("S"), "id"), "opt_wd": F.col("id") % 9,
+                                       "fab_name": F.element_at(F.array(*map(F.lit, fabs)), (F.col("id") % 5 + 1).cast("int")),
+                                       "room": F.repeat(F.lit("long text "), 100)}.get(f.name, F.lit(None)).cast(f.dataType).alias(f.name) for f in PLAN_SCHEMA])
+    _, shortcuts, workdays, _ = tables(spark)
+    export_plan_workbook(plan, shortcuts, workdays, DAY, scratch)
+    files = spark.read.format("binaryFile").load(exported_folder(spark, scratch, NAME))
+    length = files.first()["length"]
+    got = decode_large_sheet(files, PLAN_LAYOUT, task_bytes=length // 3 + 1)
+    assert got.select(F.spark_partition_id()).distinct().count() == 3
+    want = [(19 + i, f"S{i}", i % 9, "_x0007_" if i % 5 == 2 else fabs[i % 5]) for i in range(4000)]
+    for found in (got, decode_sheet(files, PLAN_LAYOUT)):
+        assert [tuple(r) for r in found.orderBy("sheet_row").select("sheet_row", "slot_id", "opt_wd", "fab_name").collect()] == want
