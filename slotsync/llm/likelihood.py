@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from slotsync.llm.gated_model import GatedModel
-from slotsync.llm.words import buffers, slices, word_hashes
+from slotsync.llm.words import buffers, find_hashes, slices, word_hashes
 from slotsync.session import materialize
 
 # Counts of words that make up at least one in FREQUENT tokens go to every task; the others are joined.
@@ -113,15 +113,15 @@ def text_likelihoods(df: DataFrame, key: str, text: str, training: Column) -> Da
     rare_weight = found[1] - frequent + found[0] - own + 1
     model = GatedModel.start(often[:own], ends, found[1] - frequent)
     unknown = model.rare
+    # Place -1, of a word that isn't in the table, is the last.
+    input_of = np.append(np.where(index < own, index, unknown), unknown).astype(np.int32)
+    log_of = np.append(logs, 0.0)
 
     def tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
         """Hashes, places in the table (or -1), model inputs, and the tokens before each text."""
         hashes, before = word_hashes(texts, lower=True)
-        if not len(table):
-            return hashes, np.full(len(hashes), -1), np.full(len(hashes), unknown), before
-        at = np.minimum(np.searchsorted(table, hashes), len(table) - 1)
-        at = np.where(table[at] == hashes, at, -1)
-        return hashes, at, np.where((at >= 0) & (index[at] < own), index[at], unknown), before
+        at = find_hashes(table, hashes)
+        return hashes, at, input_of[at], before
 
     def encoded(part: pa.Array) -> pa.Array:
         _, _, inputs, before = tokens(part)
@@ -139,23 +139,28 @@ def text_likelihoods(df: DataFrame, key: str, text: str, training: Column) -> Da
     kind = pa.struct([("n", pa.int64()), ("known", pa.int64()), ("base", pa.float64()), ("model", pa.float64()),
                       ("others", pa.list_(pa.int64()))])
 
-    def judge(part: pa.Array) -> pa.Array:
+    def judge(part: pa.Array) -> tuple[pa.Array, ...]:
+        """The fields of ``kind``, but for the model only what rare words add, and the model's inputs."""
         hashes, at, inputs, before = tokens(part)
         n, owner = np.diff(before), np.repeat(np.arange(len(part)), np.diff(before))
         seen = at >= 0
-        log = np.where(seen, logs[at] if len(logs) else 0.0, 0.0)
-        rare = inputs == unknown
+        log, rare = log_of[at], inputs == unknown
         add = lambda values: np.bincount(owner, values, minlength=len(part))
         base = add(log) + end_log - (n + 1) * base_log
-        by_model = model.score(inputs, before) / np.log(10) + add(np.where(rare, log - np.log10(rare_weight), 0.0))
+        by_rare = add(np.where(rare, log - np.log10(rare_weight), 0.0))
         others = np.concatenate(([0], np.cumsum(~seen)))[before]
-        return pa.StructArray.from_arrays(
-            [pa.array(n + 1), pa.array(add(seen).astype(np.int64) + (ends > 0)), pa.array(base), pa.array(by_model),
-             pa.ListArray.from_arrays(pa.array(others, pa.int32()), pa.array(hashes[~seen].view(np.int64)))], fields=list(kind))
+        return (pa.array(n + 1), pa.array(add(seen).astype(np.int64) + (ends > 0)), pa.array(base), pa.array(by_rare),
+                pa.ListArray.from_arrays(pa.array(others, pa.int32()), pa.array(hashes[~seen].view(np.int64))), pa.array(inputs))
 
     @F.arrow_udf("struct<n:bigint,known:bigint,base:double,model:double,others:array<bigint>>")
     def measure(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([judge(part) for part in slices(texts, SLICE_BYTES)] or [pa.nulls(0, kind)])
+        if not len(texts):
+            return pa.nulls(0, kind)
+        n, known, base, by_rare, others, inputs = map(pa.concat_arrays, zip(*[judge(part) for part in slices(texts, SLICE_BYTES)]))
+        # The model takes all texts at once: the more advance together, the less each of its steps costs.
+        before = np.concatenate(([0], np.cumsum(n.to_numpy() - 1)))
+        by_model = model.score(inputs.to_numpy(), before) / np.log(10) + by_rare.to_numpy()
+        return pa.StructArray.from_arrays([n, known, base, pa.array(by_model), others], fields=list(kind))
 
     scored = materialize(df.select(F.col(key).alias("__key"), measure(text).alias("s"))
                          .select("__key", "s.*", F.monotonically_increasing_id().alias("row")))

@@ -15,6 +15,8 @@ import pyarrow as pa
 SHINGLE_WORDS = 5
 # Bytes of text worked on together, so that temporaries stay in the processor's cache.
 SLICE_BYTES = 1 << 20
+# Words up to this size are hashed byte by byte, all words at once.
+SHORT_BYTES = 24
 
 _SPACE = np.zeros(256, dtype=bool)
 _SPACE[[0x20, *range(0x09, 0x0E)]] = True
@@ -86,18 +88,58 @@ def hash_spans(data: np.ndarray, first: np.ndarray, last: np.ndarray) -> np.ndar
     while start < len(first):
         stop = max(start + 1, int(np.searchsorted(last, first[start] + SLICE_BYTES, side="right")))
         lengths = last[start:stop] - first[start:stop]
-        heads = np.concatenate(([0], np.cumsum(lengths)[:-1]))
-        place = np.arange(lengths.sum()) - np.repeat(heads, lengths)
-        values = _BYTE[data[place + np.repeat(first[start:stop], lengths)]]
-        values *= _PLACE[place & 63]
-        # Only bytes beyond the 64th need it, so a word's hash never depends on the words beside it.
-        far = np.flatnonzero(place >= 64)
-        values[far] = mix(values[far] + (place[far] >> 6).astype(_U64))
-        out[start:stop] = mix(np.add.reduceat(values, heads) + lengths.astype(_U64))
+        # Longest first, so that the spans that have a byte at some place come before those that don't.
+        order = np.argsort((SHORT_BYTES + 1 - np.minimum(lengths, SHORT_BYTES + 1)).astype(np.uint8), kind="stable")
+        heads, sizes = first[start:stop][order], lengths[order]
+        long = int(np.count_nonzero(sizes > SHORT_BYTES))
+        total = np.zeros(len(order), dtype=_U64)
+        if long:
+            total[:long] = _sum_long(data, heads[:long], sizes[:long])
+        live = len(order) - np.cumsum(np.bincount(sizes[long:], minlength=SHORT_BYTES + 1)) - long
+        for place, count in enumerate(live[:SHORT_BYTES]):
+            if not count:
+                break
+            values = _BYTE * _PLACE[place]
+            total[long:long + count] += values.take(data.take(heads[long:long + count] + place))
+        total += sizes.astype(_U64)
+        out[start:stop][order] = mix(total)
         start = stop
     return out
 
 
+def _sum_long(data: np.ndarray, first: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """The sum of the values of each span's bytes, worked out for all bytes at once."""
+    heads = np.concatenate(([0], np.cumsum(lengths)[:-1]))
+    place = np.arange(lengths.sum()) - np.repeat(heads, lengths)
+    values = _BYTE[data[place + np.repeat(first, lengths)]]
+    values *= _PLACE[place & 63]
+    # Only bytes beyond the 64th need it, so a word's hash never depends on the words beside it.
+    far = np.flatnonzero(place >= 64)
+    values[far] = mix(values[far] + (place[far] >> 6).astype(_U64))
+    return np.add.reduceat(values, heads)
+
+
+def find_hashes(table: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    """The place of each hash in a sorted table of distinct ones, or -1.
+
+    Hashes are spread evenly, so their leading bits tell almost exactly where to look."""
+    if not len(table):
+        return np.full(len(hashes), -1)
+    bits = min(len(table).bit_length() + 2, 20)
+    shift = _U64(64 - bits)
+    before = np.concatenate(([0], np.cumsum(np.bincount((table >> shift).astype(np.int64), minlength=1 << bits))))
+    at = before.take((hashes >> shift).astype(np.int64))
+    padded = np.append(table, _U64(2 ** 64 - 1))
+    found = padded.take(at)
+    behind = np.flatnonzero(found < hashes)
+    while len(behind):
+        at[behind] += 1
+        found[behind] = now = padded.take(at[behind])
+        behind = behind[now < hashes[behind]]
+    at[(found != hashes) | (at == len(table))] = -1
+    return at
+
+
 def lower_ascii(data: np.ndarray) -> np.ndarray:
     """The bytes with A-Z as a-z."""
     table = np.arange(256, dtype=np.uint8)

@@ -27,7 +27,7 @@ from slotsync.llm.near_copies import near_copy_classes
 from slotsync.llm.quality import fit_quality, text_statistics
 from slotsync.llm.sharding import shard_rows
 from slotsync.llm.url_rules import judge_pages
-from slotsync.llm.words import word_hashes
+from slotsync.llm.words import find_hashes, word_hashes
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -58,6 +58,14 @@ def _shingles(text: str | None) -> set:
     return {tuple(w[i:i + 5]) for i in range(max(1, len(w) - 4))} if w else set()
 
 
+def test_hashes_are_found_where_they_stand():
+    every = np.sort(word_hashes(pa.array([" ".join(map(str, range(3000)))]))[0])
+    table = np.append(every[::3], np.uint64(2 ** 64 - 1))
+    assert find_hashes(table, every).tolist() == [i // 3 if i % 3 == 0 else -1 for i in range(3000)]
+    assert find_hashes(table, table[-1:]).tolist() == [1000] and find_hashes(table[:-1], table[-1:]).tolist() == [-1]
+    assert find_hashes(table[:0], every[:2]).tolist() == [-1, -1]
+
+
 def test_word_hashes_do_not_depend_on_neighbours():
     alone = word_hashes(pa.array(["short"]))[0]
     assert word_hashes(pa.array(["short " + "x" * 200]))[0][0] == alone[0]

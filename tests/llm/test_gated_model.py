@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 
-from slotsync.llm.gated_model import HIDDEN, GatedModel, class_bounds
+from slotsync.llm.gated_model import HIDDEN, SUM_ROWS, GatedModel, class_bounds, sums_by_key
 
 
 def _model(words: int = 40) -> GatedModel:
@@ -46,3 +46,28 @@ def test_slopes_match_finite_differences():
         way = draw.normal(0, 1, len(slope)).astype(np.float32)
         up, down = (model.filled(model.flat() + np.float32(e) * way) for e in (1e-3, -1e-3))
         assert abs((loss(up) - loss(down)) / 2e-3 - slope @ way) < 0.02 * np.abs(slope).sum() ** 0.5 + 0.01
+
+
+def test_rows_add_up_by_key_across_blocks():
+    draw = np.random.RandomState(4)
+    for size in (1, SUM_ROWS, 5 * SUM_ROWS + 3):
+        keys, parts = draw.choice([0, 0, 0, 0, 1, 7, 70_000], size), list(draw.normal(0, 1, (3, size, HIDDEN)).astype(np.float32))
+        found, sums = sums_by_key(parts, keys)
+        rows = np.concatenate(parts, axis=1)
+        assert found.tolist() == np.unique(keys).tolist()
+        assert np.allclose(sums, [rows[keys == k].sum(axis=0) for k in found], atol=1e-4)
+
+
+def test_a_token_needs_few_outputs():
+    model = GatedModel.start(1e6 / np.arange(1, 10_001), 1000, 1e6)
+    target = np.random.RandomState(5).randint(0, len(model.inputs), 500)
+    outputs = sum((entries.stop - entries.start) * (rows.stop - rows.start) for level, entries, rows, _ in model._choices(target)[1] if level < 2)
+    assert outputs / len(target) < len(model.classes) / 2
+
+
+def test_texts_score_alike_alone_and_together():
+    model, draw = _model(), np.random.RandomState(6)
+    before = np.concatenate(([0], np.cumsum([0, 3, 90, 1, 33, 0])))
+    tokens = draw.randint(0, model.border, before[-1])
+    alone = [model.score(tokens[a:b], np.array([0, b - a]))[0] for a, b in zip(before[:-1], before[1:])]
+    assert np.allclose(model.score(tokens, before), alone, rtol=1e-4)
