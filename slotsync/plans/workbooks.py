@@ -172,8 +172,8 @@ def export_plan_workbook(schedule: DataFrame, shortcuts: DataFrame, workdays: Da
     The workbook has the schedule in order of ``_pos`` and both lookups, so it can be the next run's input. Slots beyond
     the last sheet row go on in further files. The lookups must fit a sheet, so the driver may hold them."""
     day = as_date(as_of).isoformat()
-    ranked = segmented_rank(materialize(schedule.select("_pos", *PLAN_COLUMNS)), [], pos_bucket(), [F.col("_pos")], "__rank")
-    rows = ranked.select((F.col("__rank") - 1).cast("long").alias("__row"), *PLAN_COLUMNS)
+    rows = materialize(schedule.select("_pos", *PLAN_COLUMNS))
+    numbered = segmented_rank(rows.select("_pos", "slot_id"), [], pos_bucket(), [F.col("_pos"), F.col("slot_id")], "__row")
     top = [(DATE_ROW, [None] * DATE_COLUMN + [day]), (PLAN_LAYOUT.header_row, PLAN_HEADERS)]
 
     def lookup(table: DataFrame, layout: SheetLayout) -> list:
@@ -183,7 +183,7 @@ def export_plan_workbook(schedule: DataFrame, shortcuts: DataFrame, workdays: Da
         return [layout.headers, *map(tuple, found)]
 
     others = {SHORTCUTS_LAYOUT.sheet: lookup(shortcuts, SHORTCUTS_LAYOUT), WORKDAYS_LAYOUT.sheet: lookup(workdays, WORKDAYS_LAYOUT)}
-    place = export_workbooks(rows, root, f"PCB_GANTT_{day}", PLAN_LAYOUT.sheet, top, others, most_rows)
+    place = export_workbooks(rows, numbered, root, f"PCB_GANTT_{day}", PLAN_LAYOUT.sheet, top, others, PLAN_COLUMNS, most_rows)
     files = schedule.sparkSession.read.format("binaryFile").load(place).select("path", "length")
     found = decode_large_sheet(files, PLAN_LAYOUT)
     return found.select(F.regexp_extract("path", "[^/]*$", 0).alias("file"), F.col("sheet_row").cast("long").alias("_pos"), *PLAN_COLUMNS)

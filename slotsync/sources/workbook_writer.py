@@ -18,7 +18,7 @@ from xml.sax.saxutils import escape
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyarrow import NativeFile
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from slotsync.sources.workbook import located
@@ -124,34 +124,52 @@ def create(path: str) -> NativeFile:
     return system.open_output_stream(place)
 
 
-def export_workbooks(rows: DataFrame, root: str, name: str, sheet: str, top: Sequence[tuple[int, Sequence]], others: Mapping[str, Sequence[Sequence]],
-                     most_rows: int = MOST_ROWS) -> str:
-    """Writes a table to ``name``.xlsx below ``root``, and to name_2.xlsx and so on where one sheet is too short.
+def _file_number(here: Column, starts: Sequence[Column], number: int = 0) -> Column:
+    """The number of the file that a row belongs to, by binary search in the places where further files start."""
+    if not starts:
+        return F.lit(number)
+    half = len(starts) // 2
+    return F.when(here < starts[half], _file_number(here, starts[:half], number)).otherwise(_file_number(here, starts[half + 1:], number + half + 1))
 
-    ``rows`` has __row, the table's row numbers from 0 without gaps, and then the columns of ``sheet``. ``top`` are the
-    sheet's first rows, as (row number, values), the last of them the header; ``others`` are small sheets that every file
-    repeats. Returns the folder of the finished files."""
+
+def export_workbooks(rows: DataFrame, numbered: DataFrame, root: str, name: str, sheet: str, top: Sequence[tuple[int, Sequence]],
+                     others: Mapping[str, Sequence[Sequence]], columns: Sequence[str], most_rows: int = MOST_ROWS) -> str:
+    """Writes the ``columns`` of a table to ``name``.xlsx below ``root``, and to name_2.xlsx and so on where one sheet is too short.
+
+    ``numbered`` has the columns that order the table, and __row, their row numbers from 1 without gaps. It only tells where
+    each file starts, so whole rows are moved once, to the task that writes their file. ``top`` are the sheet's first rows,
+    as (row number, values), the last of them the header; ``others`` are small sheets that every file repeats. Returns the
+    folder of the finished files."""
     run, first = uuid.uuid4().hex, max(n for n, _ in top) + 1
-    place, room, columns = f"{root.rstrip('/')}/runs/{run}", most_rows - first + 1, [c for c in rows.columns if c != "__row"]
+    place, room = f"{root.rstrip('/')}/runs/{run}", most_rows - first + 1
+    order = [c for c in numbered.columns if c != "__row"]
+
+    def body(parts: Iterable[pa.RecordBatch]) -> Iterator[bytes]:
+        row = first
+        for part in parts:
+            yield sheet_rows(pa.array(range(row, row + part.num_rows)), [part[c] for c in columns])
+            row += part.num_rows
 
     def write_file(number: int, parts: Iterable[pa.RecordBatch]) -> str:
         file = f"{name}.xlsx" if number == 0 else f"{name}_{number + 1}.xlsx"
         head = (sheet_rows(pa.array([n]), [pa.array([v]) for v in values]) for n, values in top)
-        body = (sheet_rows(pc.add(part["__row"], first - number * room), [part[c] for c in columns]) for part in parts)
         with create(f"{place}/{file}") as target:
-            write_workbook(target, {sheet: chain(head, body), **{title: _small_sheet(values) for title, values in others.items()}})
+            write_workbook(target, {sheet: chain(head, body(parts)), **{title: _small_sheet(values) for title, values in others.items()}})
         return file
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         filled = (b for b in batches if b.num_rows)
         for batch in filled:
-            yield pa.RecordBatch.from_pydict({"file": [write_file(batch["__row"][0].as_py() // room, chain([batch], filled))]})
+            yield pa.RecordBatch.from_pydict({"file": [write_file(batch["__file"][0].as_py(), chain([batch], filled))]})
 
     spark = rows.sparkSession
-    files = rows.withColumn("__file", F.floor(F.col("__row") / room).cast("int"))
-    count = (files.agg(F.max("__file")).first()[0] or 0) + 1
+    # One short row for each further file.
+    starts = numbered.filter((F.col("__row") > 1) & ((F.col("__row") - 1) % room == 0)).collect()
+    place_of = lambda start: F.struct(*[F.lit(start[c]).cast(rows.schema[c].dataType).alias(c) for c in order])
+    limits = [place_of(start) for start in sorted(starts, key=lambda start: start["__row"])]
+    files = rows.withColumn("__file", _file_number(F.struct(*order), limits))
     # Each file's rows are one partition.
-    done = files.repartitionById(count, F.col("__file")).sortWithinPartitions("__row").select("__row", *columns).mapInArrow(write, "file string").count()
+    done = files.repartitionById(len(starts) + 1, F.col("__file")).sortWithinPartitions(*order).select("__file", *columns).mapInArrow(write, "file string").count()
     if not done:
         write_file(0, [])
     entry = spark.createDataFrame([(name, run, dt.datetime.now(dt.timezone.utc))], EXPORTED)

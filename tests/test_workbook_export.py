@@ -9,6 +9,7 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from slotsync.plans import workbooks
 from slotsync.plans.workbooks import PLAN_LAYOUT, SHORTCUTS_LAYOUT, WORKDAYS_LAYOUT, export_plan_workbook
 from slotsync.schema import PLAN_COLUMNS, PLAN_SCHEMA
 from slotsync.sources.workbook import decode_large_sheet, decode_sheet
@@ -34,6 +35,23 @@ def test_workbook_gives_the_schedule_back(spark, scratch):
         assert [tuple(r) for r in decode_sheet(files, layout).orderBy("sheet_row").select(*columns).collect()] == [tuple(w[1:]) for w in want]
 
 
+def test_slots_that_share_a_position_fill_the_files_in_turn(spark, scratch):
+    plan = spark.createDataFrame([plan_row(5, slot_id=f"S{i}") for i in range(8)], PLAN_SCHEMA).repartition(3)
+    _, shortcuts, workdays, _ = tables(spark)
+    got = export_plan_workbook(plan, shortcuts, workdays, DAY, scratch, most_rows=21).orderBy("slot_id").collect()
+    assert [(r["slot_id"], r["file"], r["_pos"]) for r in got] == [(f"S{i}", f"{NAME}{('', '_2', '_3')[i // 3]}.xlsx", 19 + i % 3) for i in range(8)]
+
+
+def test_only_positions_are_ranked_and_slots_move_once(spark, scratch, monkeypatch):
+    """Ranking whole slots would move them a second time before they reach their file."""
+    ranked = []
+    rank = workbooks.segmented_rank
+    monkeypatch.setattr(workbooks, "segmented_rank", lambda df, *rest: ranked.append(df.columns) or rank(df, *rest))
+    _, shortcuts, workdays, plan = tables(spark)
+    export_plan_workbook(plan, shortcuts, workdays, DAY, scratch)
+    assert ranked == [["_pos", "slot_id"]]
+
+
 def test_failed_export_keeps_the_earlier_workbook(spark, scratch):
     _, shortcuts, workdays, plan = tables(spark)
     export_plan_workbook(plan, shortcuts, workdays, DAY, scratch)
