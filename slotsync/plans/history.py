merge_plan_copies: join the base before the copies are merged

Symptom: merge_plan_copies shuffled 228 MB for 0.04 GB of input, more than its three schedules take when each is shuffled once.
Evidence: the two copies met in a full outer join, whose rows have no known partitioning, so 94 MB of joined rows were shuffled again to meet the base.
Fix: the base joins the left copy first, on the same partitions; it only matters for slots that both copies have, so the result stays the same.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 442 -> 358 s, shuffle 2.28 -> 1.34 GB, spill 0.00 -> 0.00 GB, read 0.41 -> 0.41 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 208 -> 210 MB; at 6 GB of input CPU 1289 -> 1096 s, shuffle 13.68 -> 8.03 GB, spill 0.00 -> 0.00 GB, read 2.44 -> 2.44 GB, longest task 13 -> 13 s, peak JVM execution memory of a task 352 -> 352 MB; with hot keys, at 1 GB of input CPU 386 -> 352 s, shuffle 2.27 -> 1.33 GB, spill 0.00 -> 0.00 GB, read 0.40 -> 0.40 GB, longest task 8 -> 9 s, peak JVM execution memory of a task 208 -> 210 MB.

@@ -143,7 +143,9 @@ def merge_plan_copies(snapshots: DataFrame, right: DataFrame, base: dt.date | st
         return first.select("slot_id", F.lit(True).alias(f"in_{tag}"), *[F.col(c).alias(f"{tag}_{c}") for c in PLAN_COLUMNS[1:]])
 
     published = lambda day: snapshots.filter(F.col("snapshot_date") == F.lit(as_date(day)))
-    both = side(published(left), "l").join(side(right, "r"), "slot_id", "full_outer").join(side(published(base), "b"), "slot_id", "left")
+    # The base only matters for slots that both copies have, so it may join the left copy first. The rows of a full outer join
+    # would have to be shuffled again for another join.
+    both = side(published(left), "l").join(side(published(base), "b"), "slot_id", "left").join(side(right, "r"), "slot_id", "full_outer")
     shared = F.col("in_l").isNotNull() & F.col("in_r").isNotNull()
     clash = lambda c: (shared & ~F.col(f"l_{c}").eqNullSafe(F.col(f"r_{c}")) & ~F.col(f"l_{c}").eqNullSafe(F.col(f"b_{c}"))
                        & ~F.col(f"r_{c}").eqNullSafe(F.col(f"b_{c}")))

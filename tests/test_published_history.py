@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 from slotsync import jobs
 from slotsync.operators.reconcile import winning_candidates
 from slotsync.plans.feed import prepare_feed
+from slotsync.plans.history import merge_plan_copies
 from slotsync.plans.intervals import add_snapshot, read_intervals
 from slotsync.plans.workload import room_queue_forecast
-from slotsync.schema import FEED_OWNED, PLAN_COLUMNS, PLAN_SCHEMA
+from slotsync.schema import FEED_OWNED, PLAN_COLUMNS, PLAN_SCHEMA, SNAPSHOT_SCHEMA
 from slotsync.sources.tables import read_table
 from tests.fixtures import plan_row, ts
 from tests.helpers import data_dir
@@ -33,6 +34,15 @@ def published(spark):
     return found
 
 
+@pytest.fixture()
+def without_broadcasts(spark):
+    """Joins planned as for tables too large to broadcast."""
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    yield
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
 def test_intervals_give_every_snapshot_back(spark, published):
     rows = [tuple(r) for r in jobs.plan_history_intervals(spark, data_dir(FOLDER)).collect()]
     dates = sorted(d for d in published if d)
@@ -68,6 +78,25 @@ def test_merged_copies(spark, published):
     assert {r["slot_id"]: tuple(r) for r in jobs.merge_plan_copies(spark, data_dir(FOLDER)).collect()} == want
 
 
+def test_merged_copies_with_odd_rows(spark):
+    """Slots without an id, slots listed twice, and slots that only one copy or only the base has."""
+    base, left = jobs.DEFAULT_DIFF_DATES
+    row = lambda day, pos, slot, room: (pos, day, *plan_row(pos, slot_id=slot, room=room)[1:], None)
+    snapshots = spark.createDataFrame([
+        row(base, 1, "both", "old"), row(base, 2, "right", "old"), row(base, 3, "left", "old"), row(base, 4, "gone", "old"), row(base, 5, None, "old"), row(base, 6, "", "old"),
+        row(base, 7, "both", "later"), row(left, 8, "both", "old"), row(left, 9, "both", "later"), row(left, 10, "left", None), row(left, 11, None, "x"), row(left, 12, "new", "a")],
+        SNAPSHOT_SCHEMA)
+    right = spark.createDataFrame([plan_row(2, slot_id="both", room="later"), plan_row(1, slot_id="both", room="moved"), plan_row(3, slot_id="right", room="old"),
+                                   plan_row(4, room="x"), plan_row(5, slot_id="", room="x"), plan_row(6, slot_id="new", room="b")], PLAN_SCHEMA)
+    got = merge_plan_copies(snapshots, right, base, left).select("slot_id", "room", "conflicts").collect()
+    assert sorted(map(tuple, got)) == [("both", "moved", []), ("left", None, []), ("new", "b", ["room"]), ("right", "old", [])]
+
+
+def test_each_copy_is_shuffled_once_to_be_merged(spark, without_broadcasts):
+    plan = jobs.merge_plan_copies(spark, data_dir(FOLDER))._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 3
+
+
 def test_feed_sources_are_those_of_a_refresh_on_each_date(spark, published):
     folder = data_dir(FOLDER)
     got = {(r["snapshot_date"], r["slot_id"]): tuple(r)[2:] for r in jobs.published_feed_sources(spark, folder).collect()}
