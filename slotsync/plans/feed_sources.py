published_feed_sources: join feed and snapshots on the key they are grouped by

Symptom: published_feed_sources shuffled 369 MB for 0.08 GB of input.
Evidence: both sides were grouped by one key of date and slot, then joined on its two fields, so 152 MB were shuffled a second time; the first shuffle also carried feed columns that nothing uses.
Fix: both sides now have the same key and join on it where they are, and only the columns that are compared or looked up are shuffled. Other reports that take the first row of each published slot no longer shuffle its date and id twice over; those reports were compared, not measured.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 537 -> 504 s, shuffle 3.65 -> 1.86 GB, spill 0.00 -> 0.00 GB, read 0.84 -> 0.84 GB, longest task 19 -> 18 s, peak JVM execution memory of a task 604 -> 470 MB; at 6 GB of input CPU 2246 -> 1944 s, shuffle 22.01 -> 11.27 GB, spill 3.95 -> 0.00 GB, read 5.06 -> 5.06 GB, longest task 35 -> 31 s, peak JVM execution memory of a task 906 -> 872 MB; with hot keys, at 1 GB of input CPU 540 -> 496 s, shuffle 3.62 -> 1.85 GB, spill 0.00 -> 0.00 GB, read 0.84 -> 0.84 GB, longest task 19 -> 18 s, peak JVM execution memory of a task 638 -> 503 MB.

@@ -10,7 +10,7 @@ from slotsync.operators.dedup import keep_last
 from slotsync.operators.clean import scoped
 from slotsync.operators.periods import decode_build_quarter
 from slotsync.plans.feed import assert_labels_readable, enrich
-from slotsync.plans.history import first_row_per_slot
+from slotsync.plans.history import first_row_per_slot, publication_key
 from slotsync.rules import DEFAULT_RULES, Rules
 from slotsync.schema import FEED_OWNED
 
@@ -29,16 +29,16 @@ def published_feed_sources(snapshots: DataFrame, feed: DataFrame, shortcuts: Dat
     rows = decode_build_quarter(scoped(known, rules)).filter("slot_id <> ''")
     seen = [F.when((F.col("changed_at") < midnight(F.lit(d))) & horizon_predicate(F.col("build_year"), F.col("build_quarter"), d, rules.quarters_ahead), F.lit(d))
             for d in dates]
-    dealt = rows.drop("remarks").withColumn("__day", F.explode(F.array_compact(F.array(*seen).cast("array<date>"))))
-    key = F.struct(F.col("__day").alias("day"), F.col("slot_id").alias("slot"))
-    last = keep_last(dealt.withColumn("__key", key), "__key", ["_pos"])
-    current = F.coalesce(F.trunc("mfg_commit_date", "quarter") == F.trunc("__day", "quarter"), F.lit(False))
+    dealt = rows.withColumn("__day", F.explode(F.array_compact(F.array(*seen).cast("array<date>"))))
+    needed = ["_pos", "changed_at", "build_product", *[c for c in FEED_OWNED if c in feed.columns]]
+    last = keep_last(dealt.select(publication_key(F.col("__day")), *needed), "__key", ["_pos"])
+    current = F.coalesce(F.trunc("mfg_commit_date", "quarter") == F.trunc("__key.snapshot_date", "quarter"), F.lit(False))
     full = enrich(last.withColumn("revenue", F.when(current, "Y").otherwise("N")), shortcuts, workdays)
     sources = keep_last(full.select("__key", "_pos", "shortcut_pos", "workday_pos", "changed_at", *FEED_OWNED), "__key", ["_pos", "shortcut_pos", "workday_pos"])
     sources = sources.select("__key", F.col("_pos").alias("feed_pos"), "changed_at", *[F.col(c).alias(f"fed_{c}") for c in FEED_OWNED])
 
-    published = first_row_per_slot(snapshots, FEED_OWNED)
-    joined = published.join(sources, (F.col("snapshot_date") == F.col("__key.day")) & (F.col("slot_id") == F.col("__key.slot")), "left")
+    # Both sides are partitioned by this key already; a join on its fields would shuffle them again.
+    joined = first_row_per_slot(snapshots, FEED_OWNED, keep_key=True).join(sources, "__key", "left")
     plain = lambda c: F.col(c) if c.endswith("mfg_commit_date") else F.coalesce(F.col(c), F.lit(""))
     differs = F.array_compact(F.array(*[F.when(~plain(c).eqNullSafe(plain(f"fed_{c}")), F.lit(c)) for c in FEED_OWNED]))
     age = F.timestamp_diff("DAY", F.col("changed_at"), midnight(F.col("snapshot_date")))

@@ -9,7 +9,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -28,11 +28,20 @@ def plan_as_of_date(snapshots: DataFrame, day: dt.date | str) -> DataFrame:
     return rows.select("snapshot_date", "_pos", *PLAN_COLUMNS)
 
 
-def first_row_per_slot(snapshots: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Per snapshot date, the given columns of the first row of each non-blank slot by ``_pos``."""
-    keyed = drop_missing_keys(snapshots.select("snapshot_date", "_pos", "slot_id", *columns))
-    key = F.struct("snapshot_date", "slot_id")
-    return keep_first(keyed.withColumn("__key", key), "__key", ["_pos"]).drop("__key")
+def publication_key(day: Column) -> Column:
+    """``__key``: a slot on a publication date. Its type is the same whether or not the parts can be null, so tables grouped
+    by it join without another shuffle."""
+    return F.struct(day.alias("snapshot_date"), "slot_id").cast("struct<snapshot_date:date,slot_id:string>").alias("__key")
+
+
+def first_row_per_slot(snapshots: DataFrame, columns: Sequence[str], keep_key: bool = False) -> DataFrame:
+    """Per snapshot date, the given columns of the first row of each non-blank slot by ``_pos``.
+
+    ``keep_key`` adds ``publication_key``, by which the rows are partitioned."""
+    rows = drop_missing_keys(snapshots.select("snapshot_date", "_pos", "slot_id", *columns))
+    keyed = rows.select(publication_key(F.col("snapshot_date")), "_pos", *columns)
+    first = keep_first(keyed, "__key", ["_pos"]).select("__key", "__key.snapshot_date", "_pos", "__key.slot_id", *columns)
+    return first if keep_key else first.drop("__key")
 
 
 def snapshot_diff(snapshots: DataFrame, d_old: dt.date | str, d_new: dt.date | str) -> DataFrame:

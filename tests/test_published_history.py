@@ -11,12 +11,13 @@ from pyspark.sql import functions as F
 from slotsync import jobs
 from slotsync.operators.reconcile import winning_candidates
 from slotsync.plans.feed import prepare_feed
+from slotsync.plans.feed_sources import published_feed_sources
 from slotsync.plans.history import merge_plan_copies
 from slotsync.plans.intervals import add_snapshot, read_intervals
 from slotsync.plans.workload import room_queue_forecast
-from slotsync.schema import FEED_OWNED, PLAN_COLUMNS, PLAN_SCHEMA, SNAPSHOT_SCHEMA
+from slotsync.schema import FEED_OWNED, FEED_SCHEMA, PLAN_COLUMNS, PLAN_SCHEMA, SNAPSHOT_SCHEMA
 from slotsync.sources.tables import read_table
-from tests.fixtures import plan_row, ts
+from tests.fixtures import plan_row, tables, ts
 from tests.helpers import data_dir
 
 FOLDER = "sf0.001"
@@ -35,10 +36,10 @@ def published(spark):
 
 
 @pytest.fixture()
-def without_broadcasts(spark):
-    """Joins planned as for tables too large to broadcast."""
+def only_lookups_broadcast(spark):
+    """Joins planned as for large tables: of the small test tables only the lookups are broadcast."""
     before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "8k")
     yield
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
 
@@ -92,9 +93,12 @@ def test_merged_copies_with_odd_rows(spark):
     assert sorted(map(tuple, got)) == [("both", "moved", []), ("left", None, []), ("new", "b", ["room"]), ("right", "old", [])]
 
 
-def test_each_copy_is_shuffled_once_to_be_merged(spark, without_broadcasts):
-    plan = jobs.merge_plan_copies(spark, data_dir(FOLDER))._jdf.queryExecution().executedPlan().toString()
-    assert plan.count("Exchange hashpartitioning") == 3
+def shuffles(df):
+    return df._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning")
+
+
+def test_each_copy_is_shuffled_once_to_be_merged(spark, only_lookups_broadcast):
+    assert shuffles(jobs.merge_plan_copies(spark, data_dir(FOLDER))) == 3
 
 
 def test_feed_sources_are_those_of_a_refresh_on_each_date(spark, published):
@@ -116,6 +120,25 @@ def test_feed_sources_are_those_of_a_refresh_on_each_date(spark, published):
             assert got[day, slot] == (source["_pos"], at, (midnight - at).days, [c for c in FEED_OWNED if (values[c] or "") != (source[c] or "")])
 
 
+def test_feed_and_snapshots_are_shuffled_once_to_find_sources(spark, only_lookups_broadcast):
+    assert shuffles(jobs.published_feed_sources(spark, data_dir(FOLDER))) == 2
+
+
+def test_feed_sources_with_odd_rows(spark):
+    """Rows without a slot id or change time, slots listed twice, and slots that the feed doesn't have."""
+    first, second = dt.date(2025, 4, 1), dt.date(2025, 5, 1)
+    fed = lambda pos, slot, changed, fab: (pos, slot, None, "PCB", "Tool", None, None, "2025Q3", "2025Q4", None, None, fab, None, ts(changed) if changed else None, None)
+    feed = spark.createDataFrame([fed(1, "A", "2025-03-01", "old"), fed(2, "A", "2025-04-10", "new"), fed(3, "A", None, "undated"), fed(4, "A", "2025-05-01", "late"),
+                                  fed(5, None, "2025-03-01", "x"), fed(6, "", "2025-03-01", "x"), fed(7, "C", "2025-03-01", None)], FEED_SCHEMA)
+    row = lambda day, pos, slot, fab: (pos, day, *plan_row(pos, slot_id=slot, fab_name=fab, build_qtr="2025Q3", ship_qtr="2025Q4", revenue="N")[1:], None)
+    snapshots = spark.createDataFrame([row(first, 1, "A", "old"), row(second, 3, "A", "again"), row(second, 2, "A", "old"), row(second, 4, "B", "old"),
+                                       row(second, 5, None, "x"), row(second, 6, "", "x"), row(second, 7, "C", "")], SNAPSHOT_SCHEMA)
+    _, shortcuts, workdays, _ = tables(spark, shortcuts=[])
+    got = {(r["snapshot_date"], r["slot_id"]): tuple(r)[2:] for r in published_feed_sources(snapshots, feed, shortcuts, workdays).collect()}
+    assert got == {(first, "A"): (1, ts("2025-03-01"), 31, []), (second, "A"): (2, ts("2025-04-10"), 21, ["fab_name"]), (second, "B"): (None,) * 4,
+                   (second, "C"): (7, ts("2025-03-01"), 61, [])}
+
+
 def test_room_queues(spark):
     """Room R takes 10 workdays a quarter; all slots are made up."""
     rows = [("A", "2025Q2", 15, "2025-06-01"), ("B", "2025Q2", 5, None), ("C", "2025Q1", 4, "2025-05-01"), ("D", "2026Q1", 10, "2026-01-01"),
