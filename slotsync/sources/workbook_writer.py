@@ -168,8 +168,9 @@ def export_workbooks(rows: DataFrame, numbered: DataFrame, root: str, name: str,
     place_of = lambda start: F.struct(*[F.lit(start[c]).cast(rows.schema[c].dataType).alias(c) for c in order])
     limits = [place_of(start) for start in sorted(starts, key=lambda start: start["__row"])]
     files = rows.withColumn("__file", _file_number(F.struct(*order), limits))
-    # Each file's rows are one partition.
-    done = files.repartitionById(len(starts) + 1, F.col("__file")).sortWithinPartitions(*order).select("__file", *columns).mapInArrow(write, "file string").count()
+    # Each file's rows are one partition, which has the file's number; so rows needn't hold it while they are sorted.
+    parts = files.repartitionById(len(starts) + 1, F.col("__file")).sortWithinPartitions(*order)
+    done = parts.select(F.spark_partition_id().alias("__file"), *columns).mapInArrow(write, "file string").count()
     if not done:
         write_file(0, [])
     entry = spark.createDataFrame([(name, run, dt.datetime.now(dt.timezone.utc))], EXPORTED)
